@@ -129,6 +129,7 @@ def warehouse_lines(
         F.col("buyer_alternate_key").alias("BuyerAlternateKey"),
         "SalesTerritoryCountry",
         F.col("buyer_country_code").alias("CountryRegionCode"),
+        F.col("product_alternate_key").alias("ProductAlternateKey"),
         *extra_columns(extra).keys(),
     )
 
@@ -144,8 +145,8 @@ def warehouse_cells(
 
     Facts are first reduced per (buyer surrogate key, category, extra) with
     map-side partial aggregation; only those sums meet the buyer dimension.
-    Columns: ZipCode, CountryRegionCode, *extra, buyer, category, units,
-    revenue, revenue_lines, lines.
+    Columns: ZipCode, StateProvinceCode, CountryRegionCode, *extra, buyer,
+    category, units, revenue, revenue_lines, lines.
     """
     keyed = _fact_keyed(tables, channel, rule, extra)
     names = list(extra_columns(extra).keys())
@@ -164,6 +165,7 @@ def warehouse_cells(
         joined = joined.where(F.col("buyer_country_code") == F.col("territory_country_code"))
     return joined.select(
         "ZipCode",
+        "StateProvinceCode",
         F.col("buyer_country_code").alias("CountryRegionCode"),
         *names,
         F.col("buyer_alternate_key").alias("buyer"),
@@ -175,6 +177,19 @@ def warehouse_cells(
     )
 
 
+def channel_cells(
+    tables: TableSet, rule: CountryRule = US_ONLY, extra: Extra = (), zip_length: int = 5
+) -> DataFrame:
+    """Cells of both channels with a ``channel`` tag ('internet' or 'reseller')."""
+    return warehouse_cells(tables, "internet", rule, extra, zip_length).withColumn(
+        "channel", F.lit("internet")
+    ).unionByName(
+        warehouse_cells(tables, "reseller", rule, extra, zip_length).withColumn(
+            "channel", F.lit("reseller")
+        )
+    )
+
+
 def combined_cells(
     tables: TableSet, rule: CountryRule = US_ONLY, extra: Extra = (), zip_length: int = 5
 ) -> DataFrame:
