@@ -1,7 +1,9 @@
-"""Reference SQL (DuckDB dialect) stating what the reports return.
+"""Reference SQL (DuckDB dialect) stating what the jobs return.
 
 The statements read the tables as views under their own names.  Tests run
-them with DuckDB and compare the results with the Spark jobs.
+them with DuckDB and compare the results with the Spark jobs; they are a
+second, independent statement of each job's rules, written the plain
+relational way (line-grain joins, joins back, distinct counts).
 """
 
 from __future__ import annotations
@@ -12,27 +14,78 @@ _HERE = Path(__file__).parent
 
 
 def statement(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    """A statement without its comment lines."""
+    text = (_HERE / f"{name}.sql").read_text()
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
-def _bind(lines_sql: str) -> str:
-    body = statement("zip_report")
-    body = "\n".join(line for line in body.splitlines() if not line.startswith("--"))
-    body = body.replace("WITH buyers AS", "WITH lines AS (\n" + lines_sql + "\n), buyers AS", 1)
-    return body
+def with_views(body: str, **views: str) -> str:
+    """Prefix ``body`` with common table expressions named after ``views``."""
+    ctes = ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in views.items())
+    body = body.strip()
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}"
+    return f"WITH {ctes}\n{body}"
+
+
+def combined_lines() -> str:
+    return statement("internet_lines") + "\nUNION ALL\n" + statement("reseller_lines")
 
 
 def report_internet_sql() -> str:
-    return _bind(statement("internet_lines"))
+    return with_views(statement("zip_report"), lines=statement("internet_lines"))
 
 
 def report_reseller_sql() -> str:
-    return _bind(statement("reseller_lines"))
+    return with_views(statement("zip_report"), lines=statement("reseller_lines"))
 
 
 def report_combined_sql() -> str:
-    return _bind(statement("internet_lines") + "\nUNION ALL\n" + statement("reseller_lines"))
+    return with_views(statement("zip_report"), lines=combined_lines())
 
 
 def report_oltp_sql() -> str:
-    return _bind(statement("order_entry_lines"))
+    return with_views(statement("zip_report"), lines=statement("order_entry_lines"))
+
+
+def over_combined_lines(name: str) -> str:
+    return with_views(statement(name), combined_lines=combined_lines())
+
+
+_OVER_COMBINED_LINES = [
+    "zip_distinct_buyers",
+    "zip_category_units",
+    "zip_category_rank",
+    "zip_revenue_totals",
+    "channel_revenue_split",
+    "buyer_summary",
+    "state_zip_rollup",
+    "product_ranking",
+    "zip_average_order_value",
+    "repeat_buyer_rate_by_zip",
+]
+
+_PLAIN = [
+    "order_line_id_collisions",
+    "duplicate_fact_rows",
+    "order_total_check",
+    "late_line_changes",
+    "postal_code_audit",
+    "account_key_audit",
+    "territory_channel_revenue",
+    "buyer_order_history",
+]
+
+
+def oracle_statements() -> dict[str, str]:
+    """Query name -> DuckDB statement of its result (row order not implied)."""
+    found = {
+        "report_internet": report_internet_sql(),
+        "report_reseller": report_reseller_sql(),
+        "report_combined": report_combined_sql(),
+        "report_oltp": report_oltp_sql(),
+        "upsert_order_lines": statement("current_order_lines"),
+    }
+    found.update({name: over_combined_lines(name) for name in _OVER_COMBINED_LINES})
+    found.update({name: statement(name) for name in _PLAIN})
+    return found

@@ -5,7 +5,14 @@ SELECT f.order_quantity AS qty,
        f.sales_amount AS revenue,
        substring(g.postal_code, 1, 5) AS zip,
        c.customer_alternate_key AS buyer,
-       pc.english_product_category_name AS category
+       pc.english_product_category_name AS category,
+       'internet' AS channel,
+       g.state_province_code AS state,
+       g.postal_code AS postal_code,
+       f.sales_order_number AS order_number,
+       f.order_date AS order_date,
+       f.product_key AS product_key,
+       p.product_alternate_key AS product_alternate_key
 FROM fact_internet_sales f
 JOIN dim_product p ON f.product_key = p.product_key
 JOIN dim_product_subcategory s ON p.product_subcategory_key = s.product_subcategory_key
