@@ -63,6 +63,7 @@ _OVER_COMBINED_LINES = [
     "product_ranking",
     "zip_average_order_value",
     "repeat_buyer_rate_by_zip",
+    "zip_daily_revenue",
 ]
 
 _PLAIN = [
@@ -87,5 +88,9 @@ def oracle_statements() -> dict[str, str]:
         "upsert_order_lines": statement("current_order_lines"),
     }
     found.update({name: over_combined_lines(name) for name in _OVER_COMBINED_LINES})
+    found["stream_zip_daily_revenue"] = found.pop("zip_daily_revenue")
+    found["stream_combined_report"] = found["report_combined"]
+    found["incremental_combined_report"] = found["report_combined"]
+    found["stream_order_upsert"] = found["upsert_order_lines"]
     found.update({name: statement(name) for name in _PLAIN})
     return found

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipledger.sources.schemas import SCHEMAS
-from zipledger.sources.storage import cut_lineage, table_location
+from zipledger.sources.storage import cut_lineage, read_if_exists, table_location
 from zipledger.sources.tables import as_tables
 
 ORDER_DETAIL_COLUMNS = [f.name for f in SCHEMAS["order_detail"].fields]
@@ -63,11 +63,7 @@ def upsert_into_table(spark: SparkSession, changes: DataFrame, path: str) -> Dat
     The merged result is checkpointed before the table is replaced, so the
     write never reads the files it overwrites.
     """
-    try:
-        current = spark.read.schema(SCHEMAS["order_detail"]).parquet(path)
-        current.limit(1).count()
-    except Exception:
-        current = None
+    current = read_if_exists(spark, path, SCHEMAS["order_detail"])
     merged = cut_lineage(merge_order_lines(current, changes))
     merged.write.mode("overwrite").parquet(path)
     return spark.read.schema(SCHEMAS["order_detail"]).parquet(path)

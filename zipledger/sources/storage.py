@@ -64,6 +64,17 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, folder: str | Non
     return spark.read.parquet(path)
 
 
+def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return None
+        raise
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` into the checkpoint folder and drop its lineage.
 
