@@ -164,9 +164,35 @@ def warehouse_buyers(
     return buyers.join(geography, "geography_key").drop("geography_key")
 
 
-def buyer_lookup(tables: TableSet, channel: str, **kwargs) -> DataFrame:
-    """:func:`warehouse_buyers`; a growing dimension, so Spark picks the join."""
-    return warehouse_buyers(tables, channel, **kwargs)
+def join_buyers(
+    lines: DataFrame,
+    tables: TableSet,
+    channel: str,
+    country_code: str | None = US_CODE,
+    zip_length: int = 5,
+) -> DataFrame:
+    """Add buyer_alternate_key, ZipCode, StateProvinceCode, buyer_country_code.
+
+    ``lines`` carries ``buyer_key``.  Buyers and places are joined one after
+    the other, each as its own table, so Spark sizes each from its own scan
+    and broadcasts it while under its threshold (a sort-merge join
+    otherwise); the place filter is pushed into the place scan.
+    """
+    table, key, alternate = BUYER_SOURCES[channel]
+    buyers = tables[table].select(
+        F.col(key).alias("buyer_key"),
+        F.col(alternate).alias("buyer_alternate_key"),
+        "geography_key",
+    )
+    geography = tables["dim_geography"].select(
+        "geography_key",
+        zip_prefix("postal_code", zip_length).alias("ZipCode"),
+        F.col("state_province_code").alias("StateProvinceCode"),
+        F.col("country_region_code").alias("buyer_country_code"),
+    )
+    if country_code is not None:
+        geography = geography.where(F.col("buyer_country_code") == F.lit(country_code))
+    return lines.join(buyers, "buyer_key").join(geography, "geography_key").drop("geography_key")
 
 
 def order_accounts(tables: TableSet) -> DataFrame:

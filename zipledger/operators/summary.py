@@ -3,9 +3,8 @@ and the category with the most units.
 
 The summary works on *cells*: partial sums per (group keys, buyer,
 category).  Cells can come straight from sales lines
-(:func:`cells_from_lines`) or from facts pre-aggregated per buyer surrogate
-key before the buyer dimension is joined (see ``plans.lines``), which keeps
-the large shuffle small.  All measures are decomposable, so cells need not
+(:func:`cells_from_lines`) or from the pre-aggregated model readers in
+``plans.lines``; either way the large shuffles carry sums, not lines.  All measures are decomposable, so cells need not
 be unique and channels can be combined simply by a bag union of their cells.
 
 Plan shape: the cells are read once.  A grouping-sets aggregation shuffles

@@ -11,9 +11,9 @@ buyer account; then territory and address country codes must match.
 
 Join order follows selectivity and size: the small fixed dimensions
 (territory, product hierarchy) are broadcast first and drop most rows before
-the growing dimensions are touched.  The ``*_cells`` variants aggregate the
-facts per buyer surrogate key (or per order) and category *before* the
-growing dimensions are joined, so at scale only partial sums are shuffled.
+the growing dimensions are touched.  The ``*_cells`` variants reduce the
+lines to partial sums per (ZIP, buyer, category) with map-side combining,
+so every later shuffle carries sums rather than lines.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from zipledger.operators.dimensions import (
     US_NAME,
     account_lookup,
     address_lookup,
-    buyer_lookup,
+    join_buyers,
     product_lookup,
     territory_code_lookup,
     territory_lookup,
@@ -111,8 +111,7 @@ def warehouse_lines(
     ``extra`` fact columns.  Lines with a null postal code keep a null ZIP.
     """
     keyed = _fact_keyed(tables, channel, rule, extra)
-    buyers = buyer_lookup(tables, channel, country_code=rule.buyer_filter, zip_length=zip_length)
-    joined = keyed.join(buyers, "buyer_key")
+    joined = join_buyers(keyed, tables, channel, country_code=rule.buyer_filter, zip_length=zip_length)
     if rule.mode == "paired":
         joined = joined.where(F.col("buyer_country_code") == F.col("territory_country_code"))
     return joined.select(
@@ -143,37 +142,28 @@ def warehouse_cells(
 ) -> DataFrame:
     """Partial sums of one channel per (ZipCode, extra, buyer, category).
 
-    Facts are first reduced per (buyer surrogate key, category, extra) with
-    map-side partial aggregation; only those sums meet the buyer dimension.
+    Lines are joined to their buyers first and summed afterwards.  While the
+    buyer lookup is small Spark broadcasts it and the sums are the first
+    shuffle; beyond that the lines are shuffled once by buyer key into a
+    sort-merge join, after which all lines of a buyer sit in one partition
+    and the map-side partial sums collapse them before the next shuffle.
     Columns: ZipCode, StateProvinceCode, CountryRegionCode, *extra, buyer,
     category, units, revenue, revenue_lines, lines.
     """
-    keyed = _fact_keyed(tables, channel, rule, extra)
     names = list(extra_columns(extra).keys())
-    group = ["buyer_key", F.col("english_product_category_name").alias("category"), *names]
-    if rule.mode == "paired":
-        group.append("territory_country_code")
-    per_key = keyed.groupBy(*group).agg(
-        F.sum("order_quantity").alias("units"),
-        F.sum("sales_amount").alias("revenue"),
-        F.count("sales_amount").alias("revenue_lines"),
-        F.count(F.lit(1)).alias("lines"),
-    )
-    buyers = buyer_lookup(tables, channel, country_code=rule.buyer_filter, zip_length=zip_length)
-    joined = per_key.join(buyers, "buyer_key")
-    if rule.mode == "paired":
-        joined = joined.where(F.col("buyer_country_code") == F.col("territory_country_code"))
-    return joined.select(
+    lines = warehouse_lines(tables, channel, rule, extra, zip_length)
+    return lines.groupBy(
         "ZipCode",
         "StateProvinceCode",
-        F.col("buyer_country_code").alias("CountryRegionCode"),
+        "CountryRegionCode",
         *names,
-        F.col("buyer_alternate_key").alias("buyer"),
-        "category",
-        "units",
-        "revenue",
-        "revenue_lines",
-        "lines",
+        F.col("BuyerAlternateKey").alias("buyer"),
+        F.col("EnglishProductCategoryName").alias("category"),
+    ).agg(
+        F.sum("OrderQuantity").alias("units"),
+        F.sum("Revenue").alias("revenue"),
+        F.count("Revenue").alias("revenue_lines"),
+        F.count(F.lit(1)).alias("lines"),
     )
 
 
@@ -259,9 +249,11 @@ def order_cells(
 ) -> DataFrame:
     """Partial sums of order-entry sales per (ZipCode, *extra, buyer, category).
 
-    Lines are reduced per (order, category) before the large order join, and
-    the joined sums per (address, customer, category) before the address and
-    account lookups.
+    An order holds about one line per category, so lines are joined to their
+    (territory-filtered) order headers as they are, in one sort-merge join
+    on the order id; the joined lines are then reduced per (bill-to
+    address, customer, category) with map-side combining, and only those
+    sums meet the address and account lookups.
     """
     detail = tables["order_detail"] if detail is None else detail
     per_order = (
@@ -272,12 +264,13 @@ def order_cells(
             .withColumnRenamed("product_key", "product_id"),
             "product_id",
         )
-        .groupBy("sales_order_id", F.col("english_product_category_name").alias("category"))
-        .agg(
-            F.sum("order_qty").alias("units"),
-            F.sum("line_total").alias("revenue"),
-            F.count("line_total").alias("revenue_lines"),
-            F.count(F.lit(1)).alias("lines"),
+        .select(
+            "sales_order_id",
+            F.col("english_product_category_name").alias("category"),
+            F.col("order_qty").alias("units"),
+            F.col("line_total").alias("revenue"),
+            F.col("line_total").isNotNull().cast("long").alias("revenue_lines"),
+            F.lit(1).cast("long").alias("lines"),
         )
     )
     headers = _order_headers(tables, territory_code, extra)
