@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from zipledger.plans import audits, breakdowns, lookups, upserts
+from zipledger.plans import audits, breakdowns, details, lookups, upserts
 from zipledger.plans.sql import oracle_statements
+from zipledger.sources.tables import TableSet
 
 from .conftest import as_bag, duckdb_over, rows_of, sample
 
@@ -28,6 +29,18 @@ JOBS = {
     "postal_code_audit": audits.postal_code_audit,
     "account_key_audit": audits.account_key_audit,
     "buyer_order_history": lookups.buyer_order_history,
+    "detail_internet": lambda spark, root: details.internet_detail(TableSet(spark, root)),
+    "detail_reseller": lambda spark, root: details.reseller_detail(TableSet(spark, root)),
+    "detail_combined": lambda spark, root: details.combined_detail(TableSet(spark, root)),
+    "detail_oltp": lambda spark, root: details.oltp_detail(TableSet(spark, root)),
+    "product_hierarchy": lookups.product_hierarchy_table,
+    "buyer_directory": lookups.buyer_directory,
+    "order_bill_to": lookups.order_bill_to,
+    "bill_to_vs_home_zip": lookups.bill_to_vs_home_zip,
+    "current_products": upserts.current_products,
+    "price_check": audits.price_check,
+    "reconcile_order_lines": audits.reconcile_order_lines,
+    "country_filter_audit": audits.country_filter_audit,
     "upsert_order_lines": lambda spark, root: upserts.current_order_lines(
         spark.read.parquet(f"{root}/order_detail.parquet")
     ),

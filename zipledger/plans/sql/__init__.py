@@ -67,6 +67,17 @@ _OVER_COMBINED_LINES = [
 ]
 
 _PLAIN = [
+    "detail_internet",
+    "detail_reseller",
+    "detail_oltp",
+    "product_hierarchy",
+    "buyer_directory",
+    "order_bill_to",
+    "bill_to_vs_home_zip",
+    "current_products",
+    "price_check",
+    "reconcile_order_lines",
+    "country_filter_audit",
     "order_line_id_collisions",
     "duplicate_fact_rows",
     "order_total_check",
@@ -93,4 +104,8 @@ def oracle_statements() -> dict[str, str]:
     found["incremental_combined_report"] = found["report_combined"]
     found["stream_order_upsert"] = found["upsert_order_lines"]
     found.update({name: statement(name) for name in _PLAIN})
+    found["detail_combined"] = (
+        "SELECT * EXCLUDE (Uorders) FROM (" + statement("detail_internet") + ")\nUNION ALL\n"
+        + statement("detail_reseller")
+    )
     return found
