@@ -25,7 +25,7 @@ from zipledger.plans.upserts import ORDER_DETAIL_COLUMNS
 from zipledger.sources.schemas import SCHEMAS, WAREHOUSE_TABLES
 from zipledger.sources.storage import cut_lineage, join_path, read_if_exists
 from zipledger.sources.tables import as_tables
-from zipledger.streaming.sources import read_stream, stream_checkpoint, stream_output
+from zipledger.streaming.sources import read_stream, stream_checkpoint, stream_output, stream_session
 
 DIMENSIONS = tuple(name for name in WAREHOUSE_TABLES if not name.startswith("fact_"))
 AVAILABLE_NOW = {"availableNow": True}
@@ -59,6 +59,7 @@ def combined_report_query(
     trigger: dict | None = None,
     checkpoint: str | None = None,
     output: str | None = None,
+    state_partitions: int | None = None,
 ):
     """Start the query that keeps the combined ZIP report current.
 
@@ -68,6 +69,7 @@ def combined_report_query(
     micro-batch emits the complete state, from which the report is rebuilt
     and the report table replaced (idempotent on replay).
     """
+    spark = stream_session(spark, state_partitions)
     output = output or stream_output(spark, job, source, "report")
     cells = cells_from_lines(_streamed_lines(spark, source), buyer="BuyerAlternateKey")
 
@@ -104,6 +106,7 @@ def zip_daily_revenue_query(
     trigger: dict | None = None,
     checkpoint: str | None = None,
     output: str | None = None,
+    state_partitions: int | None = None,
 ):
     """Start the query maintaining revenue, units and lines per (ZIP, order day).
 
@@ -112,6 +115,7 @@ def zip_daily_revenue_query(
     months and rewrites just those month partitions (dynamic partition
     overwrite), so late rows for an old day touch one month of output.
     """
+    spark = stream_session(spark, state_partitions)
     job = "stream_zip_daily_revenue"
     output = output or stream_output(spark, job, source, "daily")
     lines = _streamed_lines(spark, source, extra={"order_day": utc_date("order_date")}).where(
@@ -167,6 +171,7 @@ def order_upsert_query(
     trigger: dict | None = None,
     checkpoint: str | None = None,
     output: str | None = None,
+    state_partitions: int | None = None,
 ):
     """Start the query applying order-line changes to the current-lines table.
 
@@ -175,6 +180,7 @@ def order_upsert_query(
     later never replaces a newer one; the table is rewritten from the
     complete state each micro-batch.
     """
+    spark = stream_session(spark, state_partitions)
     job = "stream_order_upsert"
     output = output or stream_output(spark, job, source, "current_lines")
     changes = read_stream(spark, source, "order_detail").where(F.col("sales_order_detail_id").isNotNull())
@@ -211,6 +217,7 @@ def quarantine_query(
     trigger: dict | None = None,
     checkpoint: str | None = None,
     output: str | None = None,
+    state_partitions: int | None = None,
 ):
     """Start the query validating one fact table's rows as they arrive.
 
@@ -222,6 +229,7 @@ def quarantine_query(
     output is written to the batch's own partition, so a replayed batch
     overwrites exactly what it wrote before.
     """
+    spark = stream_session(spark, state_partitions)
     job = f"stream_quarantine_lines_{channel}"
     output = output or stream_output(spark, job, source, "")
     fact_name, buyer_fk = FACTS[channel]

@@ -31,6 +31,23 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     return check_schema(name, reader.parquet(path))
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A sibling session (shared SparkContext) configured for a streaming query.
+
+    Stateful operators keep as many state partitions as the shuffle had when
+    the query first started, and adaptive execution does not coalesce them,
+    so the count is chosen here: by default the cluster's parallelism, capped
+    by the caller's shuffle partitions.  The caller's session is not changed.
+    """
+    session = spark.newSession()
+    if state_partitions is None:
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        state_partitions = max(1, min(configured, spark.sparkContext.defaultParallelism))
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    return session
+
+
 def _source_tag(root: str) -> str:
     return hashlib.sha1(os.path.abspath(root).encode() if "://" not in root else root.encode()).hexdigest()[:12]
 
