@@ -41,6 +41,7 @@ JOBS = {
     "price_check": audits.price_check,
     "reconcile_order_lines": audits.reconcile_order_lines,
     "country_filter_audit": audits.country_filter_audit,
+    "category_pair_support": breakdowns.category_pair_support,
     "upsert_order_lines": lambda spark, root: upserts.current_order_lines(
         spark.read.parquet(f"{root}/order_detail.parquet")
     ),

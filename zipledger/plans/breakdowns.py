@@ -1,9 +1,9 @@
 """Per-ZIP, per-category, per-product and per-buyer breakdowns of US sales.
 
 Every breakdown starts from the same US sales lines as the combined report.
-Where the grain allows, it starts from *cells* (facts pre-aggregated per
-buyer and category before the buyer dimension is joined) so the heavy
-shuffle carries partial sums rather than lines.
+Where the grain allows, it starts from *cells* (partial sums per ZIP,
+buyer and category, combined map-side right after the joins) so the later
+shuffles carry sums rather than lines.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from zipledger.functions.columns import TOTAL_TYPE, half_up_average
 from zipledger.functions.sizing import broadcast_if
-from zipledger.operators.dimensions import fixed_dimension_sizes, territory_lookup
+from zipledger.operators.dimensions import fixed_dimension_sizes, product_lookup, territory_lookup
 from zipledger.operators.summary import category_rank, category_units, summarize
 from zipledger.plans.details import combined_detail
 from zipledger.plans.lines import FACTS, channel_cells, combined_cells, warehouse_lines
@@ -405,6 +405,57 @@ def zip_average_order_value(spark: SparkSession, source) -> DataFrame:
     )
 
 
+def category_pair_support(spark: SparkSession, source, min_support: float = 0.01) -> DataFrame:
+    """Pairs of product categories bought in the same order, with their support.
+
+    All warehouse orders count (no country filter); an order is a sales
+    order number.  Orders are first reduced to their set of categories and
+    then grouped by that set, so pairs are expanded once per distinct set
+    (at most 2^k sets for k categories, weighted by how many orders have
+    it) rather than once per order.
+    """
+    tables = as_tables(
+        spark,
+        source,
+        ("fact_internet_sales", "fact_reseller_sales", "dim_product", "dim_product_subcategory", "dim_product_category"),
+    )
+    categories = product_lookup(tables).select("product_key", "english_product_category_name")
+    lines = None
+    for fact_name, _ in FACTS.values():
+        part = tables[fact_name].select("sales_order_number", "product_key").join(categories, "product_key")
+        lines = part if lines is None else lines.unionByName(part)
+    per_order = (
+        lines.where(F.col("sales_order_number").isNotNull())
+        .groupBy("sales_order_number")
+        .agg(F.array_sort(F.collect_set("english_product_category_name")).alias("basket"))
+    )
+    per_basket = per_order.groupBy("basket").agg(F.count(F.lit(1)).alias("orders"))
+    total = per_basket.select(F.sum("orders")).scalar()
+    basket = F.col("basket")
+    size = F.size(basket)
+    pairs = F.flatten(
+        F.transform(
+            F.sequence(F.lit(1), size - 1),
+            lambda i: F.transform(
+                F.slice(basket, i + 1, size),
+                lambda other: F.struct(F.element_at(basket, i).alias("a"), other.alias("b")),
+            ),
+        )
+    )
+    counted = (
+        per_basket.where(size >= 2)
+        .select(F.explode(pairs).alias("pair"), "orders")
+        .groupBy(F.col("pair.a").alias("category_a"), F.col("pair.b").alias("category_b"))
+        .agg(F.sum("orders").alias("pair_orders"))
+    )
+    return counted.where(F.col("pair_orders") >= F.lit(min_support) * total).select(
+        "category_a",
+        "category_b",
+        "pair_orders",
+        (F.col("pair_orders").cast("double") / total).alias("support"),
+    )
+
+
 def _combined_lines(tables) -> DataFrame:
     """Line-grain US lines of both channels with the product business key."""
     return warehouse_lines(tables, "internet").unionByName(warehouse_lines(tables, "reseller"))

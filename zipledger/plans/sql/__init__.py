@@ -78,6 +78,7 @@ _PLAIN = [
     "price_check",
     "reconcile_order_lines",
     "country_filter_audit",
+    "category_pair_support",
     "order_line_id_collisions",
     "duplicate_fact_rows",
     "order_total_check",
