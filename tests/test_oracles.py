@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from zipledger.plans import audits, breakdowns, details, lookups, upserts
+from zipledger.plans import audits, breakdowns, details, lookups, reports, upserts
 from zipledger.plans.sql import oracle_statements
 from zipledger.sources.tables import TableSet
 
@@ -42,6 +42,16 @@ JOBS = {
     "reconcile_order_lines": audits.reconcile_order_lines,
     "country_filter_audit": audits.country_filter_audit,
     "category_pair_support": breakdowns.category_pair_support,
+    "report_oltp_current": reports.report_oltp_current,
+    "report_oltp_by_channel": reports.report_oltp_by_channel,
+    "report_by_country": reports.report_by_country,
+    "report_zip3": reports.report_zip3,
+    "zip_monthly_report": reports.zip_monthly_report,
+    "zip_report_as_of": reports.zip_report_as_of,
+    "sales_by_product_version": breakdowns.sales_by_product_version,
+    "zip_category_pivot": breakdowns.zip_category_pivot,
+    "cross_channel_buyers": breakdowns.cross_channel_buyers,
+    "top_zips_by_revenue": breakdowns.top_zips_by_revenue,
     "upsert_order_lines": lambda spark, root: upserts.current_order_lines(
         spark.read.parquet(f"{root}/order_detail.parquet")
     ),

@@ -12,6 +12,10 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
+# Country rules of the reports.
+US_WAREHOUSE = "buyer_code = 'US' AND territory_country = 'United States'"
+US_ORDER_ENTRY = "territory_code = 'US' AND address_code = 'US'"
+
 
 def statement(name: str) -> str:
     """A statement without its comment lines."""
@@ -28,24 +32,75 @@ def with_views(body: str, **views: str) -> str:
     return f"WITH {ctes}\n{body}"
 
 
-def combined_lines() -> str:
-    return statement("internet_lines") + "\nUNION ALL\n" + statement("reseller_lines")
+def _where(sql: str, condition: str) -> str:
+    return f"SELECT * FROM (\n{sql}\n) WHERE {condition}"
+
+
+def warehouse_lines(channel: str, condition: str = US_WAREHOUSE) -> str:
+    return _where(statement(f"{channel}_lines"), condition)
+
+
+def combined_lines(condition: str = US_WAREHOUSE) -> str:
+    both = statement("internet_lines") + "\nUNION ALL\n" + statement("reseller_lines")
+    return _where(both, condition)
+
+
+def order_entry_lines(current: bool = False, condition: str = US_ORDER_ENTRY) -> str:
+    detail = f"({statement('current_order_lines')})" if current else "order_detail"
+    return _where(statement("order_entry_lines").replace("{order_detail}", detail), condition)
+
+
+def zip_report(lines: str, keys: dict[str, str] | None = None) -> str:
+    """The report over ``lines`` grouped by ``keys`` (line column -> output name)."""
+    keys = keys or {"zip": "ZipCode"}
+    filled = statement("zip_report").format(
+        keys=", ".join(keys),
+        outputs=", ".join(f"l.{k} AS {out}" for k, out in keys.items()),
+        line_keys=", ".join(f"l.{k}" for k in keys),
+        join_buyers=" AND ".join(f"l.{k} = b.{k}" for k in keys),
+        join_ranked=" AND ".join(f"l.{k} = r.{k}" for k in keys),
+    )
+    return with_views(filled, lines=lines)
 
 
 def report_internet_sql() -> str:
-    return with_views(statement("zip_report"), lines=statement("internet_lines"))
+    return zip_report(warehouse_lines("internet"))
 
 
 def report_reseller_sql() -> str:
-    return with_views(statement("zip_report"), lines=statement("reseller_lines"))
+    return zip_report(warehouse_lines("reseller"))
 
 
 def report_combined_sql() -> str:
-    return with_views(statement("zip_report"), lines=combined_lines())
+    return zip_report(combined_lines())
 
 
 def report_oltp_sql() -> str:
-    return with_views(statement("zip_report"), lines=statement("order_entry_lines"))
+    return zip_report(order_entry_lines())
+
+
+def _variants() -> dict[str, str]:
+    every_country = combined_lines("buyer_code = territory_code")
+    dated = "SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS month FROM (" + combined_lines() + ")"
+    return {
+        "report_oltp_current": zip_report(order_entry_lines(current=True)),
+        "report_oltp_by_channel": zip_report(
+            order_entry_lines(), {"online": "OnlineOrderFlag", "zip": "ZipCode"}
+        ),
+        "report_by_country": zip_report(
+            f"SELECT *, buyer_code AS country FROM ({every_country})",
+            {"country": "CountryRegionCode", "zip": "ZipCode"},
+        ),
+        "report_zip3": zip_report(
+            "SELECT * REPLACE (substring(postal_code, 1, 3) AS zip) FROM (" + combined_lines() + ")"
+        ),
+        "zip_monthly_report": zip_report(
+            _where(dated, "order_date IS NOT NULL"), {"zip": "ZipCode", "month": "OrderMonth"}
+        ),
+        "zip_report_as_of": zip_report(
+            _where(combined_lines(), "order_date < TIMESTAMPTZ '2025-01-01 00:00:00+00'")
+        ),
+    }
 
 
 def over_combined_lines(name: str) -> str:
@@ -64,6 +119,9 @@ _OVER_COMBINED_LINES = [
     "zip_average_order_value",
     "repeat_buyer_rate_by_zip",
     "zip_daily_revenue",
+    "sales_by_product_version",
+    "zip_category_pivot",
+    "cross_channel_buyers",
 ]
 
 _PLAIN = [
@@ -99,6 +157,7 @@ def oracle_statements() -> dict[str, str]:
         "report_oltp": report_oltp_sql(),
         "upsert_order_lines": statement("current_order_lines"),
     }
+    found.update(_variants())
     found.update({name: over_combined_lines(name) for name in _OVER_COMBINED_LINES})
     found["stream_zip_daily_revenue"] = found.pop("zip_daily_revenue")
     found["stream_combined_report"] = found["report_combined"]
@@ -109,4 +168,7 @@ def oracle_statements() -> dict[str, str]:
         "SELECT * EXCLUDE (Uorders) FROM (" + statement("detail_internet") + ")\nUNION ALL\n"
         + statement("detail_reseller")
     )
+    found["top_zips_by_revenue"] = with_views(
+        statement("top_zips_by_revenue"), report=report_combined_sql().replace("ORDER BY l.zip", "")
+    )
     return found

@@ -1,4 +1,4 @@
--- US reseller sales lines, as the internet lines but bought by reseller shops.
+-- Reseller sales lines of every country, as the internet lines but bought by reseller shops.
 SELECT f.order_quantity AS qty,
        f.sales_amount AS revenue,
        substring(g.postal_code, 1, 5) AS zip,
@@ -10,7 +10,10 @@ SELECT f.order_quantity AS qty,
        f.sales_order_number AS order_number,
        f.order_date AS order_date,
        f.product_key AS product_key,
-       p.product_alternate_key AS product_alternate_key
+       p.product_alternate_key AS product_alternate_key,
+       g.country_region_code AS buyer_code,
+       t.sales_territory_country AS territory_country,
+       t.country_region_code AS territory_code
 FROM fact_reseller_sales f
 JOIN dim_product p ON f.product_key = p.product_key
 JOIN dim_product_subcategory s ON p.product_subcategory_key = s.product_subcategory_key
@@ -18,4 +21,3 @@ JOIN dim_product_category pc ON s.product_category_key = pc.product_category_key
 JOIN dim_reseller r ON f.reseller_key = r.reseller_key
 JOIN dim_geography g ON r.geography_key = g.geography_key
 JOIN dim_sales_territory t ON f.sales_territory_key = t.sales_territory_key
-WHERE g.country_region_code = 'US' AND t.sales_territory_country = 'United States'

@@ -1,16 +1,18 @@
--- The ZIP report over a view named `lines` (qty, revenue, zip, buyer, category),
--- written the way the original report is: lines joined back to a per-ZIP
--- buyer count and to the top-ranked category, then grouped by ZIP.
--- The average is rounded half-up with integer arithmetic (amounts are >= 0).
+-- The ZIP report over a view named `lines` (qty, revenue, buyer, category and the
+-- grouping keys), written the way the original report is: lines joined back to
+-- a per-group buyer count and to the top-ranked category, then grouped.
+-- {keys}, {outputs}, {line_keys}, {join_buyers} and {join_ranked} are filled in
+-- for the grouping keys.  The average is rounded half-up with integer
+-- arithmetic (amounts are >= 0).
 WITH buyers AS (
-    SELECT zip, count(DISTINCT buyer) AS n FROM lines GROUP BY zip
+    SELECT {keys}, count(DISTINCT buyer) AS n FROM lines GROUP BY {keys}
 ), ranked AS (
-    SELECT zip, category,
-           row_number() OVER (PARTITION BY zip
+    SELECT {keys}, category,
+           row_number() OVER (PARTITION BY {keys}
                               ORDER BY sum(qty) DESC NULLS LAST, category ASC NULLS LAST) AS rn
-    FROM lines GROUP BY zip, category
+    FROM lines GROUP BY {keys}, category
 )
-SELECT l.zip AS ZipCode,
+SELECT {outputs},
        max(b.n) AS DistinctBuyers,
        CAST(CAST((2 * CAST(sum(l.revenue) * 10000 AS HUGEINT) + count(l.revenue))
                  // nullif(2 * count(l.revenue), 0) AS DECIMAL(23, 0)) * 0.0001 AS DECIMAL(23, 4))
@@ -18,7 +20,7 @@ SELECT l.zip AS ZipCode,
        CAST(sum(l.revenue) AS DECIMAL(29, 4)) AS TotalRevenue,
        max(r.category) AS MostPopularProductCategory
 FROM lines l
-JOIN buyers b ON l.zip = b.zip
-JOIN ranked r ON l.zip = r.zip AND r.rn = 1
-GROUP BY l.zip
-ORDER BY l.zip
+JOIN buyers b ON {join_buyers}
+JOIN ranked r ON {join_ranked} AND r.rn = 1
+GROUP BY {line_keys}
+ORDER BY {line_keys}
