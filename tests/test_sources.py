@@ -40,3 +40,13 @@ def test_extra_columns_are_ignored_and_order_does_not_matter(spark, scratch_dir)
     reordered.write.parquet(os.path.join(scratch_dir, "dim_product_category.parquet"))
     table = TableSet(spark, scratch_dir)["dim_product_category"]
     assert table.columns == df.columns
+
+
+def test_inventories_count_every_table(spark):
+    from zipledger.plans.lookups import scan_oltp, scan_warehouse
+
+    root = sample("sf0.001")
+    for job in (scan_warehouse, scan_oltp):
+        for name, rows, columns in job(spark, root).collect():
+            assert rows == spark.read.parquet(os.path.join(root, f"{name}.parquet")).count()
+            assert columns > 0

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from zipledger.functions.columns import zip_prefix
 from zipledger.operators.dimensions import order_accounts, product_hierarchy, territory_code_lookup
-from zipledger.sources.tables import as_tables
+from zipledger.sources.schemas import ORDER_REPORT_TABLES, WAREHOUSE_TABLES
+from zipledger.sources.tables import as_tables, table_inventory
 
 
 def product_hierarchy_table(spark: SparkSession, source) -> DataFrame:
@@ -141,3 +142,13 @@ def buyer_order_history(spark: SparkSession, source) -> DataFrame:
         F.coalesce(F.sum("online"), F.lit(0)).cast("bigint").alias("online_orders"),
         F.coalesce(F.sum("reseller"), F.lit(0)).cast("bigint").alias("reseller_orders"),
     )
+
+
+def scan_warehouse(spark: SparkSession, source: str) -> DataFrame:
+    """Read and check the nine warehouse tables; rows and columns per table."""
+    return table_inventory(spark, source, WAREHOUSE_TABLES)
+
+
+def scan_oltp(spark: SparkSession, source: str) -> DataFrame:
+    """Read and check the tables the order-entry report uses; rows and columns per table."""
+    return table_inventory(spark, source, ORDER_REPORT_TABLES)

@@ -122,3 +122,24 @@ def as_tables(spark: SparkSession, source, needs=()) -> TableSet:
     """
     tables = source if isinstance(source, TableSet) else TableSet(spark, source)
     return tables.load(*needs)
+
+
+def table_inventory(spark: SparkSession, root: str, names) -> DataFrame:
+    """Load and check each named table; one row per table with its row count.
+
+    Fails (before any counting) if a table lacks a declared column or stores
+    one with another type.  Counting runs as one Spark job over all tables.
+    """
+    tables = TableSet(spark, root).load(*names)
+    parts = [
+        tables[name].groupBy().count().select(
+            F.lit(name).alias("table_name"),
+            F.col("count").alias("rows"),
+            F.lit(len(SCHEMAS[name].fields)).alias("columns"),
+        )
+        for name in names
+    ]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
