@@ -231,7 +231,7 @@ def quarantine_query(
     """
     spark = stream_session(spark, state_partitions)
     job = f"stream_quarantine_lines_{channel}"
-    output = output or stream_output(spark, job, source, "")
+    output = output or stream_output(spark, job, source, "tables")
     fact_name, buyer_fk = FACTS[channel]
     tables = as_tables(spark, source, DIMENSIONS)
     columns = [f.name for f in SCHEMAS[fact_name].fields]

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from zipledger.sources.schemas import SCHEMAS
-from zipledger.sources.storage import checkpoint_root, join_path, output_root
+from zipledger.sources.storage import checkpoint_root, join_path
 from zipledger.sources.tables import check_schema, table_path
 
 
@@ -52,11 +52,19 @@ def _source_tag(root: str) -> str:
     return hashlib.sha1(os.path.abspath(root).encode() if "://" not in root else root.encode()).hexdigest()[:12]
 
 
+def _job_folder(spark: SparkSession, job: str, root: str) -> str:
+    return join_path(checkpoint_root(spark), "zipledger-streams", f"{job}-{_source_tag(root)}")
+
+
 def stream_checkpoint(spark: SparkSession, job: str, root: str) -> str:
     """Checkpoint folder of ``job`` reading ``root`` (one per input folder)."""
-    return join_path(checkpoint_root(spark), "zipledger-streams", f"{job}-{_source_tag(root)}")
+    return join_path(_job_folder(spark, job, root), "checkpoint")
 
 
 def stream_output(spark: SparkSession, job: str, root: str, table: str) -> str:
-    """Output table folder of ``job`` reading ``root``."""
-    return join_path(output_root(spark), "streams", f"{job}-{_source_tag(root)}", table)
+    """Output folder of ``job`` reading ``root``, kept beside its checkpoint.
+
+    Progress and output share one folder in the cluster's checkpoint
+    storage, so they are kept or dropped together.
+    """
+    return join_path(_job_folder(spark, job, root), "output", table)
