@@ -26,12 +26,19 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a private one only if unset."""
+    """The session's checkpoint folder.
+
+    On a cluster it must be named (``spark.checkpoint.dir`` on shared
+    storage): a folder on the driver's disk is not visible to executors.
+    Only a local-mode session without one gets a private temporary folder.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = _conf(spark, "spark.checkpoint.dir")
     if configured is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         configured = tempfile.mkdtemp(prefix="zipledger-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
