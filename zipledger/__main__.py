@@ -4,6 +4,7 @@
     python -m zipledger export --tables /data/sales --out /data/out/zip_report_csv
     python -m zipledger run report_oltp --tables /data/sales --out /data/out
     python -m zipledger stream stream_combined_report --tables /data/sales --every "5 minutes"
+    python -m zipledger bucket --tables /data/sales --database sales --buckets 4096
 """
 
 from __future__ import annotations
@@ -65,6 +66,11 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--tables", required=True)
     stream.add_argument("--every", default="1 minute", help="micro-batch interval")
 
+    bucket = commands.add_parser("bucket", help="store the tables bucketed by their large join keys")
+    bucket.add_argument("--tables", required=True)
+    bucket.add_argument("--database", default="zipledger")
+    bucket.add_argument("--buckets", type=int, default=None)
+
     args = parser.parse_args(argv)
     spark = build_session()
     if args.command == "all-reports":
@@ -83,6 +89,11 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"unknown job {args.job}; known: {', '.join(sorted(jobs))}")
         jobs[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
         print(f"wrote {args.job} to {args.out}")
+    elif args.command == "bucket":
+        from zipledger.sources.layout import bucket_tables
+
+        bucket_tables(spark, args.tables, args.database, args.buckets)
+        print(f"tables written to database {args.database}")
     else:
         from zipledger.streaming import jobs as streams
 

@@ -84,6 +84,14 @@ class TableSet:
             self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str, names=None) -> "TableSet":
+        """Tables registered in a catalog database (for example bucketed ones)."""
+        from zipledger.sources.schemas import ALL_TABLES
+
+        frames = {name: spark.table(f"{database}.{name}") for name in (names or ALL_TABLES)}
+        return cls(spark, None, frames)
+
     def load(self, *names: str) -> "TableSet":
         """Read and check several tables at once.
 
