@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from zipledger.session import build_session
@@ -36,7 +37,12 @@ def _jobs():
                    approximate, identity, models):
         for name in dir(module):
             value = getattr(module, name)
-            if callable(value) and getattr(value, "__module__", None) == module.__name__ and not name.startswith("_"):
+            if (
+                inspect.isfunction(value)
+                and value.__module__ == module.__name__
+                and not name.startswith("_")
+                and list(inspect.signature(value).parameters)[:2] == ["spark", "source"]
+            ):
                 found.setdefault(name, value)
     found["product_hierarchy"] = lookups.product_hierarchy_table
     return found
