@@ -126,3 +126,11 @@ def test_order_entry_checks_match_a_brute_force_count(spark, root, scratch_dir):
     assert got[("order_detail", "duplicate_rows")] == len(detail) - len(detail.drop_duplicates())
     header = pd.read_parquet(os.path.join(root, "order_header.parquet"))
     assert got[("order_header", "null_territory")] == int(header["territory_id"].isna().sum())
+
+
+def test_repeat_rows_expands_hot_rows_in_chunks(spark):
+    from zipledger.operators.repeat import repeat_rows
+
+    df = spark.createDataFrame([("hot", 2500), ("cold", 1), ("none", 0), (None, 3)], "k string, n long")
+    counts = {k: c for k, c in repeat_rows(df, "n", chunk=1000).groupBy("k").count().collect()}
+    assert counts == {"hot": 2500, "cold": 1, None: 3}

@@ -92,3 +92,17 @@ def test_stream_quarantine_matches_batch_split(spark, arriving):
     batch_folder = os.path.join(os.path.dirname(root), "batch")
     batch = rows_of(quality.quarantine_fact_lines(spark, root, batch_folder))
     assert as_bag(streamed) == as_bag(batch)
+
+
+def test_copies_arriving_in_a_later_batch_are_duplicates(spark, arriving):
+    root, deliver_rest = arriving
+    deliver_rest()
+    jobs.stream_quarantine_lines(spark, root)
+    fact = os.path.join(root, "fact_internet_sales.parquet")
+    resent = spark.read.parquet(fact).orderBy("sales_order_number", "sales_order_line_number").limit(5)
+    _write(resent, fact, mode="append")
+    streamed = rows_of(jobs.stream_quarantine_lines(spark, root))
+    batch_folder = os.path.join(os.path.dirname(root), "batch")
+    batch = rows_of(quality.quarantine_fact_lines(spark, root, batch_folder))
+    assert as_bag(streamed) == as_bag(batch)
+    assert sum(1 for r in streamed if r[5] == "duplicate") >= 5

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipledger.operators.dimensions import product_hierarchy
+from zipledger.operators.repeat import repeat_rows
 from zipledger.plans.lines import FACTS
 from zipledger.plans.upserts import current_order_lines
 from zipledger.sources.schemas import WAREHOUSE_TABLES
@@ -296,9 +297,11 @@ def first_failing_reason(tables, rows: DataFrame, channel: str) -> DataFrame:
 def split_fact_lines(tables, channel: str) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantined rows) of one fact table.
 
-    Identical rows are counted once with their number of copies; the first
-    copy is checked, the others are quarantined as 'duplicate'.  Clean plus
-    quarantined rows equal the input rows.
+    Identical rows are counted once with their number of copies (map-side,
+    so even a row copied a huge number of times collapses early); the first
+    copy is checked, the others are quarantined as 'duplicate' and expanded
+    in chunks spread over tasks.  Clean plus quarantined rows equal the
+    input rows.
     """
     fact_name, buyer_fk = FACTS[channel]
     fact = tables[fact_name]
@@ -307,9 +310,8 @@ def split_fact_lines(tables, channel: str) -> tuple[DataFrame, DataFrame]:
     checked = first_failing_reason(tables, distinct, channel)
     clean = checked.where(F.col("reason").isNull()).select(*columns)
     failed = checked.where(F.col("reason").isNotNull())
-    copies = checked.where(F.col("_copies") > 1).select(
-        *columns,
-        F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy"),
+    copies = repeat_rows(
+        checked.select(*columns, (F.col("_copies") - 1).alias("_later")), "_later"
     ).withColumn("reason", F.lit("duplicate"))
 
     def shape(df: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipledger.functions.columns import utc_date
+from zipledger.operators.repeat import repeat_rows
 from zipledger.operators.summary import cells_from_lines, summarize
 from zipledger.plans.lines import FACTS, warehouse_lines
 from zipledger.plans.quality import QUARANTINE_COLUMNS, first_failing_reason
@@ -221,73 +222,77 @@ def quarantine_query(
 ):
     """Start the query validating one fact table's rows as they arrive.
 
-    Each micro-batch counts its identical rows, looks them up among the
-    distinct rows seen by earlier batches (kept as a table partitioned by
-    batch id), and routes: the first copy of a never-seen row is checked
-    and goes clean or to quarantine with its reason; every other copy is
-    quarantined as 'duplicate', however far apart the copies arrive.  Every
-    output is written to the batch's own partition, so a replayed batch
-    overwrites exactly what it wrote before.
+    Copies of each distinct row are counted in Spark's state store (a
+    streaming aggregation over all columns, update mode), so a copy is
+    recognised however far apart it arrives, with work per micro-batch
+    proportional to the batch.  Each batch appends, for the rows it touched,
+    their running copy count and the reason their first copy fails (null if
+    clean) to its own batch-id partition; replaying a batch rewrites that
+    partition.  Readers take each row's latest entry (see
+    :func:`quarantined_rows` and :func:`clean_rows`).
     """
     spark = stream_session(spark, state_partitions)
     job = f"stream_quarantine_lines_{channel}"
-    output = output or stream_output(spark, job, source, "tables")
-    fact_name, buyer_fk = FACTS[channel]
+    output = output or stream_output(spark, job, source, "entries")
+    fact_name, _ = FACTS[channel]
     tables = as_tables(spark, source, DIMENSIONS)
     columns = [f.name for f in SCHEMAS[fact_name].fields]
-    seen_path = join_path(output, "seen")
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-        seen = read_if_exists(spark, seen_path)
-        if seen is not None:
-            seen = seen.where(F.col("batch_id") < batch_id).select(*columns)
-        if seen is not None:
-            condition = [counted[c].eqNullSafe(seen[c]) for c in columns]
-            fresh = counted.join(seen, condition, "left_anti")
-            repeated = counted.join(seen, condition, "left_semi")
-        else:
-            fresh = counted
-            repeated = counted.limit(0)
-        fresh = cut_lineage(fresh)
-        checked = first_failing_reason(tables, fresh, channel)
-        clean = checked.where(F.col("reason").isNull()).select(*columns)
-        failed = checked.where(F.col("reason").isNotNull())
-        later_copies = checked.where(F.col("_copies") > 1).select(
-            *columns, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy")
-        )
-        all_copies = repeated.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-
-        def shape(df: DataFrame, reason=None) -> DataFrame:
-            return df.select(
-                F.lit(channel).alias("channel"),
-                "sales_order_number",
-                "sales_order_line_number",
-                "product_key",
-                F.col(buyer_fk).alias("buyer_key"),
-                F.col("reason") if reason is None else F.lit(reason).alias("reason"),
-            )
+    counted = read_stream(spark, source, fact_name).groupBy(*columns).agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
 
-        quarantined = shape(failed).unionByName(shape(later_copies, "duplicate")).unionByName(
-            shape(all_copies, "duplicate")
+    def record(batch: DataFrame, batch_id: int) -> None:
+        checked = first_failing_reason(tables, batch, channel)
+        checked.select(*columns, "_copies", "reason").write.mode("overwrite").parquet(
+            join_path(output, f"batch_id={batch_id}")
         )
-        part = f"batch_id={batch_id}"
-        clean.write.mode("overwrite").parquet(join_path(output, "clean", part))
-        quarantined.write.mode("overwrite").parquet(join_path(output, "quarantine", part))
-        fresh.select(*columns).write.mode("overwrite").parquet(join_path(seen_path, part))
 
     writer = (
-        read_stream(spark, source, fact_name)
-        .writeStream.foreachBatch(route)
+        counted.writeStream.outputMode("update")
+        .foreachBatch(record)
         .option("checkpointLocation", checkpoint or stream_checkpoint(spark, job, source))
     )
     return _run(writer, trigger), output
 
 
+def _latest_entries(spark: SparkSession, output: str, channel: str) -> DataFrame:
+    fact_name, _ = FACTS[channel]
+    columns = [f.name for f in SCHEMAS[fact_name].fields]
+    entries = spark.read.parquet(output)
+    latest = entries.groupBy(*columns).agg(
+        F.max(F.struct("batch_id", "_copies", "reason")).alias("_latest")
+    )
+    return latest.select(*columns, "_latest._copies", "_latest.reason")
+
+
+def quarantined_rows(spark: SparkSession, output: str, channel: str) -> DataFrame:
+    """Quarantined rows so far: failed first copies and every later copy."""
+    _, buyer_fk = FACTS[channel]
+    latest = _latest_entries(spark, output, channel)
+    failed = latest.where(F.col("reason").isNotNull()).drop("_copies")
+    later = repeat_rows(latest.withColumn("_later", F.col("_copies") - 1).drop("_copies", "reason"), "_later")
+    rows = failed.unionByName(later.withColumn("reason", F.lit("duplicate")))
+    return rows.select(
+        F.lit(channel).alias("channel"),
+        "sales_order_number",
+        "sales_order_line_number",
+        "product_key",
+        F.col(buyer_fk).alias("buyer_key"),
+        "reason",
+    )
+
+
+def clean_rows(spark: SparkSession, output: str, channel: str) -> DataFrame:
+    """Clean rows so far: one copy of each distinct row whose checks all pass."""
+    fact_name, _ = FACTS[channel]
+    columns = [f.name for f in SCHEMAS[fact_name].fields]
+    return _latest_entries(spark, output, channel).where(F.col("reason").isNull()).select(*columns)
+
+
 def stream_quarantine_lines(spark: SparkSession, source: str) -> DataFrame:
     """Validate both fact streams over all available rows; return the quarantined rows."""
     parts = []
     for channel in FACTS:
         _, output = quarantine_query(spark, source, channel)
-        parts.append(spark.read.parquet(join_path(output, "quarantine")).select(*QUARANTINE_COLUMNS))
+        parts.append(quarantined_rows(spark, output, channel).select(*QUARANTINE_COLUMNS))
     return parts[0].unionByName(parts[1])
