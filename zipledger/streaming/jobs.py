@@ -22,7 +22,7 @@ from zipledger.operators.repeat import repeat_rows
 from zipledger.operators.summary import cells_from_lines, summarize
 from zipledger.plans.lines import FACTS, warehouse_lines
 from zipledger.plans.quality import QUARANTINE_COLUMNS, first_failing_reason
-from zipledger.plans.upserts import ORDER_DETAIL_COLUMNS
+from zipledger.plans.upserts import ORDER_DETAIL_COLUMNS, newest_per_key
 from zipledger.sources.schemas import SCHEMAS, WAREHOUSE_TABLES
 from zipledger.sources.storage import cut_lineage, join_path, read_if_exists
 from zipledger.sources.tables import as_tables
@@ -176,39 +176,47 @@ def order_upsert_query(
 ):
     """Start the query applying order-line changes to the current-lines table.
 
-    The newest version per line id is a streaming aggregation (maximum of a
-    struct that leads with modified_date), so an older version arriving
-    later never replaces a newer one; the table is rewritten from the
-    complete state each micro-batch.
+    The newest version per line id is a streaming aggregation in the state
+    store (maximum of a struct that leads with modified_date), so an older
+    version arriving later never replaces a newer one.  Update mode: each
+    micro-batch appends only the line ids it touched, with their newest
+    version, to its own batch-id partition (a replay rewrites it); readers
+    keep the newest entry per id (:func:`current_lines`).
     """
     spark = stream_session(spark, state_partitions)
     job = "stream_order_upsert"
-    output = output or stream_output(spark, job, source, "current_lines")
+    output = output or stream_output(spark, job, source, "changes")
     changes = read_stream(spark, source, "order_detail").where(F.col("sales_order_detail_id").isNotNull())
     others = [c for c in ORDER_DETAIL_COLUMNS if c not in ("sales_order_detail_id", "modified_date")]
     newest = changes.groupBy("sales_order_detail_id").agg(
         F.max(F.struct(F.col("modified_date"), *[F.col(c) for c in others])).alias("_row")
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table = batch.select(
+    def record(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.select(
             "sales_order_detail_id",
             *[F.col(f"_row.{c}").alias(c) for c in ["modified_date", *others]],
         ).select(*ORDER_DETAIL_COLUMNS)
-        table.write.mode("overwrite").parquet(output)
+        touched.write.mode("overwrite").parquet(join_path(output, f"batch_id={batch_id}"))
 
     writer = (
-        newest.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        newest.writeStream.outputMode("update")
+        .foreachBatch(record)
         .option("checkpointLocation", checkpoint or stream_checkpoint(spark, job, source))
     )
     return _run(writer, trigger), output
 
 
+def current_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The current-lines table: newest recorded version of each line id."""
+    entries = spark.read.schema(SCHEMAS["order_detail"]).parquet(output)
+    return newest_per_key(entries, "sales_order_detail_id", "modified_date", ORDER_DETAIL_COLUMNS)
+
+
 def stream_order_upsert(spark: SparkSession, source: str) -> DataFrame:
     """Run the order-line upsert stream over all available changes; return the table."""
     _, output = order_upsert_query(spark, source)
-    return spark.read.schema(SCHEMAS["order_detail"]).parquet(output)
+    return current_lines(spark, output)
 
 
 def quarantine_query(
