@@ -53,6 +53,9 @@ def _streamed_lines(spark: SparkSession, source: str, extra=()) -> DataFrame:
     )
 
 
+ZIP_BUCKETS = 64
+
+
 def combined_report_query(
     spark: SparkSession,
     source: str,
@@ -61,34 +64,77 @@ def combined_report_query(
     checkpoint: str | None = None,
     output: str | None = None,
     state_partitions: int | None = None,
+    zip_buckets: int = ZIP_BUCKETS,
 ):
     """Start the query that keeps the combined ZIP report current.
 
     State: partial sums per (ZIP, buyer, category), bounded by the number of
     buyers and categories rather than by sales lines, held in Spark's state
-    store.  No watermark: late and out-of-order rows are never dropped.  Each
-    micro-batch emits the complete state, from which the report is rebuilt
-    and the report table replaced (idempotent on replay).
+    store.  No watermark: late and out-of-order rows are never dropped.
+
+    Update mode: a micro-batch emits only the cells it changed, with their
+    running totals.  The sink replaces those cells in a cells table
+    partitioned by a hash bucket of the ZIP and rebuilds the report rows of
+    just the touched buckets (dynamic partition overwrite), so the work per
+    batch follows what changed.  Replaying a batch writes the same values.
     """
     spark = stream_session(spark, state_partitions)
     output = output or stream_output(spark, job, source, "report")
-    cells = cells_from_lines(_streamed_lines(spark, source), buyer="BuyerAlternateKey")
+    cells_path = join_path(output, "_cells")
+    report_path = join_path(output, "zips")
+    lines = _streamed_lines(spark, source).where(F.col("ZipCode").isNotNull())
+    cells = cells_from_lines(lines, buyer="BuyerAlternateKey")
+    bucket = F.pmod(F.xxhash64("ZipCode"), F.lit(zip_buckets)).alias("zip_bucket")
+    key = ["ZipCode", "buyer", "category"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        summarize(batch).write.mode("overwrite").parquet(output)
+        changed = batch.select(*batch.columns, bucket)
+        existing = read_if_exists(spark, cells_path)
+        if existing is not None:
+            buckets = changed.select("zip_bucket").distinct()
+            kept = existing.join(buckets, "zip_bucket", "left_semi").join(
+                changed.select(*key), key, "left_anti"
+            )
+            changed = kept.select(*changed.columns).unionByName(changed)
+        merged = cut_lineage(changed)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("zip_bucket")
+            .parquet(cells_path)
+        )
+        report = summarize(merged.drop("zip_bucket")).select("*", bucket)
+        (
+            report.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("zip_bucket")
+            .parquet(report_path)
+        )
 
     writer = (
-        cells.writeStream.outputMode("complete")
+        cells.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint or stream_checkpoint(spark, job, source))
     )
-    return _run(writer, trigger), output
+    return _run(writer, trigger), report_path
+
+
+def read_report(spark: SparkSession, report_path: str) -> DataFrame:
+    """The report maintained by :func:`combined_report_query`, sorted by ZIP."""
+    report = spark.read.parquet(report_path).drop("zip_bucket")
+    return report.select(
+        "ZipCode",
+        "DistinctBuyers",
+        "AverageAmountofTransactions",
+        "TotalRevenue",
+        "MostPopularProductCategory",
+    ).orderBy("ZipCode")
 
 
 def stream_combined_report(spark: SparkSession, source: str) -> DataFrame:
     """Run the streaming combined report over all available rows and return the report."""
     _, output = combined_report_query(spark, source)
-    return spark.read.parquet(output).orderBy("ZipCode")
+    return read_report(spark, output)
 
 
 def incremental_combined_report(spark: SparkSession, source: str) -> DataFrame:
@@ -98,7 +144,7 @@ def incremental_combined_report(spark: SparkSession, source: str) -> DataFrame:
     consumed, so a stopped run resumes without skipping or double counting.
     """
     _, output = combined_report_query(spark, source, job="incremental_combined_report")
-    return spark.read.parquet(output).orderBy("ZipCode")
+    return read_report(spark, output)
 
 
 def zip_daily_revenue_query(
