@@ -52,6 +52,7 @@ JOBS = {
     "zip_category_pivot": breakdowns.zip_category_pivot,
     "cross_channel_buyers": breakdowns.cross_channel_buyers,
     "top_zips_by_revenue": breakdowns.top_zips_by_revenue,
+    "zip_year_over_year": breakdowns.zip_year_over_year,
     "upsert_order_lines": lambda spark, root: upserts.current_order_lines(
         spark.read.parquet(f"{root}/order_detail.parquet")
     ),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zipledger.functions.columns import TOTAL_TYPE, half_up_average
+from zipledger.functions.columns import DELTA_TYPE, TOTAL_TYPE, half_up_average, utc_date
 from zipledger.functions.sizing import broadcast_if
 from zipledger.operators.dimensions import fixed_dimension_sizes, product_lookup, territory_lookup
 from zipledger.operators.summary import category_rank, category_units, summarize
@@ -456,6 +456,42 @@ def category_pair_support(spark: SparkSession, source, min_support: float = 0.01
     )
 
 
+def zip_year_over_year(spark: SparkSession, source) -> DataFrame:
+    """Revenue, units and distinct buyers per US ZIP and order year, with the
+    change from the ZIP's previous year of sales.
+
+    Lines without an order date are left out.  The previous year is the
+    ZIP's preceding row by year (a window over at most one row per year).
+    """
+    tables = _tables(spark, source)
+    dated = F.col("order_date").isNotNull()
+    restricted = tables.with_tables(
+        fact_internet_sales=tables["fact_internet_sales"].where(dated),
+        fact_reseller_sales=tables["fact_reseller_sales"].where(dated),
+    )
+    year = {"order_year": F.year(utc_date("order_date"))}
+    cells = combined_cells(restricted, extra=year).where(F.col("ZipCode").isNotNull())
+    yearly = cells.groupBy("ZipCode", "order_year").agg(
+        F.sum("revenue").cast(TOTAL_TYPE).alias("revenue"),
+        F.sum("units").alias("units"),
+        F.count_distinct("buyer").alias("buyers"),
+    )
+    previous = Window.partitionBy("ZipCode").orderBy("order_year")
+    prior_year = F.lag("order_year").over(previous)
+    prior_revenue = F.lag("revenue").over(previous)
+    return yearly.select(
+        "ZipCode",
+        "order_year",
+        "revenue",
+        "units",
+        "buyers",
+        prior_year.alias("previous_year"),
+        (F.col("revenue") - prior_revenue).cast(DELTA_TYPE).alias("revenue_change"),
+        (F.col("units") - F.lag("units").over(previous)).alias("units_change"),
+        (F.col("buyers") - F.lag("buyers").over(previous)).alias("buyers_change"),
+    )
+
+
 def _combined_lines(tables) -> DataFrame:
     """Line-grain US lines of both channels with the product business key."""
     return warehouse_lines(tables, "internet").unionByName(warehouse_lines(tables, "reseller"))

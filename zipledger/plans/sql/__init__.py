@@ -122,6 +122,7 @@ _OVER_COMBINED_LINES = [
     "sales_by_product_version",
     "zip_category_pivot",
     "cross_channel_buyers",
+    "zip_year_over_year",
 ]
 
 _PLAIN = [
