@@ -19,7 +19,14 @@ from zipledger.sources.storage import checkpoint_root, join_path
 from zipledger.sources.tables import check_schema, table_path
 
 
-def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# New files taken per micro-batch; a large backlog is worked off in several
+# batches (an available-now run honours the same limit).
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def read_stream(
+    spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """Stream the rows of table ``name`` under ``root`` with its declared schema."""
     path = table_path(root, name)
     reader = spark.readStream.schema(SCHEMAS[name])
