@@ -81,7 +81,7 @@ def report_oltp_sql() -> str:
 
 def _variants() -> dict[str, str]:
     every_country = combined_lines("buyer_code = territory_code")
-    dated = "SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS month FROM (" + combined_lines() + ")"
+    dated = "SELECT *, CAST(date_trunc('month', make_timestamp(epoch_us(order_date))) AS DATE) AS month FROM (" + combined_lines() + ")"
     return {
         "report_oltp_current": zip_report(order_entry_lines(current=True)),
         "report_oltp_by_channel": zip_report(
@@ -98,7 +98,7 @@ def _variants() -> dict[str, str]:
             _where(dated, "order_date IS NOT NULL"), {"zip": "ZipCode", "month": "OrderMonth"}
         ),
         "zip_report_as_of": zip_report(
-            _where(combined_lines(), "order_date < TIMESTAMPTZ '2025-01-01 00:00:00+00'")
+            _where(combined_lines(), "epoch_us(order_date) < epoch_us(TIMESTAMPTZ '2025-01-01 00:00:00+00')")
         ),
     }
 

@@ -1,6 +1,6 @@
 -- Revenue, units and distinct buyers per ZIP and UTC order year, with the change from the ZIP's previous year.
 WITH yearly AS (
-    SELECT zip AS ZipCode, CAST(year(order_date) AS INTEGER) AS order_year,
+    SELECT zip AS ZipCode, CAST(year(make_timestamp(epoch_us(order_date))) AS INTEGER) AS order_year,
            CAST(sum(revenue) AS DECIMAL(29, 4)) AS revenue, CAST(sum(qty) AS BIGINT) AS units,
            count(DISTINCT buyer) AS buyers
     FROM combined_lines
