@@ -61,15 +61,26 @@ def _products(tables: TableSet) -> DataFrame:
     )
 
 
+FIXED_DIMENSIONS = ("dim_product", "dim_product_subcategory", "dim_product_category", "dim_sales_territory")
+
+# Size checks of fixed dimensions, by the fingerprint of their files.
+_CHECKED: dict[tuple, dict[str, bool]] = {}
+
+
 def fixed_dimension_sizes(tables: TableSet) -> dict[str, bool]:
     """Whether each fixed lookup is proven small enough to broadcast.
 
-    Checked once per table set, in one job, on the unfiltered lookups (an
-    upper bound for every filtered variant).
+    Checked in one job on the unfiltered lookups (an upper bound for every
+    filtered variant), once per table set, and reused by later jobs while
+    the dimension files are unchanged.
     """
-    return tables.remember(
-        "fixed_dimension_sizes",
-        lambda: bounded_frames(
+
+    def check() -> dict[str, bool]:
+        fingerprint = tuple(tables.fingerprint(name) for name in FIXED_DIMENSIONS)
+        known = None not in fingerprint
+        if known and fingerprint in _CHECKED:
+            return _CHECKED[fingerprint]
+        sizes = bounded_frames(
             {
                 "subcategory": _subcategories(tables),
                 "category": _categories(tables),
@@ -77,8 +88,12 @@ def fixed_dimension_sizes(tables: TableSet) -> dict[str, bool]:
                 "territory": _territories(tables),
             },
             SMALL_DIMENSION_ROWS,
-        ),
-    )
+        )
+        if known:
+            _CHECKED[fingerprint] = sizes
+        return sizes
+
+    return tables.remember("fixed_dimension_sizes", check)
 
 
 def product_hierarchy(tables: TableSet) -> DataFrame:

@@ -72,8 +72,10 @@ class TableSet:
         self.root = root
         self._frames: dict[str, DataFrame] = {}
         self._memo: dict[str, object] = {}
+        self._supplied: set[str] = set()
         for name, df in (overrides or {}).items():
             self._frames[name] = check_schema(name, df)
+            self._supplied.add(name)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -110,12 +112,29 @@ class TableSet:
         """A copy of this set with some tables replaced."""
         copy = TableSet(self.spark, self.root)
         copy._frames = dict(self._frames)
+        copy._supplied = set(self._supplied) | set(frames)
         if set(frames) <= _FACT_TABLES:
             copy._memo = dict(self._memo)
         for name, df in frames.items():
             copy._frames[name] = check_schema(name, df)
         return copy
 
+    def fingerprint(self, name: str):
+        """Size and modification time of a local table's files, else None.
+
+        Identifies an unchanged table across jobs; tables supplied as
+        DataFrames or stored remotely have no fingerprint.
+        """
+        if self.root is None or name in self._supplied:
+            return None
+        path = table_path(self.root, name)
+        if not os.path.exists(path):
+            return None
+        files = [path] if os.path.isfile(path) else sorted(
+            os.path.join(folder, f) for folder, _, names in os.walk(path) for f in names
+        )
+        return tuple((f, os.stat(f).st_size, os.stat(f).st_mtime_ns) for f in files)
+
     def remember(self, key: str, compute):
         """Cache a per-set planning decision such as a broadcast size check."""
         if key not in self._memo:
