@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -294,8 +295,10 @@ def first_failing_reason(tables, rows: DataFrame, channel: str) -> DataFrame:
     )
 
 
-def split_fact_lines(tables, channel: str) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows) of one fact table.
+def split_fact_lines(tables, channel: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(clean rows, quarantined rows, persisted checked rows) of one fact table.
+
+    The caller unpersists the third once both outputs are written.
 
     Identical rows are counted once with their number of copies (map-side,
     so even a row copied a huge number of times collapses early); the first
@@ -307,7 +310,7 @@ def split_fact_lines(tables, channel: str) -> tuple[DataFrame, DataFrame]:
     fact = tables[fact_name]
     columns = fact.columns
     distinct = fact.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    checked = first_failing_reason(tables, distinct, channel)
+    checked = first_failing_reason(tables, distinct, channel).persist(StorageLevel.MEMORY_AND_DISK)
     clean = checked.where(F.col("reason").isNull()).select(*columns)
     failed = checked.where(F.col("reason").isNotNull())
     copies = repeat_rows(
@@ -324,16 +327,24 @@ def split_fact_lines(tables, channel: str) -> tuple[DataFrame, DataFrame]:
             "reason",
         )
 
-    return clean, shape(failed).unionByName(shape(copies))
+    return clean, shape(failed).unionByName(shape(copies)), checked
 
 
 def quarantine_fact_lines(spark: SparkSession, source, folder: str | None = None) -> DataFrame:
-    """Split both fact tables into clean and quarantined rows; write both, return the quarantine."""
+    """Split both fact tables into clean and quarantined rows; write both, return the quarantine.
+
+    Each channel's checked rows are persisted while both of its outputs are
+    written, then released.
+    """
     tables = as_tables(spark, source, QUARANTINE_TABLES)
-    quarantined = []
+    quarantined, held = [], []
     for channel, (fact_name, _) in FACTS.items():
-        clean, bad = split_fact_lines(tables, channel)
+        clean, bad, checked = split_fact_lines(tables, channel)
         write_table(clean, spark, f"clean_{fact_name}", folder)
         quarantined.append(bad)
-    return write_table(quarantined[0].unionByName(quarantined[1]), spark, "quarantined_fact_lines", folder)
+        held.append(checked)
+    result = write_table(quarantined[0].unionByName(quarantined[1]), spark, "quarantined_fact_lines", folder)
+    for df in held:
+        df.unpersist()
+    return result
 
