@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from zipledger.plans import audits, breakdowns, details, lookups, reports, upserts
+from zipledger.plans import audits, breakdowns, details, lookups, reconcile, reports, upserts
 from zipledger.plans.sql import oracle_statements
 from zipledger.sources.tables import TableSet
 
@@ -53,6 +53,11 @@ JOBS = {
     "cross_channel_buyers": breakdowns.cross_channel_buyers,
     "top_zips_by_revenue": breakdowns.top_zips_by_revenue,
     "zip_year_over_year": breakdowns.zip_year_over_year,
+    "reconcile_channel_reports": reconcile.reconcile_channel_reports,
+    "zip_report_change": reconcile.zip_report_change,
+    "reconcile_reports": lambda spark, root: reconcile.reconcile_report_frames(
+        reports.report_combined(spark, root), reports.report_oltp(spark, root)
+    ),
     "upsert_order_lines": lambda spark, root: upserts.current_order_lines(
         spark.read.parquet(f"{root}/order_detail.parquet")
     ),

@@ -79,6 +79,14 @@ def report_oltp_sql() -> str:
     return zip_report(order_entry_lines())
 
 
+def compare_reports_sql(left: str, right: str) -> str:
+    return with_views(statement("compare_reports"), left_report=left, right_report=right)
+
+
+def _before(cutoff: str) -> str:
+    return _where(combined_lines(), f"epoch_us(order_date) < epoch_us(TIMESTAMPTZ '{cutoff} 00:00:00+00')")
+
+
 def _variants() -> dict[str, str]:
     every_country = combined_lines("buyer_code = territory_code")
     dated = "SELECT *, CAST(date_trunc('month', make_timestamp(epoch_us(order_date))) AS DATE) AS month FROM (" + combined_lines() + ")"
@@ -97,8 +105,11 @@ def _variants() -> dict[str, str]:
         "zip_monthly_report": zip_report(
             _where(dated, "order_date IS NOT NULL"), {"zip": "ZipCode", "month": "OrderMonth"}
         ),
-        "zip_report_as_of": zip_report(
-            _where(combined_lines(), "epoch_us(order_date) < epoch_us(TIMESTAMPTZ '2025-01-01 00:00:00+00')")
+        "zip_report_as_of": zip_report(_before("2025-01-01")),
+        "reconcile_reports": compare_reports_sql(report_combined_sql(), report_oltp_sql()),
+        "reconcile_channel_reports": compare_reports_sql(report_internet_sql(), report_reseller_sql()),
+        "zip_report_change": compare_reports_sql(
+            zip_report(_before("2024-01-01")), zip_report(_before("2025-01-01"))
         ),
     }
 
