@@ -134,6 +134,8 @@ _OVER_COMBINED_LINES = [
     "zip_category_pivot",
     "cross_channel_buyers",
     "zip_year_over_year",
+    "top_product_per_zip",
+    "zip_category_ties",
 ]
 
 _PLAIN = [
@@ -157,6 +159,9 @@ _PLAIN = [
     "account_key_audit",
     "territory_channel_revenue",
     "buyer_order_history",
+    "dropped_line_audit",
+    "scan_warehouse",
+    "scan_oltp",
 ]
 
 
@@ -180,6 +185,14 @@ def oracle_statements() -> dict[str, str]:
         "SELECT * EXCLUDE (Uorders) FROM (" + statement("detail_internet") + ")\nUNION ALL\n"
         + statement("detail_reseller")
     )
+    found["export_report"] = found["report_combined"]
+    found["all_reports"] = "\nUNION ALL\n".join(
+        f"SELECT '{tag}' AS Report, * FROM ({found['report_' + tag]})"
+        for tag in ("internet", "reseller", "combined", "oltp")
+    )
+    found["detail_with_zip_stats"] = with_views(
+        statement("detail_with_zip_stats"), combined_lines=combined_lines(), report=report_combined_sql()
+    )
     found["top_zips_by_revenue"] = with_views(
         statement("top_zips_by_revenue"), report=report_combined_sql().replace("ORDER BY l.zip", "")
     )
