@@ -1,10 +1,12 @@
-"""Breakdowns, audits and upserts against DuckDB statements of their results."""
+"""Jobs against the DuckDB statements of their results, on sf0.01 and the odd tables."""
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
-from zipledger.plans import audits, breakdowns, details, lookups, reconcile, reports, upserts
+from zipledger.plans import audits, breakdowns, details, lookups, publish, quality, reconcile, reports, upserts
 from zipledger.plans.sql import oracle_statements
 from zipledger.sources.tables import TableSet
 
@@ -60,6 +62,11 @@ JOBS = {
     "dropped_line_audit": audits.dropped_line_audit,
     "scan_warehouse": lookups.scan_warehouse,
     "scan_oltp": lookups.scan_oltp,
+    "quarantine_fact_lines": lambda spark, root: quality.quarantine_fact_lines(spark, root, tempfile.mkdtemp()),
+    "validate_warehouse": lambda spark, root: quality.validate_warehouse(spark, root, tempfile.mkdtemp()),
+    "validate_oltp": lambda spark, root: quality.validate_oltp(spark, root, tempfile.mkdtemp()),
+    "export_report": lambda spark, root: publish.export_report(spark, root, tempfile.mkdtemp()),
+    "all_reports": lambda spark, root: publish.all_reports(spark, root, tempfile.mkdtemp()),
     "zip_report_change": reconcile.zip_report_change,
     "reconcile_reports": lambda spark, root: reconcile.reconcile_report_frames(
         reports.report_combined(spark, root), reports.report_oltp(spark, root)

@@ -162,6 +162,9 @@ _PLAIN = [
     "dropped_line_audit",
     "scan_warehouse",
     "scan_oltp",
+    "quarantine_fact_lines",
+    "validate_warehouse",
+    "validate_oltp",
 ]
 
 
@@ -186,6 +189,7 @@ def oracle_statements() -> dict[str, str]:
         + statement("detail_reseller")
     )
     found["export_report"] = found["report_combined"]
+    found["stream_quarantine_lines"] = found["quarantine_fact_lines"]
     found["all_reports"] = "\nUNION ALL\n".join(
         f"SELECT '{tag}' AS Report, * FROM ({found['report_' + tag]})"
         for tag in ("internet", "reseller", "combined", "oltp")
