@@ -256,7 +256,7 @@ def order_cells(
     sums meet the address and account lookups.
     """
     detail = tables["order_detail"] if detail is None else detail
-    per_order = (
+    lines = (
         detail.select("sales_order_id", "product_id", "order_qty", "line_total")
         .join(
             product_lookup(tables)
@@ -275,7 +275,7 @@ def order_cells(
     )
     headers = _order_headers(tables, territory_code, extra)
     per_party = (
-        per_order.join(headers, "sales_order_id")
+        lines.join(headers, "sales_order_id")
         .groupBy("bill_to_address_id", "customer_id", "category", *extra)
         .agg(
             F.sum("units").alias("units"),
