@@ -51,10 +51,23 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
         configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
         state_partitions = max(1, min(configured, spark.sparkContext.defaultParallelism))
     session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    for key in INHERITED_SETTINGS:
+        value = spark.conf.get(key, None)
+        if value is not None:
+            session.conf.set(key, value)
     return session
 
 
+# Runtime settings of the caller's session that a streaming query keeps.
+INHERITED_SETTINGS = (
+    "spark.sql.session.timeZone",
+    "spark.sql.autoBroadcastJoinThreshold",
+    "spark.sql.streaming.stateStore.providerClass",
+    "spark.sql.adaptive.enabled",
+    "spark.checkpoint.dir",
+)
+
+
 def _source_tag(root: str) -> str:
     return hashlib.sha1(os.path.abspath(root).encode() if "://" not in root else root.encode()).hexdigest()[:12]
 
