@@ -64,7 +64,6 @@ INHERITED_SETTINGS = (
     "spark.sql.autoBroadcastJoinThreshold",
     "spark.sql.streaming.stateStore.providerClass",
     "spark.sql.adaptive.enabled",
-    "spark.checkpoint.dir",
 )
 
 
