@@ -106,3 +106,11 @@ def test_copies_arriving_in_a_later_batch_are_duplicates(spark, arriving):
     batch = rows_of(quality.quarantine_fact_lines(spark, root, batch_folder))
     assert as_bag(streamed) == as_bag(batch)
     assert sum(1 for r in streamed if r[5] == "duplicate") >= 5
+
+
+def test_stream_state_lives_in_the_configured_folder(spark, arriving):
+    from zipledger.streaming.sources import stream_checkpoint
+
+    root, _ = arriving
+    location = stream_checkpoint(spark, "stream_combined_report", root)
+    assert location.startswith(spark.conf.get("spark.checkpoint.dir").rstrip("/"))

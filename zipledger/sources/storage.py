@@ -44,6 +44,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or configured
 
 
+def stable_checkpoint_root(spark: SparkSession) -> str:
+    """The configured checkpoint folder itself, stable across applications.
+
+    ``SparkContext`` puts reliable RDD checkpoints in a fresh per-application
+    subfolder; a streaming query must find its checkpoint again after a
+    restart, so it uses the configured folder directly.
+    """
+    configured = _conf(spark, "spark.checkpoint.dir")
+    return configured if configured is not None else checkpoint_root(spark)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under the session's table location that holds this library's tables."""
     warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"

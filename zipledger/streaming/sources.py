@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from zipledger.sources.schemas import SCHEMAS
-from zipledger.sources.storage import checkpoint_root, join_path
+from zipledger.sources.storage import join_path, stable_checkpoint_root
 from zipledger.sources.tables import check_schema, table_path
 
 
@@ -72,7 +72,7 @@ def _source_tag(root: str) -> str:
 
 
 def _job_folder(spark: SparkSession, job: str, root: str) -> str:
-    return join_path(checkpoint_root(spark), "zipledger-streams", f"{job}-{_source_tag(root)}")
+    return join_path(stable_checkpoint_root(spark), "zipledger-streams", f"{job}-{_source_tag(root)}")
 
 
 def stream_checkpoint(spark: SparkSession, job: str, root: str) -> str:
