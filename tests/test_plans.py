@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from zipledger.plans import breakdowns, reports
+from zipledger.plans import approximate, audits, breakdowns, lookups, reconcile, reports, upserts
 
 from .conftest import sample
 
@@ -18,12 +18,28 @@ def formatted_plan(spark, df) -> str:
     return spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
-@pytest.mark.parametrize(
-    "job",
-    [reports.report_internet, reports.report_reseller, reports.report_combined, reports.report_oltp,
-     breakdowns.zip_category_rank, breakdowns.detail_with_zip_stats],
-    ids=lambda f: f.__name__,
-)
+PLANNED_JOBS = [
+    reports.report_internet, reports.report_reseller, reports.report_combined, reports.report_oltp,
+    reports.report_oltp_current, reports.report_oltp_by_channel, reports.report_by_country,
+    reports.report_zip3, reports.zip_monthly_report, reports.zip_report_as_of,
+    breakdowns.zip_distinct_buyers, breakdowns.zip_category_units, breakdowns.zip_category_rank,
+    breakdowns.zip_revenue_totals, breakdowns.detail_with_zip_stats, breakdowns.channel_revenue_split,
+    breakdowns.cross_channel_buyers, breakdowns.zip_category_ties, breakdowns.top_product_per_zip,
+    breakdowns.state_zip_rollup, breakdowns.top_zips_by_revenue, breakdowns.zip_category_pivot,
+    breakdowns.sales_by_product_version, breakdowns.product_ranking, breakdowns.buyer_summary,
+    breakdowns.territory_channel_revenue, breakdowns.repeat_buyer_rate_by_zip,
+    breakdowns.zip_average_order_value, breakdowns.category_pair_support, breakdowns.zip_year_over_year,
+    lookups.buyer_directory, lookups.order_bill_to, lookups.bill_to_vs_home_zip, lookups.buyer_order_history,
+    reconcile.reconcile_channel_reports, reconcile.zip_report_change, upserts.current_products,
+    audits.order_line_id_collisions, audits.country_filter_audit, audits.dropped_line_audit,
+    audits.duplicate_fact_rows, audits.late_line_changes, audits.price_check, audits.postal_code_audit,
+    audits.account_key_audit, audits.order_total_check, audits.reconcile_order_lines,
+    approximate.approx_distinct_buyers_per_zip, approximate.approx_revenue_quantiles_per_zip,
+    approximate.approx_top_zips_by_units, approximate.sample_lines_by_zip,
+]
+
+
+@pytest.mark.parametrize("job", PLANNED_JOBS, ids=lambda f: f.__name__)
 def test_report_plans_avoid_cartesian_products_and_python(spark, job):
     plan = plan_text(job(spark, sample("sf0.01")))
     for slow in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
