@@ -134,3 +134,18 @@ def test_repeat_rows_expands_hot_rows_in_chunks(spark):
     df = spark.createDataFrame([("hot", 2500), ("cold", 1), ("none", 0), (None, 3)], "k string, n long")
     counts = {k: c for k, c in repeat_rows(df, "n", chunk=1000).groupBy("k").count().collect()}
     assert counts == {"hot": 2500, "cold": 1, None: 3}
+
+
+def test_positions_within_a_hot_group_are_one_to_n(spark):
+    from zipledger.operators.ranking import position_within
+
+    rows = [(1, i) for i in range(5000)] + [(2, 7), (2, 3), (None, 1), (3, 10)]
+    df = spark.createDataFrame(rows, "g long, k long").repartition(7)
+    got = position_within(df, "g", "k").collect()
+    by_group: dict = {}
+    for g, k, p in got:
+        by_group.setdefault(g, []).append((k, p))
+    for g, pairs in by_group.items():
+        pairs.sort()
+        assert [p for _, p in pairs] == list(range(1, len(pairs) + 1)), g
+    assert len(got) == len(rows)

@@ -20,6 +20,7 @@ from zipledger.operators.dimensions import (
     territory_lookup,
     warehouse_buyers,
 )
+from zipledger.operators.ranking import position_within
 from zipledger.plans.lines import FACTS
 from zipledger.plans.upserts import current_order_lines
 from zipledger.sources.schemas import WAREHOUSE_TABLES
@@ -328,15 +329,15 @@ def reconcile_order_lines(spark: SparkSession, source) -> DataFrame:
             F.col("product_key").alias("dw_product"),
         ).distinct()
         warehouse = part if warehouse is None else warehouse.unionByName(part)
-    current = current_order_lines(tables["order_detail"])
-    # Orders hold a few dozen lines at most, so numbering lines within an
-    # order sorts only small partitions of the window.
-    position = F.row_number().over(
-        Window.partitionBy("sales_order_id").orderBy("sales_order_detail_id")
+    current = position_within(
+        current_order_lines(tables["order_detail"]).where(F.col("sales_order_id").isNotNull()),
+        "sales_order_id",
+        "sales_order_detail_id",
+        "line_number",
     )
     order_side = current.select(
         F.concat(F.lit("SO"), F.col("sales_order_id").cast("string")).alias("sales_order_number"),
-        position.alias("line_number"),
+        "line_number",
         F.col("order_qty").alias("oltp_quantity"),
         F.col("line_total").alias("oltp_amount"),
         F.col("product_id").alias("oltp_product"),
