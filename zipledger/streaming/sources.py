@@ -71,8 +71,14 @@ def _source_tag(root: str) -> str:
     return hashlib.sha1(os.path.abspath(root).encode() if "://" not in root else root.encode()).hexdigest()[:12]
 
 
+# Bumped whenever a streaming query's state or output layout changes, so a
+# new layout never picks up state written by an incompatible earlier one.
+STATE_LAYOUT = 2
+
+
 def _job_folder(spark: SparkSession, job: str, root: str) -> str:
-    return join_path(stable_checkpoint_root(spark), "zipledger-streams", f"{job}-{_source_tag(root)}")
+    folder = f"{job}-v{STATE_LAYOUT}-{_source_tag(root)}"
+    return join_path(stable_checkpoint_root(spark), "zipledger-streams", folder)
 
 
 def stream_checkpoint(spark: SparkSession, job: str, root: str) -> str:
