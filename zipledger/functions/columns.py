@@ -69,11 +69,6 @@ def half_up_average(total, count) -> Column:
     )
 
 
-def binary_equal(left: Column, right: Column) -> Column:
-    """Null-safe binary equality (null equals null)."""
-    return left.eqNullSafe(right)
-
-
 def utc_date(timestamp) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     col = F.col(timestamp) if isinstance(timestamp, str) else timestamp

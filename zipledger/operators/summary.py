@@ -21,17 +21,6 @@ from pyspark.sql import functions as F
 
 from zipledger.functions.columns import TOTAL_TYPE, half_up_average
 
-CELL_COLUMNS = ("buyer", "category", "units", "revenue", "revenue_lines", "lines")
-
-REPORT_COLUMNS = (
-    "ZipCode",
-    "DistinctBuyers",
-    "AverageAmountofTransactions",
-    "TotalRevenue",
-    "MostPopularProductCategory",
-)
-
-
 def cells_from_lines(
     lines: DataFrame,
     keys: Sequence[str] = ("ZipCode",),
@@ -63,23 +52,24 @@ def category_units(cells: DataFrame, keys: Sequence[str] = ("ZipCode",)) -> Data
     )
 
 
-def best_category(units_col: str = "TotalOrders", category_col: str = "category") -> Column:
-    """Aggregate picking the category with most units.
+def best_category(
+    units_col: str = "TotalOrders", category_col: str = "category", where: Column | None = None
+) -> Column:
+    """Aggregate picking the category with most units (among rows ``where`` holds).
 
     Null unit sums rank last; ties go to the smallest name (binary), null
     names last.  A min over a struct replaces a sort-based window, so the
-    pick is an ordinary hash aggregate.
+    pick is a plain aggregate over the grouped rows.
     """
     units = F.col(units_col)
     category = F.col(category_col)
-    return F.min(
-        F.struct(
-            units.isNull().alias("no_units"),
-            (-units).alias("neg_units"),
-            category.isNull().alias("no_name"),
-            category.alias("name"),
-        )
-    )["name"]
+    pick = F.struct(
+        units.isNull().alias("no_units"),
+        (-units).alias("neg_units"),
+        category.isNull().alias("no_name"),
+        category.alias("name"),
+    )
+    return F.min(pick if where is None else F.when(where, pick))["name"]
 
 
 def category_rank(units: DataFrame, keys: Sequence[str] = ("ZipCode",)) -> DataFrame:
@@ -94,13 +84,6 @@ def category_rank(units: DataFrame, keys: Sequence[str] = ("ZipCode",)) -> DataF
     return units.withColumn("Row", F.row_number().over(order))
 
 
-def distinct_buyers(cells: DataFrame, keys: Sequence[str] = ("ZipCode",)) -> DataFrame:
-    """Exact count of distinct non-null buyers per group (0 if all are null)."""
-    return _keys_present(cells, keys).groupBy(*keys).agg(
-        F.count_distinct("buyer").alias("DistinctBuyers")
-    )
-
-
 def summarize(cells: DataFrame, keys: Sequence[str] = ("ZipCode",)) -> DataFrame:
     """The ZIP report over cells, one row per group, sorted by the keys.
 
@@ -123,17 +106,11 @@ def summarize(cells: DataFrame, keys: Sequence[str] = ("ZipCode",)) -> DataFrame
         F.sum("revenue_lines").alias("revenue_lines"),
     )
     category_row = F.col("_category_row") == 1
-    pick = F.struct(
-        F.col("units").isNull().alias("no_units"),
-        (-F.col("units")).alias("neg_units"),
-        F.col("category").isNull().alias("no_name"),
-        F.col("category").alias("name"),
-    )
     folded = sets.groupBy(*keys).agg(
         F.count(F.when(~category_row, F.col("buyer"))).alias("DistinctBuyers"),
         F.sum(F.when(category_row, F.col("revenue"))).alias("total_revenue"),
         F.sum(F.when(category_row, F.col("revenue_lines"))).alias("revenue_lines"),
-        F.min(F.when(category_row, pick))["name"].alias("MostPopularProductCategory"),
+        best_category("units", "category", category_row).alias("MostPopularProductCategory"),
     )
     return folded.select(
         *keys,

@@ -7,7 +7,6 @@ them once and explores or re-aggregates them without repeating the joins.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zipledger.functions.columns import padded_order_line_id
 from zipledger.plans.lines import order_lines, warehouse_lines
@@ -89,13 +88,3 @@ def detail_oltp(spark: SparkSession, source, folder: str | None = None) -> DataF
     """Write the US order-entry detail table and return it."""
     return write_table(oltp_detail(as_tables(spark, source)), spark, "detail_oltp", folder)
 
-
-def combined_lines_with(tables, extra) -> DataFrame:
-    """Combined US lines carrying extra fact columns and a channel tag.
-
-    Used by analyses that need more than the detail table holds (order
-    numbers, dates, source row identity).
-    """
-    internet = warehouse_lines(tables, "internet", extra=extra).withColumn("channel", F.lit("internet"))
-    reseller = warehouse_lines(tables, "reseller", extra=extra).withColumn("channel", F.lit("reseller"))
-    return internet.unionByName(reseller)

@@ -202,17 +202,3 @@ ORDER_REPORT_TABLES = (
 )
 
 ALL_TABLES = WAREHOUSE_TABLES + ORDER_ENTRY_TABLES
-
-# Tables that grow with the business; everything else is a small, fixed dimension.
-GROWING_TABLES = frozenset(
-    {
-        "fact_internet_sales",
-        "fact_reseller_sales",
-        "dim_customer",
-        "dim_reseller",
-        "dim_geography",
-        "order_header",
-        "order_detail",
-        "postal_address",
-    }
-)
