@@ -10,8 +10,10 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from zipledger.plans import breakdowns, reports
+from zipledger.plans.lines import CountryRule
 
 from .builders import table_set
 from .conftest import rows_of
@@ -157,3 +159,17 @@ def test_null_zip_lines_count_as_their_own_buyer_group(spark, golden):
 def test_tied_categories_go_to_the_smallest_name(spark, golden):
     ties = rows_of(breakdowns.zip_category_ties(spark, golden))
     assert ties == [("10001", 2, ["Accessories", "Bikes"], "Accessories")]
+
+
+def test_a_collation_accepts_dirty_country_codes(spark):
+    tables = golden_tables(spark)
+    geography = tables["dim_geography"]
+    dirty = tables.with_tables(
+        dim_geography=geography.withColumn(
+            "country_region_code",
+            F.when(F.col("country_region_code") == "US", F.lit("us ")).otherwise(F.col("country_region_code")),
+        )
+    )
+    assert rows_of(reports.report_combined(spark, dirty)) == []
+    lenient = CountryRule(collation="UTF8_LCASE_RTRIM")
+    assert rows_of(reports.report_combined(spark, dirty, lenient)) == EXPECTED["report_combined"]

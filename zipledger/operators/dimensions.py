@@ -18,6 +18,16 @@ US_CODE = "US"
 US_NAME = "United States"
 
 
+def matches(column: str, value: str, collation: str | None = None) -> F.Column:
+    """``column == value``, binary by default or under ``collation``.
+
+    Binary comparison treats ``us`` and ``US `` as other countries; a
+    collation such as ``UTF8_LCASE_RTRIM`` equates them for dirty data.
+    """
+    col = F.col(column) if collation is None else F.collate(F.col(column), collation)
+    return col == F.lit(value)
+
+
 def _subcategories(tables: TableSet) -> DataFrame:
     return tables["dim_product_subcategory"].select(
         "product_subcategory_key", "english_product_subcategory_name", "product_category_key"
@@ -120,7 +130,9 @@ def product_lookup(tables: TableSet) -> DataFrame:
     return broadcast_if(product_hierarchy(tables), fixed_dimension_sizes(tables)["hierarchy"])
 
 
-def territory_lookup(tables: TableSet, country_name: str | None = US_NAME) -> DataFrame:
+def territory_lookup(
+    tables: TableSet, country_name: str | None = US_NAME, collation: str | None = None
+) -> DataFrame:
     """Sales territories, optionally only those whose country name matches exactly."""
     territory = _territories(tables).select(
         "sales_territory_key",
@@ -129,7 +141,7 @@ def territory_lookup(tables: TableSet, country_name: str | None = US_NAME) -> Da
         "sales_territory_region",
     )
     if country_name is not None:
-        territory = territory.where(F.col("SalesTerritoryCountry") == F.lit(country_name))
+        territory = territory.where(matches("SalesTerritoryCountry", country_name, collation))
     return broadcast_if(territory, fixed_dimension_sizes(tables)["territory"])
 
 
@@ -185,6 +197,7 @@ def join_buyers(
     channel: str,
     country_code: str | None = US_CODE,
     zip_length: int = 5,
+    collation: str | None = None,
 ) -> DataFrame:
     """Add buyer_alternate_key, ZipCode, StateProvinceCode, buyer_country_code.
 
@@ -206,7 +219,7 @@ def join_buyers(
         F.col("country_region_code").alias("buyer_country_code"),
     )
     if country_code is not None:
-        geography = geography.where(F.col("buyer_country_code") == F.lit(country_code))
+        geography = geography.where(matches("buyer_country_code", country_code, collation))
     return lines.join(buyers, "buyer_key").join(geography, "geography_key").drop("geography_key")
 
 

@@ -47,15 +47,23 @@ class CountryRule:
     ``fixed`` keeps buyer country code == ``buyer_code`` and territory
     country name == ``territory_name``; ``paired`` keeps lines whose buyer
     country code equals the territory's code (both non-null); ``none`` keeps
-    everything.
+    everything.  Comparisons are binary unless a ``collation`` is given
+    (for example ``UTF8_LCASE_RTRIM`` to accept ``us`` or ``US ``).
     """
 
-    def __init__(self, mode: str = "fixed", buyer_code: str = US_CODE, territory_name: str = US_NAME):
+    def __init__(
+        self,
+        mode: str = "fixed",
+        buyer_code: str = US_CODE,
+        territory_name: str = US_NAME,
+        collation: str | None = None,
+    ):
         if mode not in ("fixed", "paired", "none"):
             raise ValueError(f"unknown country rule {mode}")
         self.mode = mode
         self.buyer_code = buyer_code
         self.territory_name = territory_name
+        self.collation = collation
 
     @property
     def buyer_filter(self) -> str | None:
@@ -91,7 +99,7 @@ def _fact_keyed(
         "sales_amount",
         *[expr.alias(name) for name, expr in extra_columns(extra).items()],
     )
-    territory = territory_lookup(tables, rule.territory_filter)
+    territory = territory_lookup(tables, rule.territory_filter, rule.collation)
     return fact.join(territory, "sales_territory_key").join(product_lookup(tables), "product_key")
 
 
@@ -111,7 +119,9 @@ def warehouse_lines(
     ``extra`` fact columns.  Lines with a null postal code keep a null ZIP.
     """
     keyed = _fact_keyed(tables, channel, rule, extra)
-    joined = join_buyers(keyed, tables, channel, country_code=rule.buyer_filter, zip_length=zip_length)
+    joined = join_buyers(
+        keyed, tables, channel, country_code=rule.buyer_filter, zip_length=zip_length, collation=rule.collation
+    )
     if rule.mode == "paired":
         joined = joined.where(F.col("buyer_country_code") == F.col("territory_country_code"))
     return joined.select(

@@ -28,23 +28,24 @@ from zipledger.sources.schemas import ORDER_REPORT_TABLES, WAREHOUSE_TABLES
 from zipledger.sources.tables import as_tables
 
 
-def report_internet(spark: SparkSession, source) -> DataFrame:
+def report_internet(spark: SparkSession, source, rule: CountryRule = US_ONLY) -> DataFrame:
     """ZIP report of internet sales; buyers are online customers."""
-    return summarize(warehouse_cells(as_tables(spark, source, WAREHOUSE_TABLES), "internet"))
+    return summarize(warehouse_cells(as_tables(spark, source, WAREHOUSE_TABLES), "internet", rule))
 
 
-def report_reseller(spark: SparkSession, source) -> DataFrame:
+def report_reseller(spark: SparkSession, source, rule: CountryRule = US_ONLY) -> DataFrame:
     """ZIP report of reseller sales; buyers are reseller shops."""
-    return summarize(warehouse_cells(as_tables(spark, source, WAREHOUSE_TABLES), "reseller"))
+    return summarize(warehouse_cells(as_tables(spark, source, WAREHOUSE_TABLES), "reseller", rule))
 
 
-def report_combined(spark: SparkSession, source) -> DataFrame:
+def report_combined(spark: SparkSession, source, rule: CountryRule = US_ONLY) -> DataFrame:
     """ZIP report over internet and reseller sales together.
 
     The channels are combined before aggregation, so a business key that
-    buys in both channels counts once per ZIP.
+    buys in both channels counts once per ZIP.  ``rule`` sets the country
+    tests (US buyers in US territories, compared in binary, by default).
     """
-    return summarize(combined_cells(as_tables(spark, source, WAREHOUSE_TABLES)))
+    return summarize(combined_cells(as_tables(spark, source, WAREHOUSE_TABLES), rule))
 
 
 def report_oltp(spark: SparkSession, source) -> DataFrame:
