@@ -149,3 +149,18 @@ def test_positions_within_a_hot_group_are_one_to_n(spark):
         pairs.sort()
         assert [p for _, p in pairs] == list(range(1, len(pairs) + 1)), g
     assert len(got) == len(rows)
+
+
+def test_upserts_in_any_split_or_order_give_the_same_table(spark, scratch_dir):
+    from zipledger.plans.upserts import current_order_lines, upsert_into_table
+
+    changes = spark.read.parquet(os.path.join(sample("odd"), "order_detail.parquet"))
+    expected = as_bag(rows_of(current_order_lines(changes)))
+    parts = changes.randomSplit([1.0, 1.0, 1.0], seed=11)
+    for attempt, order in enumerate(([0, 1, 2], [2, 0, 1], [1, 2, 0, 1])):
+        path = os.path.join(scratch_dir, f"current_{attempt}")
+        for index in order:
+            table = upsert_into_table(spark, parts[index], path)
+        assert as_bag(rows_of(table)) == expected
+    again = upsert_into_table(spark, changes, path)
+    assert as_bag(rows_of(again)) == expected
