@@ -1,0 +1,47 @@
+"""Byte-pair merging of one word, and the rules for cutting texts into words."""
+
+from __future__ import annotations
+
+import heapq
+import re
+
+# Characters with Unicode's White_Space property.
+WHITE_SPACE = "".join(
+    map(
+        chr,
+        [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000],
+    )
+)
+
+# White space and the word that follows it.  No token of a byte-level
+# tokenizer reaches from a word into the white space after it, so the parts
+# can be encoded on their own.
+SPACED_WORDS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+
+# Parts within which byte-level tokenizers merge.
+WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def merge(symbols: list, ranks: dict[tuple, int]) -> list:
+    """Join neighbouring symbols until no pair of ``ranks`` is left.
+
+    The pair of the lowest rank goes first, the leftmost among equals.  A
+    heap keeps even words of a million characters at n log n steps.
+    """
+    count = len(symbols)
+    before, after = list(range(-1, count - 1)), list(range(1, count + 1))
+    heap = [(ranks[pair], at, pair) for at, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+    heapq.heapify(heap)
+    while heap:
+        _, left, pair = heapq.heappop(heap)
+        right = after[left]
+        if right >= count or symbols[left] != pair[0] or symbols[right] != pair[1]:
+            continue  # one of the two has been joined to another symbol
+        symbols[left], symbols[right] = pair[0] + pair[1], None
+        after[left] = following = after[right]
+        if following < count:
+            before[following] = left
+        for start, end in ((before[left], left), (left, following)):
+            if start >= 0 and end < count and (new := (symbols[start], symbols[end])) in ranks:
+                heapq.heappush(heap, (ranks[new], start, new))
+    return [symbol for symbol in symbols if symbol is not None]
