@@ -29,14 +29,13 @@ def text_rows(docs: DataFrame, *extra) -> DataFrame:
     )
 
 
-def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with an iterator of row tuples in and row tuples out.
 
     ``function`` sees every row of a partition once, in order, and may yield
     any number of rows; neither side is ever held whole.
     """
-    parsed = _parse_datatype_string(schema)
-    assert isinstance(parsed, StructType)
+    parsed = schema if isinstance(schema, StructType) else _parse_datatype_string(schema)
     target = to_arrow_schema(parsed)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

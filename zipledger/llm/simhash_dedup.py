@@ -130,6 +130,20 @@ def near_duplicate_components(
     return prints.join(named, "simhash").select("doc_id", "simhash", "component_id")
 
 
+def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The documents, in their own columns, with one of each near-duplicate component.
+
+    The one with the smallest ``doc_id`` stays; rows without an id are told
+    apart by their text.
+    """
+    by_text = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseOR(F.lit(-1 << 63))
+    rows = docs.select(F.struct("*").alias("document"), "text", F.coalesce("doc_id", by_text).alias("row_id"))
+    components = near_duplicate_components(rows.select(F.col("row_id").alias("doc_id"), "text"), shingle_words, max_bits)
+    staying = components.select(F.col("component_id").alias("row_id")).distinct()
+    kept = rows.drop("text").join(staying, "row_id", "left_semi")
+    return kept.dropDuplicates(["row_id"]).select("document.*")
+
+
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     found = near_duplicate_components(read_documents(spark, folder))
