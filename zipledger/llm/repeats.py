@@ -25,7 +25,7 @@ import numpy as np
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from zipledger.llm.batches import map_rows, text_rows
 from zipledger.llm.span_hashes import SECOND_VALUES, SpanHasher, Tokens, marked_runs
@@ -217,10 +217,14 @@ def remove_repeats(
             yield row, len(tokens), removed, joiner.join(kept)
 
     joined = packed_texts(texts.select("document", "key", "text")).join(by_text, "key", "left")
-    result = StructType([texts.schema["document"]])
-    for name, kind in (("n_tokens", "long"), ("removed", "array<struct<start: long, stop: long>>"), ("kept", "binary")):
-        result.add(name, kind)
-    return map_rows(joined.select("document", "packed", "ranges"), cut, result)
+    span = StructType([StructField("start", LongType()), StructField("stop", LongType())])
+    result = [
+        texts.schema["document"],
+        StructField("n_tokens", LongType()),
+        StructField("removed", ArrayType(span)),
+        StructField("kept", BinaryType()),
+    ]
+    return map_rows(joined.select("document", "packed", "ranges"), cut, StructType(result))
 
 
 def removed_tokens() -> Column:
