@@ -26,27 +26,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipledger.llm.batches import map_rows, read_documents, ship_file
-from zipledger.llm.merging import WORD_PARTS, merge
 from zipledger.llm.transducer import NO_WORD, compile_words
-from zipledger.llm.vocabulary import BYTE_VOCABULARY, ByteVocabulary, read_byte_vocabulary, tokenizer_file
+from zipledger.llm.vocabulary import (
+    BYTE_VOCABULARY,
+    ByteVocabulary,
+    exact_merging,
+    packed_special,
+    read_byte_vocabulary,
+    tokenizer_file,
+)
 from zipledger.llm.word_counts import frequent_words
 from zipledger.llm.word_ids import WordIds
+from zipledger.llm.word_parts import WORD_PARTS
 
 LEXICON_WORDS = 60_000
 PARTS = regex.compile(WORD_PARTS)
 
 
-def merged_ids(part: bytes, vocabulary: ByteVocabulary) -> bytes:
-    """Packed ids of one word part by exact merging."""
-    symbols = merge([part[at : at + 1] for at in range(len(part))], vocabulary.ranks)
-    return np.array([vocabulary.ids[symbol] for symbol in symbols], "<u4").tobytes()
-
-
 def build_lexicon(words: Iterable[str], vocabulary: ByteVocabulary) -> bytes:
     """The transducer of all parts of ``words`` with their ids, as one file."""
     parts = sorted({part.encode() for word in words for part in PARTS.findall(" " + word)})
     automaton = compile_words((part, number) for number, part in enumerate(parts))
-    ids = [merged_ids(part, vocabulary) for part in parts]
+    ids = list(map(exact_merging(vocabulary), (part.decode() for part in parts)))
     arrays = [
         automaton.first,
         automaton.targets,
@@ -103,13 +104,13 @@ def load_word_ids(vocabulary_name: str, lexicon_name: str) -> WordIds:
     vocabulary = load_vocabulary(vocabulary_name)
     lexicon = Lexicon(SparkFiles.get(lexicon_name))
 
+    merge = exact_merging(vocabulary)
+
     def encode_word(word: str) -> bytes:
-        parts = (part.encode() for part in PARTS.findall(word))
-        return b"".join(
-            merged_ids(part, vocabulary) if (ids := lexicon.ids(part)) is None else ids for part in parts
-        )
+        found = [lexicon.ids(part.encode()) for part in PARTS.findall(word)]
+        return merge(word) if None in found else b"".join(found)
 
-    return WordIds(encode_word, {token: np.array(n, "<u4").tobytes() for token, n in vocabulary.special.items()})
+    return WordIds(encode_word, packed_special(vocabulary))
 
 
 def encode_documents(docs: DataFrame, vocabulary_path: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:

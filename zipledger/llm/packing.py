@@ -21,14 +21,18 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipledger.llm.batches import map_rows, read_documents, ship_file
-from zipledger.llm.merging import WORD_PARTS
-from zipledger.llm.vocabulary import BYTE_VOCABULARY, read_byte_vocabulary, tokenizer_file
+from zipledger.llm.vocabulary import (
+    BYTE_VOCABULARY,
+    exact_merging,
+    packed_special,
+    read_byte_vocabulary,
+    tokenizer_file,
+)
 from zipledger.llm.word_ids import WordIds
 from zipledger.sources.storage import cut_lineage
 
@@ -42,11 +46,7 @@ def load_word_ids(vocabulary_name: str) -> WordIds:
     """One worker's encoder, kept from task to task."""
     with open(SparkFiles.get(vocabulary_name), "rb") as file:
         vocabulary = read_byte_vocabulary(file.read())
-    encoding = tiktoken.Encoding("bytes", pat_str=WORD_PARTS, mergeable_ranks=vocabulary.ids, special_tokens={})
-    return WordIds(
-        lambda word: np.array(encoding.encode_ordinary(word), "<u4").tobytes(),
-        {token: np.array(number, "<u4").tobytes() for token, number in vocabulary.special.items()},
-    )
+    return WordIds(exact_merging(vocabulary), packed_special(vocabulary))
 
 
 def cut_pieces(docs: DataFrame, vocabulary_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

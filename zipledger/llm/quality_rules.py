@@ -103,7 +103,7 @@ def train_rules(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
     counted = counted_documents(labelled_sample(docs, labels, "quality", rows)).where(~base_failed())
     chosen = counted.select("document.doc_id", "document.label", F.array(*shares()))
     learnt = sorted(tuple(row) for row in chosen.collect())
-    features = np.array([row[2] for row in learnt]).reshape(len(learnt), -1)
+    features = np.array([row[2] for row in learnt]).reshape(-1, len(shares()))
     return learn_rules(features, np.array([row[1] == 0 for row in learnt], bool))
 
 

@@ -96,10 +96,10 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, most_togethe
     )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
             return
-        simhash, *keys = (column.to_numpy() for column in table.columns)
+        simhash, *keys = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
         simhash = simhash.view(np.uint64)
         order = np.lexsort([gray_rank(simhash), *keys[::-1]])
         simhash, keys = simhash[order], [key[order] for key in keys]

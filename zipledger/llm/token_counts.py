@@ -30,7 +30,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipledger.llm.batches import map_rows, read_documents, ship_file
-from zipledger.llm.merging import merge
 from zipledger.llm.transducer import NO_WORD, compile_words
 from zipledger.llm.vocabulary import tokenizer_file
 from zipledger.llm.word_counts import frequent_words
@@ -48,30 +47,16 @@ MOST_REMEMBERED = 400_000
 
 
 class PieceCounts(dict):
-    """Exact token counts of words (spaces, then no space), remembered."""
+    """Exact token counts of words with the spaces before them, remembered."""
 
     def __init__(self, model: bytes):
         super().__init__()
-        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        merging = [
-            number
-            for number in range(pieces.get_piece_size())
-            if not (pieces.is_control(number) or pieces.is_byte(number) or pieces.is_unknown(number))
-        ]
-        self.known = {pieces.id_to_piece(number) for number in merging}
-        best_first = sorted(merging, key=lambda number: -pieces.get_score(number))
-        self.ranks = {
-            (piece[:cut], piece[cut:]): rank
-            for rank, piece in enumerate(map(pieces.id_to_piece, best_first))
-            for cut in range(1, len(piece))
-        }
+        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
 
     def __missing__(self, word: bytes) -> int:
-        if b"\n" in word and "\n" not in self.known:
-            # No piece holds a line break: each is one byte token on its own.
-            return word.count(b"\n") + sum(self[line] for line in word.split(b"\n") if line)
-        symbols = merge(list(word.decode().replace(" ", SPACE_MARK)), self.ranks)
-        count = sum(1 if symbol in self.known else len(symbol.encode()) for symbol in symbols)
+        # The library puts the first space before a text itself.
+        text = word[1:].decode()
+        count = len(self.pieces.encode(text)) if text else 1
         if len(word) <= 64:
             if len(self) >= MOST_REMEMBERED:
                 self.clear()

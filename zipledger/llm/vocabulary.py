@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import tiktoken
+
+from zipledger.llm.word_parts import WORD_PARTS
+
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
@@ -27,13 +33,22 @@ def byte_symbols() -> dict[str, int]:
 
 @dataclass
 class ByteVocabulary:
-    """Tokens as bytes, merge ranks of token pairs, and special strings."""
+    """Ids of tokens as bytes, in the order in which they merge, and of special strings."""
 
     ids: dict[bytes, int]
-    ranks: dict[tuple[bytes, bytes], int]
     special: dict[str, int]
 
 
+def exact_merging(vocabulary: ByteVocabulary) -> Callable[[str], bytes]:
+    """A function that merges any string exactly and packs its ids."""
+    encoding = tiktoken.Encoding("bytes", pat_str=WORD_PARTS, mergeable_ranks=vocabulary.ids, special_tokens={})
+    return lambda text: np.array(encoding.encode_ordinary(text), "<u4").tobytes()
+
+
+def packed_special(vocabulary: ByteVocabulary) -> dict[str, bytes]:
+    return {token: np.array(number, "<u4").tobytes() for token, number in vocabulary.special.items()}
+
+
 def read_byte_vocabulary(content: bytes | str) -> ByteVocabulary:
     described = json.loads(content)
     symbols = byte_symbols()
@@ -42,9 +57,7 @@ def read_byte_vocabulary(content: bytes | str) -> ByteVocabulary:
         return bytes(symbols[character] for character in token)
 
     special = {token["content"]: token["id"] for token in described["added_tokens"]}
-    model = described["model"]
     return ByteVocabulary(
-        ids={as_bytes(token): number for token, number in model["vocab"].items() if token not in special},
-        ranks={(as_bytes(left), as_bytes(right)): rank for rank, (left, right) in enumerate(model["merges"])},
+        ids={as_bytes(token): number for token, number in described["model"]["vocab"].items() if token not in special},
         special=special,
     )

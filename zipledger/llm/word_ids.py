@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-from zipledger.llm.merging import SPACED_WORDS
+from zipledger.llm.word_parts import SPACED_WORDS
 
 # Words remembered by one Python worker before it starts afresh.
 MOST_REMEMBERED = 400_000
