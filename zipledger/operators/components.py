@@ -38,8 +38,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``
     (undirected).  Returns ``node, component``.
     """
-    both_ways = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    both_ways = cut_lineage(
+        edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     )
     labels = cut_lineage(nodes.select("node").distinct().withColumn("component", F.col("node")))
     for _ in range(max_rounds):

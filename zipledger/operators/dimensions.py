@@ -7,6 +7,8 @@ clash, and Catalyst prunes everything a job does not read.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,14 +73,15 @@ def _products(tables: TableSet) -> DataFrame:
     )
 
 
-FIXED_DIMENSIONS = ("dim_product", "dim_product_subcategory", "dim_product_category", "dim_sales_territory")
+PRODUCT_TABLES = ("dim_product", "dim_product_subcategory", "dim_product_category")
+TERRITORY_TABLES = ("dim_sales_territory",)
 
 # Size checks of fixed dimensions, by the fingerprint of their files.
 _CHECKED: dict[tuple, dict[str, bool]] = {}
 
 
-def fixed_dimension_sizes(tables: TableSet) -> dict[str, bool]:
-    """Whether each fixed lookup is proven small enough to broadcast.
+def _sizes(tables: TableSet, names: tuple[str, ...], lookups: Callable[[], dict[str, DataFrame]]) -> dict[str, bool]:
+    """Whether each lookup over the named tables is proven small enough to broadcast.
 
     Checked in one job on the unfiltered lookups (an upper bound for every
     filtered variant), once per table set, and reused by later jobs while
@@ -86,24 +89,27 @@ def fixed_dimension_sizes(tables: TableSet) -> dict[str, bool]:
     """
 
     def check() -> dict[str, bool]:
-        fingerprint = tuple(tables.fingerprint(name) for name in FIXED_DIMENSIONS)
-        known = None not in fingerprint
-        if known and fingerprint in _CHECKED:
-            return _CHECKED[fingerprint]
-        sizes = bounded_frames(
-            {
-                "subcategory": _subcategories(tables),
-                "category": _categories(tables),
-                "hierarchy": _join_hierarchy(_products(tables), _subcategories(tables), _categories(tables)),
-                "territory": _territories(tables),
-            },
-            SMALL_DIMENSION_ROWS,
-        )
-        if known:
-            _CHECKED[fingerprint] = sizes
-        return sizes
+        fingerprint = tuple(tables.fingerprint(name) for name in names)
+        if None in fingerprint:
+            return bounded_frames(lookups(), SMALL_DIMENSION_ROWS)
+        if fingerprint not in _CHECKED:
+            _CHECKED[fingerprint] = bounded_frames(lookups(), SMALL_DIMENSION_ROWS)
+        return _CHECKED[fingerprint]
+
+    return tables.remember(f"sizes of {names}", check)
+
+
+def product_sizes(tables: TableSet) -> dict[str, bool]:
+    def lookups() -> dict[str, DataFrame]:
+        subcategory, category = _subcategories(tables), _categories(tables)
+        hierarchy = _join_hierarchy(_products(tables), subcategory, category)
+        return {"subcategory": subcategory, "category": category, "hierarchy": hierarchy}
+
+    return _sizes(tables, PRODUCT_TABLES, lookups)
+
 
-    return tables.remember("fixed_dimension_sizes", check)
+def territory_is_small(tables: TableSet) -> bool:
+    return _sizes(tables, TERRITORY_TABLES, lambda: {"territory": _territories(tables)})["territory"]
 
 
 def product_hierarchy(tables: TableSet) -> DataFrame:
@@ -113,7 +119,7 @@ def product_hierarchy(tables: TableSet) -> DataFrame:
     missing one, has no path to a category and drops out.  Subcategories and
     categories are small fixed tables and are broadcast after a size check.
     """
-    sizes = fixed_dimension_sizes(tables)
+    sizes = product_sizes(tables)
     return _join_hierarchy(
         _products(tables),
         broadcast_if(_subcategories(tables), sizes["subcategory"]),
@@ -127,7 +133,7 @@ def product_lookup(tables: TableSet) -> DataFrame:
     Broadcasting it means a hot product (a tenth or more of all lines) never
     concentrates in one shuffle partition.
     """
-    return broadcast_if(product_hierarchy(tables), fixed_dimension_sizes(tables)["hierarchy"])
+    return broadcast_if(product_hierarchy(tables), product_sizes(tables)["hierarchy"])
 
 
 def territory_lookup(
@@ -142,7 +148,7 @@ def territory_lookup(
     )
     if country_name is not None:
         territory = territory.where(matches("SalesTerritoryCountry", country_name, collation))
-    return broadcast_if(territory, fixed_dimension_sizes(tables)["territory"])
+    return broadcast_if(territory, territory_is_small(tables))
 
 
 def territory_code_lookup(tables: TableSet, country_code: str | None = US_CODE) -> DataFrame:
@@ -153,7 +159,7 @@ def territory_code_lookup(tables: TableSet, country_code: str | None = US_CODE)
     )
     if country_code is not None:
         territory = territory.where(F.col("SalesTerritoryCountry") == F.lit(country_code))
-    return broadcast_if(territory, fixed_dimension_sizes(tables)["territory"])
+    return broadcast_if(territory, territory_is_small(tables))
 
 
 BUYER_SOURCES = {

@@ -15,7 +15,8 @@ from zipledger.functions.sizing import broadcast_if
 from zipledger.operators.dimensions import (
     US_CODE,
     US_NAME,
-    fixed_dimension_sizes,
+    product_sizes,
+    territory_is_small,
     product_lookup,
     territory_lookup,
     warehouse_buyers,
@@ -107,7 +108,7 @@ def dropped_line_audit(spark: SparkSession, source) -> DataFrame:
     charged to the first step it fails.
     """
     tables = as_tables(spark, source, WAREHOUSE_TABLES)
-    sizes = fixed_dimension_sizes(tables)
+    sizes = {**product_sizes(tables), "territory": territory_is_small(tables)}
     products = broadcast_if(
         tables["dim_product"].select("product_key", "product_subcategory_key").withColumn("_p", F.lit(True)),
         sizes["hierarchy"],

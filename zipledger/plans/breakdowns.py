@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from zipledger.functions.columns import DELTA_TYPE, TOTAL_TYPE, half_up_average, utc_date
 from zipledger.functions.sizing import broadcast_if
-from zipledger.operators.dimensions import fixed_dimension_sizes, product_lookup, territory_lookup
+from zipledger.operators.dimensions import TERRITORY_TABLES, product_lookup, product_sizes, territory_lookup
 from zipledger.operators.summary import category_rank, category_units, summarize
 from zipledger.plans.details import combined_detail
 from zipledger.plans.lines import FACTS, channel_cells, combined_cells, warehouse_lines
@@ -276,7 +276,7 @@ def sales_by_product_version(spark: SparkSession, source) -> DataFrame:
             "start_date",
             "list_price",
         ),
-        fixed_dimension_sizes(tables)["hierarchy"],
+        product_sizes(tables)["hierarchy"],
     )
     return per_version.join(versions, "ProductKey").select(
         "ProductKey",
@@ -339,7 +339,7 @@ def buyer_summary(spark: SparkSession, source) -> DataFrame:
 
 def territory_channel_revenue(spark: SparkSession, source) -> DataFrame:
     """Revenue, units and lines per sales territory and channel, all countries."""
-    tables = _tables(spark, source)
+    tables = as_tables(spark, source, (*(fact for fact, _ in FACTS.values()), *TERRITORY_TABLES))
     parts = []
     for channel, (fact_name, _) in FACTS.items():
         per_territory = tables[fact_name].groupBy("sales_territory_key").agg(

@@ -24,6 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zipledger.operators.dimensions import (
+    BUYER_SOURCES,
+    PRODUCT_TABLES,
+    TERRITORY_TABLES,
     US_CODE,
     US_NAME,
     account_lookup,
@@ -41,6 +44,11 @@ FACTS = {
 }
 
 
+def channel_tables(channel: str) -> tuple[str, ...]:
+    """The tables that the lines of one warehouse channel come from."""
+    return (FACTS[channel][0], BUYER_SOURCES[channel][0], "dim_geography", *PRODUCT_TABLES, *TERRITORY_TABLES)
+
+
 class CountryRule:
     """Which buyer/territory country pairs a report keeps.
 

@@ -19,6 +19,7 @@ from zipledger.operators.summary import summarize
 from zipledger.plans.lines import (
     CountryRule,
     US_ONLY,
+    channel_tables,
     combined_cells,
     order_cells,
     warehouse_cells,
@@ -30,12 +31,12 @@ from zipledger.sources.tables import as_tables
 
 def report_internet(spark: SparkSession, source, rule: CountryRule = US_ONLY) -> DataFrame:
     """ZIP report of internet sales; buyers are online customers."""
-    return summarize(warehouse_cells(as_tables(spark, source, WAREHOUSE_TABLES), "internet", rule))
+    return summarize(warehouse_cells(as_tables(spark, source, channel_tables("internet")), "internet", rule))
 
 
 def report_reseller(spark: SparkSession, source, rule: CountryRule = US_ONLY) -> DataFrame:
     """ZIP report of reseller sales; buyers are reseller shops."""
-    return summarize(warehouse_cells(as_tables(spark, source, WAREHOUSE_TABLES), "reseller", rule))
+    return summarize(warehouse_cells(as_tables(spark, source, channel_tables("reseller")), "reseller", rule))
 
 
 def report_combined(spark: SparkSession, source, rule: CountryRule = US_ONLY) -> DataFrame:

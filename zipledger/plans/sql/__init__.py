@@ -54,11 +54,7 @@ def zip_report(lines: str, keys: dict[str, str] | None = None) -> str:
     """The report over ``lines`` grouped by ``keys`` (line column -> output name)."""
     keys = keys or {"zip": "ZipCode"}
     filled = statement("zip_report").format(
-        keys=", ".join(keys),
-        outputs=", ".join(f"l.{k} AS {out}" for k, out in keys.items()),
-        line_keys=", ".join(f"l.{k}" for k in keys),
-        join_buyers=" AND ".join(f"l.{k} = b.{k}" for k in keys),
-        join_ranked=" AND ".join(f"l.{k} = r.{k}" for k in keys),
+        keys=", ".join(keys), outputs=", ".join(f"{key} AS {output}" for key, output in keys.items())
     )
     return with_views(filled, lines=lines)
 

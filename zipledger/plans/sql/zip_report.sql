@@ -1,26 +1,22 @@
 -- The ZIP report over a view named `lines` (qty, revenue, buyer, category and the
--- grouping keys), written the way the original report is: lines joined back to
--- a per-group buyer count and to the top-ranked category, then grouped.
--- {keys}, {outputs}, {line_keys}, {join_buyers} and {join_ranked} are filled in
--- for the grouping keys.  The average is rounded half-up with integer
--- arithmetic (amounts are >= 0).
-WITH buyers AS (
-    SELECT {keys}, count(DISTINCT buyer) AS n FROM lines GROUP BY {keys}
-), ranked AS (
-    SELECT {keys}, category,
-           row_number() OVER (PARTITION BY {keys}
-                              ORDER BY sum(qty) DESC NULLS LAST, category ASC NULLS LAST) AS rn
-    FROM lines GROUP BY {keys}, category
+-- grouping columns {keys}): three summaries, each with one row per group, side by side.
+-- The average is rounded half-up with integer arithmetic (amounts are >= 0).
+WITH money AS (
+    SELECT {keys}, sum(revenue) AS total, count(revenue) AS paid_lines
+    FROM lines GROUP BY ALL
+), people AS (
+    SELECT {keys}, count(buyer) AS buyers
+    FROM (SELECT DISTINCT {keys}, buyer FROM lines) GROUP BY ALL
+), favourites AS (
+    -- Most units first, then the smaller name; groups without units or names come last.
+    SELECT {keys}, first(category ORDER BY units DESC NULLS LAST, category NULLS LAST) AS favourite
+    FROM (SELECT {keys}, category, sum(qty) AS units FROM lines GROUP BY ALL) GROUP BY ALL
 )
 SELECT {outputs},
-       max(b.n) AS DistinctBuyers,
-       CAST(CAST((2 * CAST(sum(l.revenue) * 10000 AS HUGEINT) + count(l.revenue))
-                 // nullif(2 * count(l.revenue), 0) AS DECIMAL(23, 0)) * 0.0001 AS DECIMAL(23, 4))
-           AS AverageAmountofTransactions,
-       CAST(sum(l.revenue) AS DECIMAL(29, 4)) AS TotalRevenue,
-       max(r.category) AS MostPopularProductCategory
-FROM lines l
-JOIN buyers b ON {join_buyers}
-JOIN ranked r ON {join_ranked} AND r.rn = 1
-GROUP BY {line_keys}
-ORDER BY {line_keys}
+       buyers AS DistinctBuyers,
+       CAST(CAST((2 * CAST(total * 10000 AS HUGEINT) + paid_lines) // nullif(2 * paid_lines, 0)
+                 AS DECIMAL(23, 0)) * 0.0001 AS DECIMAL(23, 4)) AS AverageAmountofTransactions,
+       CAST(total AS DECIMAL(29, 4)) AS TotalRevenue,
+       favourite AS MostPopularProductCategory
+FROM money JOIN people USING ({keys}) JOIN favourites USING ({keys})
+ORDER BY {keys}

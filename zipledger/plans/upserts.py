@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipledger.sources.schemas import SCHEMAS
-from zipledger.sources.storage import cut_lineage, read_if_exists, table_location
+from zipledger.sources.storage import cut_lineage, folder_tag, table_location
 from zipledger.sources.tables import as_tables
+from zipledger.sources.versions import VersionedTable, bucket_of
 
 ORDER_DETAIL_COLUMNS = [f.name for f in SCHEMAS["order_detail"].fields]
+LINE_BUCKETS = 64
 
 
 def newest_per_key(df: DataFrame, key: str, version: str, columns: list[str]) -> DataFrame:
@@ -58,22 +60,31 @@ def merge_order_lines(current: DataFrame | None, changes: DataFrame) -> DataFram
 
 
 def upsert_into_table(spark: SparkSession, changes: DataFrame, path: str) -> DataFrame:
-    """Merge ``changes`` into the current-lines Parquet table at ``path``.
+    """Merge ``changes`` into the kept current-lines table at ``path``.
 
-    The merged result is checkpointed before the table is replaced, so the
-    write never reads the files it overwrites.
+    Only parts of the table with lines that really changed are rewritten, and
+    the old copy stays until the new one is complete.
     """
-    current = read_if_exists(spark, path, SCHEMAS["order_detail"])
-    merged = cut_lineage(merge_order_lines(current, changes))
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.schema(SCHEMAS["order_detail"]).parquet(path)
+    table = VersionedTable(spark, path, bucket_of("sales_order_detail_id", buckets=LINE_BUCKETS))
+    current = table.read()
+    merged = merge_order_lines(current, changes)
+    changed = cut_lineage(merged if current is None else merged.exceptAll(current.select(*merged.columns)))
+    table.upsert(changed, ["sales_order_detail_id"])
+    stored = table.read()
+    return changed if stored is None else stored
 
 
 def upsert_order_lines(spark: SparkSession, source, path: str | None = None) -> DataFrame:
-    """Merge the whole order_detail extract into the current-lines table."""
+    """Merge the whole order_detail extract into the current-lines table.
+
+    Each input folder has a table of its own unless ``path`` names one.
+    """
     tables = as_tables(spark, source)
-    target = path or table_location(spark, "current_order_lines")
-    return upsert_into_table(spark, tables["order_detail"], target)
+    if path is None:
+        if tables.root is None:
+            raise ValueError("name a path for the current lines of tables that come from no folder")
+        path = table_location(spark, f"current_order_lines-{folder_tag(tables.root)}")
+    return upsert_into_table(spark, tables["order_detail"], path)
 
 
 CURRENT_PRODUCT_COLUMNS = [

@@ -9,6 +9,7 @@ is a fresh private folder set.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -66,6 +67,11 @@ def join_path(root: str, *parts: str) -> str:
     return "/".join([root, *parts]) if "://" in root or root.startswith("file:") else os.path.join(root, *parts)
 
 
+def folder_tag(folder: str) -> str:
+    """A short name for an input folder, the same in every application."""
+    return hashlib.sha1((folder if "://" in folder else os.path.abspath(folder)).encode()).hexdigest()[:12]
+
+
 def table_location(spark: SparkSession, name: str, folder: str | None = None) -> str:
     return join_path(folder or output_root(spark), name)
 

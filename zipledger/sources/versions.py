@@ -1,0 +1,78 @@
+"""Kept tables whose parts are replaced without ever touching the old copy.
+
+A table is split into parts by an expression of few values.  New rows of a part
+are written into a fresh folder first; a row in the table's commit log then
+makes that folder the part's current one.  A run that stops in between leaves
+the earlier rows in place, and running it again gives the same table.
+Replaced folders stay on disk until an operator removes them.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from zipledger.sources.storage import join_path, read_if_exists
+
+COMMIT_SCHEMA = "part string, number long, version string"
+
+
+class VersionedTable:
+    """Rows stored under ``path`` in parts named by the expression ``part``."""
+
+    def __init__(self, spark: SparkSession, path: str, part: Column):
+        self.spark, self.part = spark, part.cast("string").alias("part")
+        self.data, self.log = join_path(path, "data"), join_path(path, "commits")
+
+    def _commits(self) -> list[Row]:
+        """The last commit of each part."""
+        commits = read_if_exists(self.spark, self.log, COMMIT_SCHEMA)
+        if commits is None:
+            return []
+        newest = commits.groupBy("part").agg(F.max(F.struct("number", "version")).alias("last"))
+        return newest.select("part", "last.*").collect()
+
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame | None:
+        """The current rows, of some parts or all; None if there are none yet."""
+        wanted = [
+            join_path(self.data, commit["version"], f"part={commit['part']}")
+            for commit in self._commits()
+            if parts is None or commit["part"] in parts
+        ]
+        return self.spark.read.parquet(*wanted) if wanted else None
+
+    def upsert(self, changed: DataFrame, keys: Sequence[str]) -> list[str]:
+        """Put ``changed`` in place of the rows with equal ``keys``, null equal to null.
+
+        Only parts with changed rows are rewritten; their names are returned.
+        ``changed`` is read several times, so callers keep it materialized.
+        """
+        rows = changed
+        parts = [row["part"] for row in changed.select(self.part).distinct().collect()]
+        existing = self.read(parts) if parts else None
+        if existing is not None:
+            new = changed.select(*(F.col(key).alias(f"new_{key}") for key in keys))
+            same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"new_{key}")) for key in keys))
+            rows = existing.join(new, same, "left_anti").select(*rows.columns).unionByName(rows)
+        if parts:
+            self._replace(rows, parts)
+        return parts
+
+    def _replace(self, rows: DataFrame, parts: list[str]) -> None:
+        version = uuid.uuid4().hex
+        folder = join_path(self.data, version)
+        # Few files per part: Spark joins small parts into one task and splits large ones.
+        rows.select("*", self.part).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        number = 1 + max((commit["number"] for commit in self._commits()), default=0)
+        log = [(part, number, version) for part in parts]
+        self.spark.createDataFrame(log, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log)
+
+
+def bucket_of(*columns: str, buckets: int) -> Column:
+    """A stable hash bucket of the given columns."""
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets))

@@ -22,10 +22,11 @@ from zipledger.operators.repeat import repeat_rows
 from zipledger.operators.summary import cells_from_lines, summarize
 from zipledger.plans.lines import FACTS, warehouse_lines
 from zipledger.plans.quality import QUARANTINE_COLUMNS, first_failing_reason
-from zipledger.plans.upserts import ORDER_DETAIL_COLUMNS, newest_per_key
+from zipledger.plans.upserts import ORDER_DETAIL_COLUMNS
 from zipledger.sources.schemas import SCHEMAS, WAREHOUSE_TABLES
-from zipledger.sources.storage import cut_lineage, join_path, read_if_exists
+from zipledger.sources.storage import cut_lineage, join_path
 from zipledger.sources.tables import as_tables
+from zipledger.sources.versions import VersionedTable, bucket_of
 from zipledger.streaming.sources import read_stream, stream_checkpoint, stream_output, stream_session
 
 DIMENSIONS = tuple(name for name in WAREHOUSE_TABLES if not name.startswith("fact_"))
@@ -54,6 +55,11 @@ def _streamed_lines(spark: SparkSession, source: str, extra=()) -> DataFrame:
 
 
 ZIP_BUCKETS = 64
+LINE_BUCKETS = 64
+REPORT_SCHEMA = (
+    "ZipCode string, DistinctBuyers long, AverageAmountofTransactions decimal(23,4), "
+    "TotalRevenue decimal(29,4), MostPopularProductCategory string"
+)
 
 
 def combined_report_query(
@@ -73,55 +79,44 @@ def combined_report_query(
     store.  No watermark: late and out-of-order rows are never dropped.
 
     Update mode: a micro-batch emits only the cells it changed, with their
-    running totals.  The sink replaces those cells in a cells table
-    partitioned by a hash bucket of the ZIP and rebuilds the report rows of
-    just the touched buckets (dynamic partition overwrite), so the work per
-    batch follows what changed.  Replaying a batch writes the same values.
+    running totals.  The sink replaces those cells in a kept cells table, in
+    parts by a hash bucket of the ZIP, and rebuilds the report rows of just
+    the touched parts, so the work per batch follows what changed.  Earlier
+    copies stay until the new ones are complete, and replaying a batch writes
+    the same values.
     """
     spark = stream_session(spark, state_partitions)
     output = output or stream_output(spark, job, source, "report")
-    cells_path = join_path(output, "_cells")
-    report_path = join_path(output, "zips")
+    cells_table = VersionedTable(spark, join_path(output, "cells"), bucket_of("ZipCode", buckets=zip_buckets))
+    report_table = report_store(spark, output, zip_buckets)
     lines = _streamed_lines(spark, source).where(F.col("ZipCode").isNotNull())
     cells = cells_from_lines(lines, buyer="BuyerAlternateKey")
-    bucket = F.pmod(F.xxhash64("ZipCode"), F.lit(zip_buckets)).alias("zip_bucket")
-    key = ["ZipCode", "buyer", "category"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*batch.columns, bucket)
-        existing = read_if_exists(spark, cells_path)
-        if existing is not None:
-            buckets = changed.select("zip_bucket").distinct()
-            kept = existing.join(buckets, "zip_bucket", "left_semi").join(
-                changed.select(*key), key, "left_anti"
-            )
-            changed = kept.select(*changed.columns).unionByName(changed)
-        merged = cut_lineage(changed)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("zip_bucket")
-            .parquet(cells_path)
-        )
-        report = summarize(merged.drop("zip_bucket")).select("*", bucket)
-        (
-            report.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("zip_bucket")
-            .parquet(report_path)
-        )
+        changed = batch.persist()
+        touched = cells_table.upsert(changed, ["ZipCode", "buyer", "category"])
+        if touched:
+            report = cut_lineage(summarize(cells_table.read(touched)))
+            report_table.upsert(report, ["ZipCode"])
+        changed.unpersist()
 
     writer = (
         cells.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint or stream_checkpoint(spark, job, source))
     )
-    return _run(writer, trigger), report_path
+    return _run(writer, trigger), output
 
 
-def read_report(spark: SparkSession, report_path: str) -> DataFrame:
+def report_store(spark: SparkSession, output: str, zip_buckets: int = ZIP_BUCKETS) -> VersionedTable:
+    return VersionedTable(spark, join_path(output, "zips"), bucket_of("ZipCode", buckets=zip_buckets))
+
+
+def read_report(spark: SparkSession, output: str) -> DataFrame:
     """The report maintained by :func:`combined_report_query`, sorted by ZIP."""
-    report = spark.read.parquet(report_path).drop("zip_bucket")
+    report = report_store(spark, output).read()
+    if report is None:  # no sales yet
+        report = spark.createDataFrame([], REPORT_SCHEMA)
     return report.select(
         "ZipCode",
         "DistinctBuyers",
@@ -158,9 +153,8 @@ def zip_daily_revenue_query(
     """Start the query maintaining revenue, units and lines per (ZIP, order day).
 
     Update mode: each micro-batch emits only the (ZIP, day) groups it
-    changed; the sink merges them into the stored groups of the affected
-    months and rewrites just those month partitions (dynamic partition
-    overwrite), so late rows for an old day touch one month of output.
+    changed; the sink puts them in place of the stored ones, in parts by
+    month, so late rows for an old day touch one month of output.
     """
     spark = stream_session(spark, state_partitions)
     job = "stream_zip_daily_revenue"
@@ -174,6 +168,8 @@ def zip_daily_revenue_query(
         F.count(F.lit(1)).alias("lines"),
     )
 
+    table = daily_store(spark, output)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(
             "ZipCode",
@@ -181,22 +177,9 @@ def zip_daily_revenue_query(
             F.col("revenue").cast("decimal(29,4)").alias("revenue"),
             F.col("units").cast("bigint").alias("units"),
             "lines",
-            F.date_format("order_day", "yyyy-MM").alias("order_month"),
-        )
-        existing = read_if_exists(spark, output)
-        if existing is not None:
-            months = changed.select("order_month").distinct()
-            kept = existing.join(months, "order_month", "left_semi").join(
-                changed.select("ZipCode", "order_day"), ["ZipCode", "order_day"], "left_anti"
-            )
-            changed = kept.select(*changed.columns).unionByName(changed)
-        merged = cut_lineage(changed)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("order_month")
-            .parquet(output)
-        )
+        ).persist()
+        table.upsert(changed, ["ZipCode", "order_day"])
+        changed.unpersist()
 
     writer = (
         daily.writeStream.outputMode("update")
@@ -206,10 +189,19 @@ def zip_daily_revenue_query(
     return _run(writer, trigger), output
 
 
+def daily_store(spark: SparkSession, output: str) -> VersionedTable:
+    return VersionedTable(spark, output, F.date_format("order_day", "yyyy-MM"))
+
+
 def stream_zip_daily_revenue(spark: SparkSession, source: str) -> DataFrame:
     """Run the daily revenue stream over all available rows and return the table."""
     _, output = zip_daily_revenue_query(spark, source)
-    return spark.read.parquet(output).select("ZipCode", "order_day", "revenue", "units", "lines")
+    daily = daily_store(spark, output).read()
+    if daily is None:  # no sales yet
+        return spark.createDataFrame(
+            [], "ZipCode string, order_day date, revenue decimal(29,4), units long, lines long"
+        )
+    return daily.select("ZipCode", "order_day", "revenue", "units", "lines")
 
 
 def order_upsert_query(
@@ -225,25 +217,27 @@ def order_upsert_query(
     The newest version per line id is a streaming aggregation in the state
     store (maximum of a struct that leads with modified_date), so an older
     version arriving later never replaces a newer one.  Update mode: each
-    micro-batch appends only the line ids it touched, with their newest
-    version, to its own batch-id partition (a replay rewrites it); readers
-    keep the newest entry per id (:func:`current_lines`).
+    micro-batch puts the line ids it touched, with their newest version, in
+    place of their stored rows, so the table always has one row per line id.
     """
     spark = stream_session(spark, state_partitions)
     job = "stream_order_upsert"
-    output = output or stream_output(spark, job, source, "changes")
+    output = output or stream_output(spark, job, source, "lines")
     changes = read_stream(spark, source, "order_detail").where(F.col("sales_order_detail_id").isNotNull())
     others = [c for c in ORDER_DETAIL_COLUMNS if c not in ("sales_order_detail_id", "modified_date")]
     newest = changes.groupBy("sales_order_detail_id").agg(
         F.max(F.struct(F.col("modified_date"), *[F.col(c) for c in others])).alias("_row")
     )
 
+    table = lines_store(spark, output)
+
     def record(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select(
             "sales_order_detail_id",
             *[F.col(f"_row.{c}").alias(c) for c in ["modified_date", *others]],
-        ).select(*ORDER_DETAIL_COLUMNS)
-        touched.write.mode("overwrite").parquet(join_path(output, f"batch_id={batch_id}"))
+        ).select(*ORDER_DETAIL_COLUMNS).persist()
+        table.upsert(touched, ["sales_order_detail_id"])
+        touched.unpersist()
 
     writer = (
         newest.writeStream.outputMode("update")
@@ -253,10 +247,14 @@ def order_upsert_query(
     return _run(writer, trigger), output
 
 
+def lines_store(spark: SparkSession, output: str) -> VersionedTable:
+    return VersionedTable(spark, output, bucket_of("sales_order_detail_id", buckets=LINE_BUCKETS))
+
+
 def current_lines(spark: SparkSession, output: str) -> DataFrame:
-    """The current-lines table: newest recorded version of each line id."""
-    entries = spark.read.schema(SCHEMAS["order_detail"]).parquet(output)
-    return newest_per_key(entries, "sales_order_detail_id", "modified_date", ORDER_DETAIL_COLUMNS)
+    """The current-lines table: one row per line id."""
+    lines = lines_store(spark, output).read()
+    return spark.createDataFrame([], SCHEMAS["order_detail"]) if lines is None else lines
 
 
 def stream_order_upsert(spark: SparkSession, source: str) -> DataFrame:
@@ -278,28 +276,33 @@ def quarantine_query(
 
     Copies of each distinct row are counted in Spark's state store (a
     streaming aggregation over all columns, update mode), so a copy is
-    recognised however far apart it arrives, with work per micro-batch
-    proportional to the batch.  Each batch appends, for the rows it touched,
-    their running copy count and the reason their first copy fails (null if
-    clean) to its own batch-id partition; replaying a batch rewrites that
-    partition.  Readers take each row's latest entry (see
-    :func:`quarantined_rows` and :func:`clean_rows`).
+    recognised however far apart it arrives.  Each batch puts the rows it
+    touched into two tables: one copy of each clean row into ``clean``, and
+    failed rows with their reason and all later copies into ``quarantined``,
+    one row per copy.  Replaying a batch writes the same rows.
     """
     spark = stream_session(spark, state_partitions)
     job = f"stream_quarantine_lines_{channel}"
     output = output or stream_output(spark, job, source, "entries")
     fact_name, _ = FACTS[channel]
-    tables = as_tables(spark, source, DIMENSIONS)
+    tables = as_tables(spark, source)
     columns = [f.name for f in SCHEMAS[fact_name].fields]
     counted = read_stream(spark, source, fact_name).groupBy(*columns).agg(
         F.count(F.lit(1)).alias("_copies")
     )
 
+    stores = {name: fact_store(spark, output, name, columns) for name in ("clean", "quarantined")}
+
     def record(batch: DataFrame, batch_id: int) -> None:
-        checked = first_failing_reason(tables, batch, channel)
-        checked.select(*columns, "_copies", "reason").write.mode("overwrite").parquet(
-            join_path(output, f"batch_id={batch_id}")
-        )
+        checked = first_failing_reason(tables, batch, channel).select(*columns, "_copies", "reason").persist()
+        stores["clean"].upsert(checked.where("reason is null").select(*columns), columns)
+        failed = checked.where("reason is not null").select(*columns, "reason")
+        later = checked.where("_copies > 1").select(*columns, (F.col("_copies") - 1).alias("_later"))
+        copies = repeat_rows(later, "_later").withColumn("reason", F.lit("duplicate"))
+        rows = failed.unionByName(copies.select(*columns, "reason")).persist()
+        stores["quarantined"].upsert(rows, columns)
+        rows.unpersist()
+        checked.unpersist()
 
     writer = (
         counted.writeStream.outputMode("update")
@@ -309,24 +312,24 @@ def quarantine_query(
     return _run(writer, trigger), output
 
 
-def _latest_entries(spark: SparkSession, output: str, channel: str) -> DataFrame:
-    fact_name, _ = FACTS[channel]
-    columns = [f.name for f in SCHEMAS[fact_name].fields]
-    entries = spark.read.parquet(output)
-    latest = entries.groupBy(*columns).agg(
-        F.max(F.struct("batch_id", "_copies", "reason")).alias("_latest")
-    )
-    return latest.select(*columns, "_latest._copies", "_latest.reason")
+def fact_store(spark: SparkSession, output: str, name: str, columns: list[str]) -> VersionedTable:
+    return VersionedTable(spark, join_path(output, name), bucket_of(*columns, buckets=LINE_BUCKETS))
+
+
+def stored_facts(spark: SparkSession, output: str, name: str, channel: str) -> DataFrame:
+    """The ``clean`` or ``quarantined`` rows so far, in the fact table's columns (and ``reason``)."""
+    schema = SCHEMAS[FACTS[channel][0]]
+    rows = fact_store(spark, output, name, schema.names).read()
+    if rows is None:
+        rows = spark.createDataFrame([], schema)
+        return rows if name == "clean" else rows.withColumn("reason", F.lit(None).cast("string"))
+    return rows
 
 
 def quarantined_rows(spark: SparkSession, output: str, channel: str) -> DataFrame:
     """Quarantined rows so far: failed first copies and every later copy."""
     _, buyer_fk = FACTS[channel]
-    latest = _latest_entries(spark, output, channel)
-    failed = latest.where(F.col("reason").isNotNull()).drop("_copies")
-    later = repeat_rows(latest.withColumn("_later", F.col("_copies") - 1).drop("_copies", "reason"), "_later")
-    rows = failed.unionByName(later.withColumn("reason", F.lit("duplicate")))
-    return rows.select(
+    return stored_facts(spark, output, "quarantined", channel).select(
         F.lit(channel).alias("channel"),
         "sales_order_number",
         "sales_order_line_number",
@@ -338,9 +341,7 @@ def quarantined_rows(spark: SparkSession, output: str, channel: str) -> DataFram
 
 def clean_rows(spark: SparkSession, output: str, channel: str) -> DataFrame:
     """Clean rows so far: one copy of each distinct row whose checks all pass."""
-    fact_name, _ = FACTS[channel]
-    columns = [f.name for f in SCHEMAS[fact_name].fields]
-    return _latest_entries(spark, output, channel).where(F.col("reason").isNull()).select(*columns)
+    return stored_facts(spark, output, "clean", channel)
 
 
 def stream_quarantine_lines(spark: SparkSession, source: str) -> DataFrame:

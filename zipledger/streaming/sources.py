@@ -9,13 +9,12 @@ watching its folder for that one file name.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zipledger.sources.schemas import SCHEMAS
-from zipledger.sources.storage import join_path, stable_checkpoint_root
+from zipledger.sources.storage import folder_tag, join_path, stable_checkpoint_root
 from zipledger.sources.tables import check_schema, table_path
 
 
@@ -42,14 +41,13 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     """A sibling session (shared SparkContext) configured for a streaming query.
 
     Stateful operators keep as many state partitions as the shuffle had when
-    the query first started, and adaptive execution does not coalesce them,
-    so the count is chosen here: by default the cluster's parallelism, capped
-    by the caller's shuffle partitions.  The caller's session is not changed.
+    the query first started, whatever cluster later continues it.  The count
+    is ``state_partitions`` or else the caller's shuffle partitions, so it
+    follows the expected data and not the machine that happens to start the
+    query.  The caller's session is not changed.
     """
     session = spark.newSession()
-    if state_partitions is None:
-        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        state_partitions = max(1, min(configured, spark.sparkContext.defaultParallelism))
+    state_partitions = state_partitions or spark.conf.get("spark.sql.shuffle.partitions")
     session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     for key in INHERITED_SETTINGS:
         value = spark.conf.get(key, None)
@@ -67,17 +65,13 @@ INHERITED_SETTINGS = (
 )
 
 
-def _source_tag(root: str) -> str:
-    return hashlib.sha1(os.path.abspath(root).encode() if "://" not in root else root.encode()).hexdigest()[:12]
-
-
 # Bumped whenever a streaming query's state or output layout changes, so a
 # new layout never picks up state written by an incompatible earlier one.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 
 def _job_folder(spark: SparkSession, job: str, root: str) -> str:
-    folder = f"{job}-v{STATE_LAYOUT}-{_source_tag(root)}"
+    folder = f"{job}-v{STATE_LAYOUT}-{folder_tag(root)}"
     return join_path(stable_checkpoint_root(spark), "zipledger-streams", folder)
 
 
