@@ -160,11 +160,10 @@ def warehouse_cells(
 ) -> DataFrame:
     """Partial sums of one channel per (ZipCode, extra, buyer, category).
 
-    Lines are joined to their buyers first and summed afterwards.  While the
-    buyer lookup is small Spark broadcasts it and the sums are the first
-    shuffle; beyond that the lines are shuffled once by buyer key into a
-    sort-merge join, after which all lines of a buyer sit in one partition
-    and the map-side partial sums collapse them before the next shuffle.
+    Lines are joined to their buyers and places first and summed afterwards.
+    While those lookups are small Spark broadcasts them and the sums are the
+    first shuffle; beyond that the lines are shuffled by buyer key and again
+    by place before the map-side partial sums collapse them.
     Columns: ZipCode, StateProvinceCode, CountryRegionCode, *extra, buyer,
     category, units, revenue, revenue_lines, lines.
     """
