@@ -270,7 +270,7 @@ def postal_code_audit(spark: SparkSession, source) -> DataFrame:
     )
 
 
-ACCOUNT_FORMAT = r"^AC[0-9]{12}$"
+ACCOUNT_FORMAT = r"^AC[0-9]{12}\z"
 
 
 def account_key_audit(spark: SparkSession, source) -> DataFrame:
