@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from zipledger.operators import dimensions
 from zipledger.plans import approximate, audits, breakdowns, lookups, reconcile, reports, upserts
 
 from .conftest import sample
@@ -67,3 +70,39 @@ def test_product_hierarchy_is_broadcast(spark):
     plan = plan_text(reports.report_combined(spark, sample("sf0.01")))
     assert "BroadcastHashJoin" in plan
     assert "BroadcastExchange" in plan
+
+
+def exchange_keys(df) -> list[str]:
+    """What each hash shuffle of the plan is dealt by."""
+    return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_text(df))
+
+
+def test_lines_are_shuffled_once_when_buyers_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(dimensions, "buyers_are_small", lambda tables, channel: False)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        by = exchange_keys(reports.report_internet(spark, sample("sf0.01")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Lines and buyers meet by buyer key; buyers and places by place.
+    assert sum("buyer_key" in key for key in by) == 2
+    assert sum("geography_key" in key for key in by) == 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        breakdowns.zip_category_units, breakdowns.zip_category_rank, breakdowns.zip_revenue_totals,
+        breakdowns.channel_revenue_split, breakdowns.zip_category_ties, breakdowns.zip_category_pivot,
+        approximate.approx_top_zips_by_units, approximate.approx_distinct_buyers_per_zip,
+    ],
+    ids=lambda f: f.__name__,
+)
+def test_sums_without_buyers_are_not_shuffled_by_buyer(spark, job):
+    assert not any("buyer" in key.lower() for key in exchange_keys(job(spark, sample("sf0.01"))))
+
+
+def test_order_totals_read_only_the_columns_they_use(spark):
+    formatted = formatted_plan(spark, audits.order_total_check(spark, sample("sf0.01")))
+    schemas = [line for line in formatted.splitlines() if "ReadSchema" in line and "line_total" in line]
+    assert schemas and not any("unit_price" in line or "product_id" in line for line in schemas)

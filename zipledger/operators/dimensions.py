@@ -173,6 +173,7 @@ def warehouse_buyers(
     channel: str,
     country_code: str | None = US_CODE,
     zip_length: int = 5,
+    collation: str | None = None,
 ) -> DataFrame:
     """Buyers of one channel with their home place.
 
@@ -193,10 +194,20 @@ def warehouse_buyers(
         F.col("country_region_code").alias("buyer_country_code"),
     )
     if country_code is not None:
-        geography = geography.where(F.col("buyer_country_code") == F.lit(country_code))
+        geography = geography.where(matches("buyer_country_code", country_code, collation))
     return buyers.join(geography, "geography_key").drop("geography_key")
 
 
+def buyers_are_small(tables: TableSet, channel: str) -> bool:
+    names = (BUYER_SOURCES[channel][0], "dim_geography")
+    return _sizes(tables, names, lambda: {"buyers": warehouse_buyers(tables, channel, None)})["buyers"]
+
+
+def places_are_small(tables: TableSet) -> bool:
+    """Also bounds everything with one row per ZIP, as each ZIP is that of a place."""
+    return _sizes(tables, ("dim_geography",), lambda: {"places": tables["dim_geography"]})["places"]
+
+
 def join_buyers(
     lines: DataFrame,
     tables: TableSet,
@@ -207,26 +218,12 @@ def join_buyers(
 ) -> DataFrame:
     """Add buyer_alternate_key, ZipCode, StateProvinceCode, buyer_country_code.
 
-    ``lines`` carries ``buyer_key``.  Buyers and places are joined one after
-    the other, each as its own table, so Spark sizes each from its own scan
-    and broadcasts it while under its threshold (a sort-merge join
-    otherwise); the place filter is pushed into the place scan.
+    ``lines`` carries ``buyer_key``.  Buyers meet their places before they
+    meet the lines, so the lines are shuffled at most once: not at all while
+    the buyers are proven few enough to broadcast, else by buyer key.
     """
-    table, key, alternate = BUYER_SOURCES[channel]
-    buyers = tables[table].select(
-        F.col(key).alias("buyer_key"),
-        F.col(alternate).alias("buyer_alternate_key"),
-        "geography_key",
-    )
-    geography = tables["dim_geography"].select(
-        "geography_key",
-        zip_prefix("postal_code", zip_length).alias("ZipCode"),
-        F.col("state_province_code").alias("StateProvinceCode"),
-        F.col("country_region_code").alias("buyer_country_code"),
-    )
-    if country_code is not None:
-        geography = geography.where(matches("buyer_country_code", country_code, collation))
-    return lines.join(buyers, "buyer_key").join(geography, "geography_key").drop("geography_key")
+    buyers = warehouse_buyers(tables, channel, country_code, zip_length, collation)
+    return lines.join(broadcast_if(buyers, buyers_are_small(tables, channel)), "buyer_key")
 
 
 def order_accounts(tables: TableSet) -> DataFrame:

@@ -41,17 +41,6 @@ def cells_from_lines(
     )
 
 
-def category_units(cells: DataFrame, keys: Sequence[str] = ("ZipCode",)) -> DataFrame:
-    """Units, revenue and lines per (keys, category); null keys dropped."""
-    present = _keys_present(cells, keys)
-    return present.groupBy(*keys, "category").agg(
-        F.sum("units").alias("TotalOrders"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("revenue_lines").alias("revenue_lines"),
-        F.sum("lines").alias("lines"),
-    )
-
-
 def best_category(
     units_col: str = "TotalOrders", category_col: str = "category", where: Column | None = None
 ) -> Column:

@@ -10,21 +10,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zipledger.functions.sizing import broadcast_if
+from zipledger.operators.dimensions import places_are_small
 from zipledger.plans.details import DETAIL_COMBINED_COLUMNS
-from zipledger.plans.lines import combined_cells, warehouse_lines
+from zipledger.plans.lines import combined_lines, zip_sums
 from zipledger.sources.schemas import WAREHOUSE_TABLES
 from zipledger.sources.tables import as_tables
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.02
 # Accuracy of the quantile summaries: rank error at most 1/accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_buyers_per_zip(spark: SparkSession, source, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct buyers per US ZIP (the set of ZIPs is exact)."""
-    cells = combined_cells(as_tables(spark, source, WAREHOUSE_TABLES)).where(F.col("ZipCode").isNotNull())
-    return cells.groupBy("ZipCode").agg(F.approx_count_distinct("buyer", rsd).alias("approx_buyers"))
+    """Estimated distinct buyers per US ZIP (the set of ZIPs is exact).
+
+    The lines are sketched as they are read, so one sketch per ZIP and task is shuffled.
+    """
+    lines = combined_lines(as_tables(spark, source, WAREHOUSE_TABLES)).where(F.col("ZipCode").isNotNull())
+    return lines.groupBy("ZipCode").agg(F.approx_count_distinct("BuyerAlternateKey", rsd).alias("approx_buyers"))
 
 
 def approx_revenue_quantiles_per_zip(
@@ -35,7 +40,7 @@ def approx_revenue_quantiles_per_zip(
     Each returned value is an actual line amount of the ZIP whose rank is
     within 1/accuracy of the requested quantile.
     """
-    lines = _combined_lines(as_tables(spark, source, WAREHOUSE_TABLES)).where(
+    lines = combined_lines(as_tables(spark, source, WAREHOUSE_TABLES)).where(
         F.col("ZipCode").isNotNull() & F.col("Revenue").isNotNull()
     )
     quantiles = lines.groupBy("ZipCode").agg(
@@ -56,8 +61,7 @@ def approx_top_zips_by_units(spark: SparkSession, source, share: float = 0.01) -
     combining (ZIPs are few compared with lines), so the reported counts
     carry no error at all; the total is a scalar subquery over those sums.
     """
-    cells = combined_cells(as_tables(spark, source, WAREHOUSE_TABLES)).where(F.col("ZipCode").isNotNull())
-    per_zip = cells.groupBy("ZipCode").agg(F.sum("units").alias("approx_units"))
+    per_zip = zip_sums(as_tables(spark, source, WAREHOUSE_TABLES)).select("ZipCode", F.col("units").alias("approx_units"))
     total = per_zip.select(F.sum("approx_units")).scalar()
     return per_zip.where(F.col("approx_units") >= F.lit(share) * total).select(
         "ZipCode", F.col("approx_units").cast("bigint").alias("approx_units")
@@ -90,8 +94,7 @@ def sample_lines_by_zip(
     tables = as_tables(spark, source, WAREHOUSE_TABLES)
     identity = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
     lines = (
-        warehouse_lines(tables, "internet", extra=identity)
-        .unionByName(warehouse_lines(tables, "reseller", extra=identity))
+        combined_lines(tables, extra=identity)
         .where(F.col("ZipCode").isNotNull())
         .withColumnsRenamed({"BuyerKey": "CustomerKey", "BuyerAlternateKey": "CustomerAlternateKey"})
     )
@@ -99,8 +102,4 @@ def sample_lines_by_zip(
     keep = (F.col("_zip_lines") < keep_whole_below) | (
         uniform_draw(seed, F.col("_file"), F.col("_row")) < F.lit(fraction)
     )
-    return lines.join(sizes, "ZipCode").where(keep).select(*DETAIL_COMBINED_COLUMNS)
-
-
-def _combined_lines(tables) -> DataFrame:
-    return warehouse_lines(tables, "internet").unionByName(warehouse_lines(tables, "reseller"))
+    return lines.join(broadcast_if(sizes, places_are_small(tables)), "ZipCode").where(keep).select(*DETAIL_COMBINED_COLUMNS)

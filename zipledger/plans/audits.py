@@ -23,8 +23,8 @@ from zipledger.operators.dimensions import (
 )
 from zipledger.operators.ranking import position_within
 from zipledger.plans.lines import FACTS
-from zipledger.plans.upserts import current_order_lines
-from zipledger.sources.schemas import WAREHOUSE_TABLES
+from zipledger.plans.upserts import current_line_values
+from zipledger.sources.schemas import FACT_LINE_KEYS, WAREHOUSE_TABLES
 from zipledger.sources.tables import as_tables
 
 BUYER_TABLES = {"internet": ("dim_customer", "customer_key"), "reseller": ("dim_reseller", "reseller_key")}
@@ -103,9 +103,9 @@ DROP_STAGES = [
 def dropped_line_audit(spark: SparkSession, source) -> DataFrame:
     """Fact rows lost at each join and filter of the combined report, per channel.
 
-    Facts are first counted per (product, buyer, territory) key; the lookups
-    then run on those counts, so no fact line is shuffled.  Each row is
-    charged to the first step it fails.
+    Lines meet the small product and territory lookups as they are read and
+    are then counted per buyer and outcome; only those counts are shuffled to
+    meet the buyers.  Each row is charged to the first step it fails.
     """
     tables = as_tables(spark, source, WAREHOUSE_TABLES)
     sizes = {**product_sizes(tables), "territory": territory_is_small(tables)}
@@ -126,6 +126,7 @@ def dropped_line_audit(spark: SparkSession, source) -> DataFrame:
     territories = territory_lookup(tables, None).select(
         "sales_territory_key", "SalesTerritoryCountry"
     ).withColumn("_t", F.lit(True))
+    in_country = F.coalesce(F.col("SalesTerritoryCountry") == F.lit(US_NAME), F.lit(False))
     parts = []
     for channel, fact, buyer_fk in _facts(tables):
         table, key = BUYER_TABLES[channel]
@@ -135,17 +136,15 @@ def dropped_line_audit(spark: SparkSession, source) -> DataFrame:
             F.col("country_region_code").alias("geo_country"),
             F.col("postal_code").isNotNull().alias("_has_zip"),
         ).withColumn("_g", F.lit(True))
-        keyed = fact.groupBy(
-            "product_key", F.col(buyer_fk).alias("buyer_key"), "sales_territory_key"
-        ).agg(F.count(F.lit(1)).alias("rows"))
-        looked_up = (
-            keyed.join(products, "product_key", "left")
+        outcomes = (
+            fact.join(products, "product_key", "left")
             .join(subcategories, "product_subcategory_key", "left")
             .join(categories, "product_category_key", "left")
-            .join(buyers, "buyer_key", "left")
-            .join(geography, "geography_key", "left")
             .join(territories, "sales_territory_key", "left")
+            .groupBy(F.col(buyer_fk).alias("buyer_key"), "_p", "_s", "_c", "_t", in_country.alias("_in_country"))
+            .agg(F.count(F.lit(1)).alias("rows"))
         )
+        looked_up = outcomes.join(buyers, "buyer_key", "left").join(geography, "geography_key", "left")
         checks = [
             F.col("_p").isNull(),
             F.col("_s").isNull(),
@@ -154,7 +153,7 @@ def dropped_line_audit(spark: SparkSession, source) -> DataFrame:
             F.col("_g").isNull(),
             F.col("_t").isNull(),
             ~F.coalesce(F.col("geo_country") == F.lit(US_CODE), F.lit(False)),
-            ~F.coalesce(F.col("SalesTerritoryCountry") == F.lit(US_NAME), F.lit(False)),
+            ~F.col("_in_country"),
             ~F.col("_has_zip"),
         ]
         stage = F.lit(None).cast("int")
@@ -177,14 +176,17 @@ def dropped_line_audit(spark: SparkSession, source) -> DataFrame:
 
 
 def duplicate_fact_rows(spark: SparkSession, source) -> DataFrame:
-    """Fact rows loaded more than once, with their number of copies."""
+    """Fact rows loaded more than once, with their number of copies.
+
+    Rows with equal order and line numbers are copies, so only those are read.
+    """
     tables = as_tables(spark, source, ("fact_internet_sales", "fact_reseller_sales"))
     parts = []
     for channel, fact, _ in _facts(tables):
-        copies = fact.groupBy(*fact.columns).agg(F.count(F.lit(1)).alias("copies"))
+        copies = fact.groupBy(*FACT_LINE_KEYS).agg(F.count(F.lit(1)).alias("copies"))
         parts.append(
             copies.where(F.col("copies") >= 2).select(
-                F.lit(channel).alias("channel"), "sales_order_number", "sales_order_line_number", "copies"
+                F.lit(channel).alias("channel"), *FACT_LINE_KEYS, "copies"
             )
         )
     return parts[0].unionByName(parts[1])
@@ -193,7 +195,7 @@ def duplicate_fact_rows(spark: SparkSession, source) -> DataFrame:
 def late_line_changes(spark: SparkSession, source, days: int = 30) -> DataFrame:
     """Order lines changed more than ``days`` days after their order date."""
     tables = as_tables(spark, source, ("order_detail", "order_header"))
-    lines = tables["order_detail"].distinct().select("sales_order_detail_id", "sales_order_id", "modified_date")
+    lines = tables["order_detail"].select("sales_order_detail_id", "sales_order_id", "modified_date").distinct()
     header = tables["order_header"].select("sales_order_id", "order_date")
     lag = F.unix_micros("modified_date") - F.unix_micros("order_date")
     return (
@@ -300,7 +302,8 @@ def account_key_audit(spark: SparkSession, source) -> DataFrame:
 def order_total_check(spark: SparkSession, source) -> DataFrame:
     """Orders whose subtotal disagrees with the sum of their current lines."""
     tables = as_tables(spark, source, ("order_header", "order_detail"))
-    totals = current_order_lines(tables["order_detail"]).groupBy("sales_order_id").agg(
+    lines = current_line_values(tables["order_detail"], "sales_order_id", "line_total")
+    totals = lines.groupBy("sales_order_id").agg(
         F.sum("line_total").alias("lines_total")
     )
     return (
@@ -331,7 +334,9 @@ def reconcile_order_lines(spark: SparkSession, source) -> DataFrame:
         ).distinct()
         warehouse = part if warehouse is None else warehouse.unionByName(part)
     current = position_within(
-        current_order_lines(tables["order_detail"]).where(F.col("sales_order_id").isNotNull()),
+        current_line_values(
+            tables["order_detail"], "sales_order_id", "order_qty", "line_total", "product_id"
+        ).where(F.col("sales_order_id").isNotNull()),
         "sales_order_id",
         "sales_order_detail_id",
         "line_number",

@@ -1,9 +1,9 @@
 """Per-ZIP, per-category, per-product and per-buyer breakdowns of US sales.
 
 Every breakdown starts from the same US sales lines as the combined report.
-Where the grain allows, it starts from *cells* (partial sums per ZIP,
-buyer and category, combined map-side right after the joins) so the later
-shuffles carry sums rather than lines.
+Those that count buyers start from *cells* (partial sums per ZIP, buyer and
+category), the others from sums at the grain they return; both are combined
+map-side right after the joins, so the shuffles carry sums rather than lines.
 """
 
 from __future__ import annotations
@@ -13,10 +13,16 @@ from pyspark.sql import functions as F
 
 from zipledger.functions.columns import DELTA_TYPE, TOTAL_TYPE, half_up_average, utc_date
 from zipledger.functions.sizing import broadcast_if
-from zipledger.operators.dimensions import TERRITORY_TABLES, product_lookup, product_sizes, territory_lookup
-from zipledger.operators.summary import category_rank, category_units, summarize
+from zipledger.operators.dimensions import (
+    TERRITORY_TABLES,
+    places_are_small,
+    product_lookup,
+    product_sizes,
+    territory_lookup,
+)
+from zipledger.operators.summary import category_rank, summarize
 from zipledger.plans.details import combined_detail
-from zipledger.plans.lines import FACTS, channel_cells, combined_cells, warehouse_lines
+from zipledger.plans.lines import FACTS, channel_cells, combined_cells, combined_lines, zip_sums
 from zipledger.sources.schemas import WAREHOUSE_TABLES
 from zipledger.sources.tables import as_tables
 
@@ -37,6 +43,13 @@ def _tables(spark, source):
     return as_tables(spark, source, WAREHOUSE_TABLES)
 
 
+def _zip_categories(tables) -> DataFrame:
+    """Units (TotalOrders) per ZIP and product category."""
+    return zip_sums(tables, "EnglishProductCategoryName").withColumnsRenamed(
+        {"EnglishProductCategoryName": "category", "units": "TotalOrders"}
+    )
+
+
 def zip_distinct_buyers(spark: SparkSession, source) -> DataFrame:
     """Distinct buyers per ZIP, by business key across both channels.
 
@@ -48,7 +61,7 @@ def zip_distinct_buyers(spark: SparkSession, source) -> DataFrame:
 
 def zip_category_units(spark: SparkSession, source) -> DataFrame:
     """Units per ZIP and product category (units, not lines or orders)."""
-    units = category_units(combined_cells(_tables(spark, source)))
+    units = _zip_categories(_tables(spark, source))
     return units.select(
         "ZipCode",
         F.col("category").alias("EnglishProductCategoryName"),
@@ -58,7 +71,7 @@ def zip_category_units(spark: SparkSession, source) -> DataFrame:
 
 def zip_category_rank(spark: SparkSession, source) -> DataFrame:
     """Every category's position within its ZIP by units (1 = the report's pick)."""
-    ranked = category_rank(category_units(combined_cells(_tables(spark, source))))
+    ranked = category_rank(_zip_categories(_tables(spark, source)))
     return ranked.select(
         "ZipCode",
         F.col("category").alias("EnglishProductCategoryName"),
@@ -69,26 +82,21 @@ def zip_category_rank(spark: SparkSession, source) -> DataFrame:
 
 def zip_revenue_totals(spark: SparkSession, source) -> DataFrame:
     """Line counts, total and average line revenue per ZIP."""
-    cells = combined_cells(_tables(spark, source)).where(F.col("ZipCode").isNotNull())
-    totals = cells.groupBy("ZipCode").agg(
-        F.sum("lines").alias("Lines"),
-        F.sum("revenue_lines").alias("RevenueLines"),
-        F.sum("revenue").alias("total"),
-    )
-    return totals.select(
+    return zip_sums(_tables(spark, source)).select(
         "ZipCode",
-        "Lines",
-        "RevenueLines",
-        F.col("total").cast(TOTAL_TYPE).alias("TotalRevenue"),
-        half_up_average("total", "RevenueLines").alias("AverageAmountofTransactions"),
+        F.col("lines").alias("Lines"),
+        F.col("revenue_lines").alias("RevenueLines"),
+        F.col("revenue").cast(TOTAL_TYPE).alias("TotalRevenue"),
+        half_up_average("revenue", "revenue_lines").alias("AverageAmountofTransactions"),
     )
 
 
 def detail_with_zip_stats(spark: SparkSession, source) -> DataFrame:
     """Each combined line with its ZIP's buyer count and top category attached.
 
-    The per-ZIP statistics are computed at ZIP grain and joined to the lines
-    once; the join is on ZIP, whose hot values adaptive execution splits.
+    The per-ZIP statistics are computed at ZIP grain and broadcast to the
+    lines while the places are few; beyond that the join is on ZIP, whose hot
+    values adaptive execution splits.
     """
     tables = _tables(spark, source)
     lines = combined_detail(tables).where(F.col("ZipCode").isNotNull())
@@ -97,7 +105,7 @@ def detail_with_zip_stats(spark: SparkSession, source) -> DataFrame:
         F.col("DistinctBuyers").alias("NumberofBuyers"),
         "MostPopularProductCategory",
     )
-    return lines.join(stats, "ZipCode").select(
+    return lines.join(broadcast_if(stats, places_are_small(tables)), "ZipCode").select(
         "ZipCode",
         "CustomerAlternateKey",
         "EnglishProductCategoryName",
@@ -110,10 +118,10 @@ def detail_with_zip_stats(spark: SparkSession, source) -> DataFrame:
 
 def channel_revenue_split(spark: SparkSession, source) -> DataFrame:
     """Internet and reseller revenue, units and lines side by side per ZIP."""
-    cells = channel_cells(_tables(spark, source)).where(F.col("ZipCode").isNotNull())
-    internet = F.col("channel") == "internet"
-    reseller = F.col("channel") == "reseller"
-    split = cells.groupBy("ZipCode").agg(
+    sums = zip_sums(_tables(spark, source), "Channel")
+    internet = F.col("Channel") == "internet"
+    reseller = F.col("Channel") == "reseller"
+    split = sums.groupBy("ZipCode").agg(
         F.sum(F.when(internet, F.col("revenue"))).alias("internet_revenue"),
         F.sum(F.when(reseller, F.col("revenue"))).alias("reseller_revenue"),
         F.sum(F.when(internet, F.col("units"))).alias("internet_units"),
@@ -153,7 +161,7 @@ def cross_channel_buyers(spark: SparkSession, source) -> DataFrame:
 
 def zip_category_ties(spark: SparkSession, source) -> DataFrame:
     """ZIPs where two or more categories tie for most units, and the tie's winner."""
-    units = category_units(combined_cells(_tables(spark, source)))
+    units = _zip_categories(_tables(spark, source))
     # At most one row per category in each ZIP, so this window sorts tiny groups.
     top = units.withColumn("top_units", F.max("TotalOrders").over(Window.partitionBy("ZipCode")))
     tied = (
@@ -172,7 +180,7 @@ def zip_category_ties(spark: SparkSession, source) -> DataFrame:
 
 def top_product_per_zip(spark: SparkSession, source) -> DataFrame:
     """Best-selling product (all versions together) per ZIP, with its main category."""
-    lines = _combined_lines(_tables(spark, source)).where(F.col("ZipCode").isNotNull())
+    lines = combined_lines(_tables(spark, source)).where(F.col("ZipCode").isNotNull())
     per_category = lines.groupBy(
         "ZipCode", "ProductAlternateKey", "EnglishProductCategoryName"
     ).agg(F.sum("OrderQuantity").alias("units"))
@@ -248,7 +256,7 @@ def top_zips_by_revenue(spark: SparkSession, source, top: int = 10) -> DataFrame
 
 def zip_category_pivot(spark: SparkSession, source) -> DataFrame:
     """One row per ZIP with units per product category as columns (0 if none)."""
-    units = category_units(combined_cells(_tables(spark, source)))
+    units = _zip_categories(_tables(spark, source))
     columns = [
         F.coalesce(
             F.sum(F.when(F.col("category") == F.lit(name), F.col("TotalOrders"))), F.lit(0)
@@ -263,7 +271,7 @@ def zip_category_pivot(spark: SparkSession, source) -> DataFrame:
 def sales_by_product_version(spark: SparkSession, source) -> DataFrame:
     """Units, revenue and lines per product version, with its start date and price."""
     tables = _tables(spark, source)
-    lines = _combined_lines(tables)
+    lines = combined_lines(tables)
     per_version = lines.groupBy("ProductKey").agg(
         F.sum("OrderQuantity").alias("units"),
         F.sum("Revenue").alias("revenue"),
@@ -295,7 +303,7 @@ def product_ranking(spark: SparkSession, source) -> DataFrame:
     Products are a fixed catalogue, so ranking them in one window is bounded
     by the catalogue's size, not by the sales volume.
     """
-    lines = _combined_lines(_tables(spark, source))
+    lines = combined_lines(_tables(spark, source))
     per_product = lines.groupBy(F.col("ProductAlternateKey").alias("product_alternate_key")).agg(
         F.sum("OrderQuantity").alias("units"),
         F.sum("Revenue").alias("revenue"),
@@ -368,20 +376,16 @@ def repeat_buyer_rate_by_zip(spark: SparkSession, source) -> DataFrame:
     cells = combined_cells(_tables(spark, source), extra=["sales_order_number"]).where(
         F.col("ZipCode").isNotNull()
     )
-    orders = (
-        cells.where(F.col("buyer").isNotNull())
-        .groupBy("ZipCode", "buyer")
-        .agg(F.count_distinct("sales_order_number").alias("orders"))
-    )
+    # Lines without a buyer form a group too, so that their ZIP stays in the result.
+    orders = cells.groupBy("ZipCode", "buyer").agg(F.count_distinct("sales_order_number").alias("orders"))
     per_zip = orders.groupBy("ZipCode").agg(
-        F.count(F.lit(1)).alias("buyers"),
-        F.count(F.when(F.col("orders") >= 2, True)).alias("repeat_buyers"),
+        F.count("buyer").alias("buyers"),
+        F.count(F.when(F.col("orders") >= 2, F.col("buyer"))).alias("repeat_buyers"),
     )
-    zips = cells.select("ZipCode").distinct()
-    return zips.join(per_zip, "ZipCode", "left").select(
+    return per_zip.select(
         "ZipCode",
-        F.coalesce(F.col("buyers"), F.lit(0)).cast("bigint").alias("buyers"),
-        F.coalesce(F.col("repeat_buyers"), F.lit(0)).cast("bigint").alias("repeat_buyers"),
+        "buyers",
+        "repeat_buyers",
         F.when(
             F.col("buyers") > 0, F.col("repeat_buyers").cast("double") / F.col("buyers")
         ).alias("repeat_rate"),
@@ -490,8 +494,3 @@ def zip_year_over_year(spark: SparkSession, source) -> DataFrame:
         (F.col("units") - F.lag("units").over(previous)).alias("units_change"),
         (F.col("buyers") - F.lag("buyers").over(previous)).alias("buyers_change"),
     )
-
-
-def _combined_lines(tables) -> DataFrame:
-    """Line-grain US lines of both channels with the product business key."""
-    return warehouse_lines(tables, "internet").unionByName(warehouse_lines(tables, "reseller"))

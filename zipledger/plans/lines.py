@@ -160,10 +160,9 @@ def warehouse_cells(
 ) -> DataFrame:
     """Partial sums of one channel per (ZipCode, extra, buyer, category).
 
-    Lines are joined to their buyers and places first and summed afterwards.
-    While those lookups are small Spark broadcasts them and the sums are the
-    first shuffle; beyond that the lines are shuffled by buyer key and again
-    by place before the map-side partial sums collapse them.
+    Lines are joined to their buyers first and summed afterwards.  While the
+    buyers are few enough to broadcast, the sums are the first shuffle; beyond
+    that the lines are shuffled once, by buyer key.
     Columns: ZipCode, StateProvinceCode, CountryRegionCode, *extra, buyer,
     category, units, revenue, revenue_lines, lines.
     """
@@ -206,6 +205,31 @@ def combined_cells(
     )
 
 
+def combined_lines(tables: TableSet, extra: Extra = ()) -> DataFrame:
+    """US lines of both channels as one bag, tagged with their ``Channel``."""
+    internet, reseller = (
+        warehouse_lines(tables, channel, extra=extra).withColumn("Channel", F.lit(channel)) for channel in FACTS
+    )
+    return internet.unionByName(reseller)
+
+
+def zip_sums(tables: TableSet, *by: str, extra: Extra = ()) -> DataFrame:
+    """US sales of both channels summed per ZIP and the line columns ``by``.
+
+    For measures that do not count buyers: lines are summed directly at the
+    grain asked for, so map-side sums leave a few rows per ZIP to shuffle.
+    Lines without a ZIP are left out.
+    Columns: ZipCode, *by, units, revenue, revenue_lines, lines.
+    """
+    lines = combined_lines(tables, extra).where(F.col("ZipCode").isNotNull())
+    return lines.groupBy("ZipCode", *by).agg(
+        F.sum("OrderQuantity").alias("units"),
+        F.sum("Revenue").alias("revenue"),
+        F.count("Revenue").alias("revenue_lines"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
 # ---------------------------------------------------------------- order entry
 
 

@@ -24,7 +24,7 @@ from zipledger.plans.lines import (
     order_cells,
     warehouse_cells,
 )
-from zipledger.plans.upserts import current_order_lines
+from zipledger.plans.upserts import current_line_values
 from zipledger.sources.schemas import ORDER_REPORT_TABLES, WAREHOUSE_TABLES
 from zipledger.sources.tables import as_tables
 
@@ -60,7 +60,7 @@ def report_oltp_current(spark: SparkSession, source) -> DataFrame:
     Superseded versions and re-sent copies of a line no longer inflate it.
     """
     tables = as_tables(spark, source, ORDER_REPORT_TABLES)
-    return summarize(order_cells(tables, detail=current_order_lines(tables["order_detail"])))
+    return summarize(order_cells(tables, detail=current_line_values(tables["order_detail"], "sales_order_id", "product_id", "order_qty", "line_total")))
 
 
 def report_oltp_by_channel(spark: SparkSession, source) -> DataFrame:

@@ -47,6 +47,22 @@ def current_order_lines(order_detail: DataFrame) -> DataFrame:
     return newest_per_key(order_detail, "sales_order_detail_id", "modified_date", ORDER_DETAIL_COLUMNS)
 
 
+def current_line_values(order_detail: DataFrame, *values: str) -> DataFrame:
+    """``sales_order_detail_id`` and a few columns of each line's newest version.
+
+    Reads only the columns asked for and sums up in hash tables, unlike
+    :func:`current_order_lines`.  It relies on lines of equal id and
+    ``modified_date`` being copies.
+    """
+    never = F.lit("0001-01-01 00:00:00").cast("timestamp")
+    version = F.coalesce(F.col("modified_date"), never)
+    return (
+        order_detail.where(F.col("sales_order_detail_id").isNotNull())
+        .groupBy("sales_order_detail_id")
+        .agg(*[F.max_by(value, version).alias(value) for value in values])
+    )
+
+
 def merge_order_lines(current: DataFrame | None, changes: DataFrame) -> DataFrame:
     """Fold a batch of line changes into a current-lines table.
 

@@ -174,6 +174,11 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Fact rows that are equal in these columns are copies of one line.
+FACT_LINE_KEYS = ("sales_order_number", "sales_order_line_number")
+# Order-entry rows that are equal in these columns are copies of one version of a line.
+LINE_VERSION_KEYS = ("sales_order_detail_id", "modified_date")
+
 WAREHOUSE_TABLES = (
     "fact_internet_sales",
     "fact_reseller_sales",
