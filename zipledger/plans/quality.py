@@ -8,18 +8,19 @@ which Spark broadcasts while small and shuffles otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zipledger.operators.dimensions import product_hierarchy
+from zipledger.functions.sizing import SMALL_DIMENSION_ROWS, bounded_frames, broadcast_if
+from zipledger.operators.dimensions import BUYER_SOURCES, product_hierarchy
 from zipledger.operators.repeat import repeat_rows
 from zipledger.plans.lines import FACTS
-from zipledger.plans.upserts import current_order_lines
-from zipledger.sources.schemas import WAREHOUSE_TABLES
-from zipledger.sources.storage import write_table
+from zipledger.plans.upserts import current_line_values
+from zipledger.sources.schemas import FACT_LINE_KEYS, LINE_VERSION_KEYS, WAREHOUSE_TABLES
+from zipledger.sources.storage import cut_lineage, write_table
 from zipledger.sources.tables import as_tables
 
 def _count_when(condition) -> F.Column:
@@ -51,9 +52,12 @@ def _as_rows(table_name: str, counts: DataFrame, checks: list[str]) -> DataFrame
     ).select("table_name", "_check.check_name", "_check.bad_rows")
 
 
-def _duplicate_rows(df: DataFrame) -> DataFrame:
-    """Rows minus distinct rows, as a one-row frame with column duplicate_rows."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+def _duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows minus distinct rows, as a one-row frame with column duplicate_rows.
+
+    Rows that are equal in ``keys`` are copies of each other.
+    """
+    per_row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("duplicate_rows"))
 
 
@@ -82,7 +86,7 @@ def warehouse_checks(tables) -> DataFrame:
             _count_when(F.col("orphan_buyer")).alias("orphan_buyer"),
             _count_when(F.col("orphan_territory")).alias("orphan_territory"),
         )
-        rows.append(_as_rows(fact_name, _duplicate_rows(fact), ["duplicate_rows"]))
+        rows.append(_as_rows(fact_name, _duplicate_rows(fact, FACT_LINE_KEYS), ["duplicate_rows"]))
         rows.append(
             _as_rows(
                 fact_name,
@@ -164,7 +168,7 @@ ORDER_CHECK_TABLES = (
 def order_entry_checks(tables) -> DataFrame:
     detail = tables["order_detail"]
     header = tables["order_header"]
-    rows = [_as_rows("order_detail", _duplicate_rows(detail), ["duplicate_rows"])]
+    rows = [_as_rows("order_detail", _duplicate_rows(detail, LINE_VERSION_KEYS), ["duplicate_rows"])]
 
     # Superseded rows: per line id, every row older than its newest version.
     # Counting per (id, version) first keeps a much-revised line from
@@ -199,7 +203,7 @@ def order_entry_checks(tables) -> DataFrame:
     buyers = tables["dim_customer"].select(F.col("customer_key").alias("buyer_id")).unionByName(
         tables["dim_reseller"].select(F.col("reseller_key").alias("buyer_id"))
     )
-    totals = current_order_lines(detail).groupBy("sales_order_id").agg(F.sum("line_total").alias("_lines_total"))
+    totals = current_line_values(detail, "sales_order_id", "line_total").groupBy("sales_order_id").agg(F.sum("line_total").alias("_lines_total"))
     checked = _flag_keys(header, "customer_id", buyers, "buyer_id", "orphan_buyer")
     checked = _flag_keys(checked, "territory_id", tables["dim_sales_territory"], "sales_territory_key", "orphan_territory")
     checked = _flag_keys(checked, "bill_to_address_id", tables["postal_address"], "address_id", "orphan_bill_to")
@@ -263,14 +267,26 @@ QUARANTINE_TABLES = (
 )
 
 
-def first_failing_reason(tables, rows: DataFrame, channel: str) -> DataFrame:
+def missing_buyers(tables, rows: DataFrame, channel: str) -> DataFrame:
+    """The buyer keys of ``rows`` that the buyer table lacks, as column ``missing_buyer``.
+
+    Found from the distinct keys alone.  They are few as a rule, and then
+    broadcast, so that marking the rows does not shuffle them.
+    """
+    table, key, _ = BUYER_SOURCES[channel]
+    keys = rows.select(F.col(FACTS[channel][1]).alias("missing_buyer")).where("missing_buyer is not null").distinct()
+    known = tables[table].select(F.col(key).alias("missing_buyer"))
+    missing = cut_lineage(keys.join(known, "missing_buyer", "left_anti"))
+    return broadcast_if(missing, bounded_frames({"missing": missing}, SMALL_DIMENSION_ROWS)["missing"])
+
+
+def first_failing_reason(tables, rows: DataFrame, channel: str, missing: DataFrame) -> DataFrame:
     """Add ``reason``: the first check a (deduplicated) fact row fails, or null.
 
     Order: null_quantity, null_amount, orphan_product, no_category,
-    orphan_buyer, orphan_territory.
+    orphan_buyer, orphan_territory.  ``missing`` comes from :func:`missing_buyers`.
     """
     _, buyer_fk = FACTS[channel]
-    buyer_table, buyer_key = {"internet": ("dim_customer", "customer_key"), "reseller": ("dim_reseller", "reseller_key")}[channel]
     complete = product_hierarchy(tables).select(F.col("product_key").alias("_complete_key"))
     flagged = _flag_keys(rows, "product_key", tables["dim_product"], "product_key", "_orphan_product")
     flagged = flagged.join(
@@ -278,7 +294,7 @@ def first_failing_reason(tables, rows: DataFrame, channel: str) -> DataFrame:
         flagged["product_key"] == F.col("_complete_key"),
         "left",
     ).drop("_complete_key")
-    flagged = _flag_keys(flagged, buyer_fk, tables[buyer_table], buyer_key, "_orphan_buyer")
+    flagged = flagged.join(missing, flagged[buyer_fk] == missing["missing_buyer"], "left")
     flagged = _flag_keys(
         flagged, "sales_territory_key", tables["dim_sales_territory"], "sales_territory_key", "_orphan_territory"
     )
@@ -287,19 +303,18 @@ def first_failing_reason(tables, rows: DataFrame, channel: str) -> DataFrame:
         .when(F.col("sales_amount").isNull(), "null_amount")
         .when(F.col("product_key").isNull() | F.col("_orphan_product"), "orphan_product")
         .when(F.col("_complete").isNull(), "no_category")
-        .when(F.col(buyer_fk).isNull() | F.col("_orphan_buyer"), "orphan_buyer")
+        .when(F.col(buyer_fk).isNull() | F.col("missing_buyer").isNotNull(), "orphan_buyer")
         .when(F.col("sales_territory_key").isNull() | F.col("_orphan_territory"), "orphan_territory")
     )
     return flagged.withColumn("reason", reason).drop(
-        "_orphan_product", "_complete", "_orphan_buyer", "_orphan_territory"
+        "_orphan_product", "_complete", "missing_buyer", "_orphan_territory"
     )
 
 
-def split_fact_lines(tables, channel: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(clean rows, quarantined rows, persisted checked rows) of one fact table.
-
-    The caller unpersists the third once both outputs are written.
+def split_fact_lines(tables, channel: str) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, quarantined rows) of one fact table.
 
+    The checked rows are kept once in the checkpoint folder and read for both.
     Identical rows are counted once with their number of copies (map-side,
     so even a row copied a huge number of times collapses early); the first
     copy is checked, the others are quarantined as 'duplicate' and expanded
@@ -310,7 +325,7 @@ def split_fact_lines(tables, channel: str) -> tuple[DataFrame, DataFrame, DataFr
     fact = tables[fact_name]
     columns = fact.columns
     distinct = fact.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    checked = first_failing_reason(tables, distinct, channel).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = cut_lineage(first_failing_reason(tables, distinct, channel, missing_buyers(tables, fact, channel)))
     clean = checked.where(F.col("reason").isNull()).select(*columns)
     failed = checked.where(F.col("reason").isNotNull())
     copies = repeat_rows(
@@ -327,24 +342,16 @@ def split_fact_lines(tables, channel: str) -> tuple[DataFrame, DataFrame, DataFr
             "reason",
         )
 
-    return clean, shape(failed).unionByName(shape(copies)), checked
+    return clean, shape(failed).unionByName(shape(copies))
 
 
 def quarantine_fact_lines(spark: SparkSession, source, folder: str | None = None) -> DataFrame:
-    """Split both fact tables into clean and quarantined rows; write both, return the quarantine.
-
-    Each channel's checked rows are persisted while both of its outputs are
-    written, then released.
-    """
+    """Split both fact tables into clean and quarantined rows; write both, return the quarantine."""
     tables = as_tables(spark, source, QUARANTINE_TABLES)
-    quarantined, held = [], []
+    quarantined = []
     for channel, (fact_name, _) in FACTS.items():
-        clean, bad, checked = split_fact_lines(tables, channel)
+        clean, bad = split_fact_lines(tables, channel)
         write_table(clean, spark, f"clean_{fact_name}", folder)
         quarantined.append(bad)
-        held.append(checked)
-    result = write_table(quarantined[0].unionByName(quarantined[1]), spark, "quarantined_fact_lines", folder)
-    for df in held:
-        df.unpersist()
-    return result
+    return write_table(quarantined[0].unionByName(quarantined[1]), spark, "quarantined_fact_lines", folder)
 

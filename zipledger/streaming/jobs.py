@@ -21,7 +21,7 @@ from zipledger.functions.columns import utc_date
 from zipledger.operators.repeat import repeat_rows
 from zipledger.operators.summary import cells_from_lines, summarize
 from zipledger.plans.lines import FACTS, warehouse_lines
-from zipledger.plans.quality import QUARANTINE_COLUMNS, first_failing_reason
+from zipledger.plans.quality import QUARANTINE_COLUMNS, first_failing_reason, missing_buyers
 from zipledger.plans.upserts import ORDER_DETAIL_COLUMNS
 from zipledger.sources.schemas import SCHEMAS, WAREHOUSE_TABLES
 from zipledger.sources.storage import cut_lineage, join_path
@@ -294,7 +294,9 @@ def quarantine_query(
     stores = {name: fact_store(spark, output, name, columns) for name in ("clean", "quarantined")}
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        checked = first_failing_reason(tables, batch, channel).select(*columns, "_copies", "reason").persist()
+        batch = batch.persist()
+        missing = missing_buyers(tables, batch, channel)
+        checked = first_failing_reason(tables, batch, channel, missing).select(*columns, "_copies", "reason").persist()
         stores["clean"].upsert(checked.where("reason is null").select(*columns), columns)
         failed = checked.where("reason is not null").select(*columns, "reason")
         later = checked.where("_copies > 1").select(*columns, (F.col("_copies") - 1).alias("_later"))
@@ -303,6 +305,7 @@ def quarantine_query(
         stores["quarantined"].upsert(rows, columns)
         rows.unpersist()
         checked.unpersist()
+        batch.unpersist()
 
     writer = (
         counted.writeStream.outputMode("update")
