@@ -7,7 +7,7 @@ candidates of a job are checked together in one Spark job.  Beyond the bound
 the lookup is left to Spark's planner, which shuffles both sides into a
 sort-merge join and lets adaptive execution split skewed partitions.
 
-Growing dimensions (buyers, places, addresses) are not hinted at all: Spark
+Addresses and order accounts are not hinted at all: Spark
 broadcasts them by itself only while its own size estimate stays under
 ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-plans
 from the sizes it measures at run time.
