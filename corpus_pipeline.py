@@ -44,7 +44,7 @@ def drop_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of equal length."""
+    """Join the documents' tokens to training sequences of bounded length."""
     return packing.pack_pieces(packing.cut_pieces(docs, tokenizer_file(BYTE_VOCABULARY)))
 
 
@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``; returns the packed pieces."""
+    """Apply all stages to the documents of ``sf_dir``; returns the packed sequences."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     this_run = f"corpus-{uuid.uuid4().hex}"
     for name, stage in STAGES:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tests.conftest import sample
 from tests.llm.corpus import documents, invented_texts
 
@@ -19,7 +21,8 @@ def test_stages_hand_on_documents(spark, scratch_dir):
         assert docs.columns == columns and 0 < docs.count() <= count
         count = docs.count()
     packed = corpus_pipeline.run(spark, folder)
-    assert packed.select("doc_id").distinct().count() == count
+    assert packed.select(F.explode("pieces.doc_id")).distinct().count() == count
+    assert packed.where("octet_length(ids) = 0 or ids is null").count() == 0
 
 
 def test_stages_bear_odd_and_missing_rows(spark):

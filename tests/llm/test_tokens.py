@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, invented_texts, plain
 from zipledger.llm.bpe_encoding import decode_documents, encode_documents
-from zipledger.llm.packing import cut_pieces, first_fit, pack_pieces
+from zipledger.llm.packing import compact, cut_pieces, expand, first_fit, pack_pieces, piece_digests
 from zipledger.llm.token_counts import PIECE_VOCABULARY, count_tokens
 from zipledger.llm.transducer import NO_WORD, compile_words
 from zipledger.llm.vocabulary import BYTE_VOCABULARY, tokenizer_file
@@ -65,7 +65,8 @@ def test_counts_equal_the_library(spark, texts, compiled_words):
 
 
 def test_packing_places_every_token_once(spark, texts, wanted_ids):
-    pieces = pack_pieces(cut_pieces(documents(spark, texts), tokenizer_file(BYTE_VOCABULARY), 256), 256, 20).collect()
+    packed = pack_pieces(cut_pieces(documents(spark, texts), tokenizer_file(BYTE_VOCABULARY), 256), 256, 20)
+    pieces = piece_digests(packed).collect()
     sequences, covered = defaultdict(list), defaultdict(int)
     for piece in pieces:
         ids = [*wanted_ids[piece["doc_id"]], 1]
@@ -80,6 +81,25 @@ def test_packing_places_every_token_once(spark, texts, wanted_ids):
         assert [offset for offset, _ in sorted(placed)] == [0, *ends[:-1].tolist()] and ends[-1] <= 256
 
 
+def test_sequences_hold_the_token_ids_of_their_pieces(spark, texts, wanted_ids):
+    cut = cut_pieces(documents(spark, texts), tokenizer_file(BYTE_VOCABULARY), 256)
+    sequences = pack_pieces(cut, 256, 20).collect()
+    assert len({sequence["sequence_id"] for sequence in sequences}) == len(sequences)
+    for sequence in sequences:
+        wanted = []
+        for piece in sequence["pieces"]:
+            assert piece["offset"] == len(wanted)
+            wanted += [*wanted_ids[piece["doc_id"]], 1][piece["start"] : piece["start"] + piece["length"]]
+        assert np.frombuffer(sequence["ids"], "<u4").tolist() == wanted
+    assert sum(len(sequence["ids"]) // 4 for sequence in sequences) == sum(len(ids) + 1 for ids in wanted_ids)
+
+
+@pytest.mark.parametrize("largest, size", [(65_535, 2), (65_536, 4)])
+def test_compact_ids_expand_to_the_same(largest, size):
+    ids = np.array([0, 7, largest], "<u4").tobytes()
+    assert len(compact(ids)) == 3 * size and expand(compact(ids), 3) == ids
+
+
 def test_first_fit_takes_the_first_bin_with_room():
     assert first_fit([7, 6, 3, 2, 2], 10) == ([0, 1, 0, 1, 1], [0, 0, 7, 6, 8])
     assert first_fit([], 10) == ([], [])
