@@ -1,12 +1,10 @@
-"""Removing byte strings that the corpus repeats, in the manner of suffix sorting.
-
-Sorting all suffixes of a corpus brings repeated strings together, but only
-the first 200 bytes of each suffix matter here.  So, as in difference-cover
-suffix sorting, a sample of positions is sorted first, chosen such that equal
-strings hold sampled positions at equal offsets; names of longer stretches
-are compared only where the shorter ones agree; and the remaining suffixes
-are sorted and compared with their neighbours last, where names left them
-undecided.  :mod:`repeats` has the steps.
+"""Removing byte strings that the corpus repeats, found by hashing windows.
+
+Every window of 200 bytes is marked by the smallest hash of the shorter
+strings in it, so equal windows have equal marks.  Only where marks agree are
+hashes of longer stretches compared, and where those leave it open, hashes of
+the windows themselves.  No suffix array is built: only strings of one length
+matter here, and their order does not.  :mod:`repeats` has the steps.
 
 A null text counts as empty.  Texts shorter than a window are kept whole.
 Further columns are ignored; repeated rows are copies of each other, so they

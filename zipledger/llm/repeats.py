@@ -83,8 +83,8 @@ def shared_runs(texts: DataFrame, tokenize: Tokenize, window: int, inner: int) -
 def repeated_starts(hashers: Sequence[SpanHasher], window: int, lengths: Sequence[int]) -> list[np.ndarray]:
     """For each text, the starts of windows that occur twice or more in all of them.
 
-    Strings at the starts still alive are sorted, and neighbours compared,
-    first at the shorter ``lengths`` and then at the window's own.
+    Hashes of the strings at the starts still alive are sorted, and neighbours
+    compared, first at the shorter ``lengths`` and then at the window's own.
     """
     counts = [len(hasher.tokens) - window + 1 for hasher in hashers]
     alive = [np.arange(count) for count in counts]
