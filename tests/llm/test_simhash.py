@@ -73,5 +73,13 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.count() == 3
 
 
+def test_different_texts_that_share_an_id_all_stay(spark):
+    texts = [" ".join(f"{name}{at}" for at in range(200)) for name in "abcd"]
+    docs = documents(spark, [*texts, texts[1], texts[2]], [7, 7, 7, None, 7, 2])
+    kept = {(row["doc_id"], row["text"]) for row in one_of_each(docs).collect()}
+    assert kept == {(7, texts[0]), (7, texts[1]), (2, texts[2]), (None, texts[3])}
+    assert one_of_each(docs).count() == 4
+
+
 def test_empty_table(spark):
     assert near_duplicate_components(documents(spark, [])).count() == 0

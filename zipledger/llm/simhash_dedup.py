@@ -133,15 +133,19 @@ def near_duplicate_components(
 def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents, in their own columns, with one of each near-duplicate component.
 
-    The one with the smallest ``doc_id`` stays; rows without an id are told
-    apart by their text.
+    The one with the smallest ``doc_id`` stays, one without an id only if no
+    other has one.  A row is known by its id and a hash of its text, so
+    different texts that share an id are different documents.
     """
-    by_text = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseOR(F.lit(-1 << 63))
-    rows = docs.select(F.struct("*").alias("document"), "text", F.coalesce("doc_id", by_text).alias("row_id"))
-    components = near_duplicate_components(rows.select(F.col("row_id").alias("doc_id"), "text"), shingle_words, max_bits)
-    staying = components.select(F.col("component_id").alias("row_id")).distinct()
-    kept = rows.drop("text").join(staying, "row_id", "left_semi")
-    return kept.dropDuplicates(["row_id"]).select("document.*")
+    key = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", "text", key.alias("key"))
+    components = near_duplicate_components(rows.select(F.col("key").alias("doc_id"), "text"), shingle_words, max_bits)
+    members = components.select(F.col("doc_id").alias("key"), "component_id").distinct()
+    named = rows.select("doc_id", "key").distinct().join(members, "key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first")
+    staying = named.groupBy("component_id").agg(first).select("first.key")
+    kept = rows.select("document", "key").join(staying, "key", "left_semi")
+    return kept.dropDuplicates(["key"]).select("document.*")
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
