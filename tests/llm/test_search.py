@@ -7,7 +7,7 @@ import pytest
 
 from tests.conftest import sample
 from zipledger.llm.nearest_vectors import nearest_vectors, usable_vectors
-from zipledger.llm.url_filter import judge_urls, url_verdicts, with_host_and_path, with_rule
+from zipledger.llm.url_filter import UrlRule, judge_urls, url_verdicts, with_host_and_path, with_rule
 
 
 def vector_rows(count: int) -> list[tuple]:
@@ -74,6 +74,16 @@ def test_unmatched_addresses_are_judged_like_similar_ones(spark):
     assert judged.count() == spark.read.parquet(f"{sample('sf0.1')}/pages.parquet").count()
 
 
+def test_suffixes_outside_the_training_sample_are_known(spark):
+    # Invented suffixes of the same letters, so that only their statistics tell them apart.
+    rules = (UrlRule("a.abcd", "/", "allow"), UrlRule("a.dcba", "/", "block"), UrlRule("a.bdac", "/", "block"))
+    hosts = ["a.abcd"] * 2000 + ["a.dcba"] * 1000 + ["a.bdac"] * 30 + ["b.bdac", "b.abcd"]
+    pages = [(at, f"http://{host}/{at % 1000:04}") for at, host in enumerate(hosts)]
+    judged = judge_urls(spark.createDataFrame(pages, "page_id long, url string"), rules, 30)
+    found = {row["host"]: row["verdict"] for row in judged.where("rule is null").collect()}
+    assert found == {"b.bdac": "block", "b.abcd": "allow"}
+
+
 def test_addresses_without_both_verdicts(spark):
     pages = spark.createDataFrame([(1, "http://a.net/"), (2, "http://b.de/"), (3, None)], "page_id long, url string")
     assert {row["page_id"]: row["verdict"] for row in judge_urls(pages).collect()} == dict.fromkeys((1, 2, 3), "block")

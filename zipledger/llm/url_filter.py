@@ -23,6 +23,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zipledger.functions.sizing import SMALL_DIMENSION_ROWS, broadcast_if
 from zipledger.sources.storage import cut_lineage
 
 BLOCK, ALLOW = "block", "allow"
@@ -122,27 +123,28 @@ def with_lexical_features(pages: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """``page_id, host, path, rule, verdict`` of every page.
 
-    The trees are fitted on at most ``training_rows`` pages that a rule
-    labels, picked by a hash of the address.
+    How often a suffix is blocked is counted on all pages that a rule labels.
+    The trees are fitted on at most ``training_rows`` of them, picked by a
+    hash of the address.
     """
     described = with_lexical_features(with_rule(with_host_and_path(pages.select("page_id", "url")), rules))
     labelled = described.where("rule is not null").withColumn("label", (F.col("rule_verdict") == BLOCK).cast("double"))
-    sample = cut_lineage(labelled.orderBy(F.xxhash64("url"), "page_id").limit(training_rows).drop("url", "path"))
-    seen = sample.agg(F.avg("label").alias("share"), F.countDistinct("label").alias("verdicts")).first()
-    if seen["verdicts"] < 2:
-        unmatched = F.lit(BLOCK if seen["share"] == 1 else ALLOW)
+    counts = cut_lineage(labelled.groupBy("suffix").agg(F.sum("label").alias("blocked"), F.count("*").alias("pages")))
+    share = counts.agg(F.sum("blocked") / F.sum("pages")).first()[0]
+    if share in (None, 0, 1):
+        unmatched = F.lit(BLOCK if share == 1 else ALLOW)
         return described.select("page_id", "host", "path", "rule", F.coalesce("rule_verdict", unmatched).alias("verdict"))
 
-    # At most one row per sampled page, so small enough to broadcast.
-    suffixes = sample.groupBy("suffix").agg(
-        ((F.sum("label") + SUFFIX_PRIOR * seen["share"]) / (F.count("*") + SUFFIX_PRIOR)).alias("suffix_blocked"),
-        F.log1p(F.count("*")).alias("suffix_seen"),
+    sample = cut_lineage(labelled.orderBy(F.xxhash64("url"), "page_id").limit(training_rows).drop("url", "path"))
+    statistics = counts.select(
+        "suffix",
+        ((F.col("blocked") + SUFFIX_PRIOR * share) / (F.col("pages") + SUFFIX_PRIOR)).alias("suffix_blocked"),
+        F.log1p("pages").alias("suffix_seen"),
     )
+    suffixes = broadcast_if(statistics, counts.count() <= SMALL_DIMENSION_ROWS)
 
     def assembled(rows: DataFrame) -> DataFrame:
-        known = rows.join(F.broadcast(suffixes), "suffix", "left").fillna(
-            {"suffix_blocked": seen["share"], "suffix_seen": 0.0}
-        )
+        known = rows.join(suffixes, "suffix", "left").fillna({"suffix_blocked": share, "suffix_seen": 0.0})
         return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known)
 
     trees = GBTClassifier(maxIter=TREES, maxDepth=TREE_DEPTH, seed=7).fit(assembled(sample))
