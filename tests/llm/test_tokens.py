@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, invented_texts, plain
@@ -16,6 +17,7 @@ from zipledger.llm.packing import compact, cut_pieces, expand, first_fit, pack_p
 from zipledger.llm.token_counts import PIECE_VOCABULARY, count_tokens
 from zipledger.llm.transducer import NO_WORD, compile_words
 from zipledger.llm.vocabulary import BYTE_VOCABULARY, tokenizer_file
+from zipledger.llm.word_counts import frequent_words
 
 # Invented strings that cross the borders at which texts are cut.
 CROSSING = [
@@ -64,6 +66,12 @@ def test_counts_equal_the_library(spark, texts, compiled_words):
     }
 
 
+def test_words_spread_thinly_over_tasks_are_counted(spark):
+    spread = spark.range(0, 5, 1, 5).select(F.lit("spread").alias("text"))
+    dense = spark.range(0, 1, 1, 1).select(F.lit("dense dense dense once").alias("text"))
+    assert frequent_words(spread.union(dense), 3) == ["spread", "dense", "once"]
+
+
 def test_packing_places_every_token_once(spark, texts, wanted_ids):
     packed = pack_pieces(cut_pieces(documents(spark, texts), tokenizer_file(BYTE_VOCABULARY), 256), 256, 20)
     pieces = piece_digests(packed).collect()

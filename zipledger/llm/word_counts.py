@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 
 from zipledger.llm.batches import map_rows
 
-# A task forgets the words it met only once when it holds this many.
+# A task passes its counts on and starts afresh when it holds this many words.
 MOST_HELD = 500_000
 
 
 def frequent_words(docs: DataFrame, limit: int) -> list[str]:
     """At most ``limit`` words, the most frequent first, counted over all texts.
 
-    Tasks count their own words and pass on those met at least twice, so what
-    is shuffled stays small; the list serves to speed work up and need not be
-    the exact top.
+    Tasks pass on partial counts of all their words, which are then added up.
+    Words of over 24 characters and the empty one are left out.
     """
 
     def count(rows: Iterable[tuple]) -> Iterator[tuple]:
@@ -27,9 +26,9 @@ def frequent_words(docs: DataFrame, limit: int) -> list[str]:
         for (text,) in rows:
             counts.update(text.split(" "))
             if len(counts) > MOST_HELD:
-                yield from ((word, n) for word, n in counts.items() if n > 1)
+                yield from counts.items()
                 counts.clear()
-        yield from ((word, n) for word, n in counts.items() if n > 1)
+        yield from counts.items()
 
     texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     totals = map_rows(texts, count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
