@@ -70,11 +70,11 @@ def test_one_edit():
     assert not any(one_edit_apart("abc", other) for other in two_away)
 
 
-def test_trie_finds_every_near_word():
-    words = {"".join(random.Random(at).choices("abcd", k=at % 4 + 1)) for at in range(300)}
+def test_trie_finds_every_pair_once():
+    words = {"".join(random.Random(at).choices("abcdn", k=at % 4 + 1)) for at in range(400)} | {"n" * 40, "n" * 41}
     trie = CountTrie(words)
-    for word in words:
-        assert sorted(trie.near(word)) == sorted(edits(word) & words)
+    found = [tuple(sorted((word, other))) for word in words for other in trie.near(word)]
+    assert sorted(found) == sorted({tuple(sorted((word, other))) for word in words for other in edits(word) & words})
 
 
 def test_no_words(spark):

@@ -2,24 +2,35 @@
 
 Letters fall into a few groups, and a word is described by how many letters of
 each group it has.  The trie branches on the first group's count, then on the
-second's, and so on; its leaves are the words with equal counts.  One inserted
-letter is a surplus of one, a deleted one a deficit of one, and a replaced one
-at most one of each.  So a search goes down with a budget of one surplus and
-one deficit, and compares letters only at the leaves it reaches.
+second's, and so on.  One inserted letter is a surplus of one, a deleted one a
+deficit of one, and a replaced one at most one of each.  A search goes down
+with a budget of one surplus and one deficit, and compares letters only in the
+leaves it reaches.
+
+Once the budget is spent, only one leaf can match, and its number tells where
+it is.  Two words are near in both directions, so each pair is found from one
+side only: the side that spends a surplus, and spends it first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-GROUPS = 13
+GROUPS = 23
+# What a letter of each group adds to the number of a leaf.  Leaves that share
+# a number by chance cost comparisons but lose nothing.
+STEPS = [pow(1_000_003, group, (1 << 61) - 1) for group in range(GROUPS)]
 
 
 def letter_counts(word: str) -> list[int]:
-    """Letters of ``word`` in each group; a code point's remainder names its group."""
+    """Letters of ``word`` in each group.
+
+    Letters 23 code points apart share a group.  The first groups have frequent
+    letters, so that the upper branches are many and alike in size.
+    """
     counts = [0] * GROUPS
     for letter in word:
-        counts[ord(letter) % GROUPS] += 1
+        counts[(ord(letter) - ord("r")) % GROUPS] += 1
     return counts
 
 
@@ -34,45 +45,52 @@ def one_edit_apart(one: str, other: str) -> bool:
     return longer[same + 1 :] == shorter[same + (len(longer) == len(shorter)) :]
 
 
-def changed_counts(counts: list[int]) -> Iterator[list[int]]:
-    """The counts themselves, and those with one surplus, one deficit or one of each."""
-    for more in (None, *range(len(counts))):
-        for fewer in (None, *range(len(counts))):
-            if fewer is not None and (more == fewer or not counts[fewer]):
-                continue
-            changed = list(counts)
-            if more is not None:
-                changed[more] += 1
-            if fewer is not None:
-                changed[fewer] -= 1
-            yield changed
+def reachable_counts(counts: list[int]) -> Iterator[list[int]]:
+    """The first groups' counts of all words that a word with ``counts`` may find."""
+    yield counts
+    for more in range(len(counts)):
+        raised = [*counts[:more], counts[more] + 1, *counts[more + 1 :]]
+        yield raised
+        for fewer in range(more + 1, len(counts)):
+            if counts[fewer]:
+                yield [*raised[:fewer], counts[fewer] - 1, *raised[fewer + 1 :]]
 
 
 class CountTrie:
     def __init__(self, words: Iterable[str]):
-        self.root: dict = {}
+        self.root: dict[int, dict] = {}
+        self.leaves: dict[int, list[str]] = {}
         for word in words:
-            node = self.root
-            *above, last = letter_counts(word)
-            for count in above:
+            node, leaf = self.root, 0
+            for count, step in zip(letter_counts(word), STEPS):
                 node = node.setdefault(count, {})
-            node.setdefault(last, []).append(word)
+                leaf += count * step
+            self.leaves.setdefault(leaf, []).append(word)
 
     def near(self, word: str) -> list[str]:
-        """The words that are one edit from ``word``."""
+        """The words one edit from ``word`` that do not find it themselves."""
         counts = letter_counts(word)
-        found: list[str] = []
-
-        def descend(node: dict, level: int, surplus: int, deficit: int) -> None:
-            own = counts[level]
-            for count, more, fewer in ((own, surplus, deficit), (own + 1, surplus - 1, deficit), (own - 1, surplus, deficit - 1)):
-                below = node.get(count)
-                if below is None or more < 0 or fewer < 0:
-                    continue
-                if level + 1 < GROUPS:
-                    descend(below, level + 1, more, fewer)
-                else:
-                    found.extend(other for other in below if one_edit_apart(word, other))
-
-        descend(self.root, 0, 1, 1)
-        return found
+        own = sum(count * step for count, step in zip(counts, STEPS))
+        reached = [other for other in self.leaves.get(own, ()) if word < other]
+        node = self.root
+        for level, count in enumerate(counts):
+            below, leaf = node.get(count + 1), own + STEPS[level]
+            for later in range(level + 1, GROUPS):
+                if below is None:
+                    break
+                if counts[later] - 1 in below:
+                    reached += self.leaves.get(leaf - STEPS[later], ())
+                below = below.get(counts[later])
+            if below is not None:
+                reached += self.leaves.get(leaf, ())
+            node = node.get(count)
+            if node is None:
+                break
+        # One edit leaves the first or the last half as it is.
+        half = len(word) // 2
+        start, end = word[:half], word[len(word) - half :]
+        return [
+            other
+            for other in reached
+            if (other.startswith(start) or other.endswith(end)) and one_edit_apart(word, other)
+        ]

@@ -5,8 +5,8 @@ word, one edit apart, is far more frequent is taken for a variant of it; its
 *form* is the most frequent near word.  Following forms leads to the *root*.
 
 Near words are found with a :mod:`count_trie`.  Its upper branches are dealt
-to different tasks: every word lives in one branch and visits those that its
-near words can live in.  Crowded branches are split, and visitors go to all
+to different tasks: every word lives in one branch and visits those where it
+may find near words.  Crowded branches are split, and visitors go to all
 parts.
 
 Only A-Z are lower-cased.  Texts may be null, empty or very long, and repeated
@@ -15,6 +15,7 @@ rows count each.  Further columns are ignored, an empty table gives no words.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zipledger.llm.batches import map_rows
-from zipledger.llm.count_trie import CountTrie, changed_counts, letter_counts
+from zipledger.llm.count_trie import CountTrie, letter_counts, reachable_counts
 from zipledger.sources.storage import cut_lineage
 
 LETTER_RUN = re.compile("[A-Za-zÀ-ÿ]+")
@@ -37,7 +38,8 @@ TIMES_AS_FREQUENT = 5
 BRANCH_GROUPS = 4
 LARGEST_COUNT = 63
 # Words of one branch that a single task holds.
-MOST_TOGETHER = 50_000
+MOST_TOGETHER = 20_000
+WORDS_PER_TASK = 5000
 # A task passes its counts on and starts afresh when it holds this many words.
 MOST_COUNTED = 500_000
 ASCII_LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
@@ -75,7 +77,7 @@ def near_words(words: DataFrame) -> DataFrame:
         for word, n in rows:
             counts = letter_counts(word)[:BRANCH_GROUPS]
             yield branch(counts), False, word, n
-            for visited in {branch(changed) for changed in changed_counts(counts)}:
+            for visited in {branch(reachable) for reachable in reachable_counts(counts)}:
                 yield visited, True, word, n
 
     dealt = map_rows(words.select("word", "n"), deal, "branch long, visits boolean, word string, n long")
@@ -88,6 +90,8 @@ def near_words(words: DataFrame) -> DataFrame:
     def search(rows: Iterable[tuple]) -> Iterator[tuple]:
         for _, together in groupby(rows, itemgetter(0, 1)):
             uses: dict[str, int] = {}
+            # Near words so far of the words that live here, and the best of them.
+            found: dict[str, tuple[int, int, str]] = {}
             trie = None
             for *_, visits, word, n in together:
                 if not visits:
@@ -96,16 +100,21 @@ def near_words(words: DataFrame) -> DataFrame:
                 trie = trie or CountTrie(uses)
                 near = trie.near(word)
                 if near:
-                    best = min(near, key=lambda other: (-uses[other], other))
-                    yield word, len(near), best, uses[best]
-
-    keyed = placed.select("branch", "part", "visits", "word", "n").repartition("branch", "part")
+                    yield word, len(near), *min((-uses[other], other) for other in near)
+                for other in near:
+                    count, *best = found.get(other, (0, -n, word))
+                    found[other] = (count + 1, *min(tuple(best), (-n, word)))
+            yield from ((word, *best) for word, best in found.items())
+
+    # Few bytes take long to search, so the number of tasks follows the words.
+    tasks = math.ceil(words.count() / WORDS_PER_TASK) or 1
+    keyed = placed.select("branch", "part", "visits", "word", "n").repartition(tasks, "branch", "part")
     found = map_rows(
-        keyed.sortWithinPartitions("branch", "part", "visits"), search, "word string, n_near long, near string, near_n long"
+        keyed.sortWithinPartitions("branch", "part", "visits"), search, "word string, n_near long, less long, near string"
     )
-    best = F.min(F.struct((-F.col("near_n")).alias("order"), "near")).alias("best")
+    best = F.min(F.struct("less", "near")).alias("best")
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best).select(
-        "word", "n_near", "best.near", (-F.col("best.order")).alias("near_n")
+        "word", "n_near", "best.near", (-F.col("best.less")).alias("near_n")
     )
 
 
