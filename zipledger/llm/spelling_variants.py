@@ -40,7 +40,7 @@ LARGEST_COUNT = 63
 # Words of one branch that a single task holds.
 MOST_TOGETHER = 20_000
 WORDS_PER_TASK = 5000
-# A task passes its counts on and starts afresh when it holds this many words.
+# A task passes its counts on and starts afresh when it holds this many pieces of text.
 MOST_COUNTED = 500_000
 ASCII_LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 
@@ -49,16 +49,22 @@ def word_uses(docs: DataFrame, least_letters: int = LEAST_LETTERS, least_uses: i
     """``word, n`` of the words that are long and frequent enough."""
 
     def count(rows: Iterable[tuple]) -> Iterator[tuple]:
-        uses: Counter[str] = Counter()
+        # Runs never cross white space, so equal pieces are taken apart once.
+        pieces: Counter[str] = Counter()
         for (text,) in rows:
-            uses.update(LETTER_RUN.findall(text.translate(ASCII_LOWER) if not text.isascii() else text.lower()))
-            if len(uses) > MOST_COUNTED:
-                yield from long_enough(uses)
-                uses.clear()
-        yield from long_enough(uses)
+            pieces.update(text.split())
+            if len(pieces) > MOST_COUNTED:
+                yield from long_words(pieces)
+                pieces.clear()
+        yield from long_words(pieces)
 
-    def long_enough(uses: Counter[str]) -> Iterator[tuple]:
-        return ((word, n) for word, n in uses.items() if len(word) >= least_letters)
+    def long_words(pieces: Counter[str]) -> Iterator[tuple]:
+        uses: Counter[str] = Counter()
+        for piece, n in pieces.items():
+            for word in LETTER_RUN.findall(piece):
+                if len(word) >= least_letters:
+                    uses[word.translate(ASCII_LOWER)] += n
+        return iter(uses.items())
 
     texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")))
     totals = map_rows(texts, count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -76,16 +82,17 @@ def near_words(words: DataFrame) -> DataFrame:
     def deal(rows: Iterable[tuple]) -> Iterator[tuple]:
         for word, n in rows:
             counts = letter_counts(word)[:BRANCH_GROUPS]
-            yield branch(counts), False, word, n
-            for visited in {branch(reachable) for reachable in reachable_counts(counts)}:
-                yield visited, True, word, n
+            yield word, n, branch(counts), list({branch(reachable) for reachable in reachable_counts(counts)})
 
-    dealt = map_rows(words.select("word", "n"), deal, "branch long, visits boolean, word string, n long")
+    dealt = cut_lineage(map_rows(words.select("word", "n"), deal, "word string, n long, home long, visited array<long>"))
+    places = F.transform("visited", lambda visited: F.struct(F.lit(True).alias("visits"), visited.alias("branch")))
+    home = F.array(F.struct(F.lit(False).alias("visits"), F.col("home").alias("branch")))
+    present = dealt.select("word", "n", F.inline(F.concat(home, places)))
     needed = F.ceil(F.count("*") / MOST_TOGETHER).alias("parts")
-    parts = cut_lineage(dealt.where("not visits").groupBy("branch").agg(needed))
+    parts = cut_lineage(dealt.groupBy(F.col("home").alias("branch")).agg(needed))
     every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
     own = F.array(F.pmod(F.xxhash64("word"), F.col("parts")))
-    placed = dealt.join(parts, "branch").withColumn("part", F.explode(F.when(F.col("visits"), every).otherwise(own)))
+    placed = present.join(parts, "branch").withColumn("part", F.explode(F.when(F.col("visits"), every).otherwise(own)))
 
     def search(rows: Iterable[tuple]) -> Iterator[tuple]:
         for _, together in groupby(rows, itemgetter(0, 1)):
