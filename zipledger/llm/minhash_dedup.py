@@ -28,10 +28,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipledger.llm.batches import map_rows, read_documents, text_rows
+from zipledger.llm.repeats import packed_texts
 from zipledger.llm.set_links import DEVIATIONS, in_parts, link_similar
 from zipledger.operators.components import connected_components
 from zipledger.sources.storage import cut_lineage
@@ -142,12 +144,13 @@ def whole_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFr
     """``node`` and all ``values`` of the wanted sets, from the text of one document that has each."""
 
     def compute(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for node, text in rows:
-            yield node, shingle_hashes(text, shingle_words).tobytes()
+        decompressor = zstandard.ZstdDecompressor()
+        for node, packed in rows:
+            yield node, shingle_hashes(decompressor.decompress(packed), shingle_words).tobytes()
 
-    texts = text_rows(docs).withColumn("copy", F.xxhash64("text"))
+    texts = packed_texts(text_rows(docs).select("doc_id", F.xxhash64("text").alias("copy"), "text"))
     same = (texts["copy"] == wanted["copy"]) & texts["doc_id"].eqNullSafe(wanted["doc_id"])
-    found = texts.join(wanted, same).select("node", "text")
+    found = texts.join(wanted, same).select("node", "packed")
     return map_rows(found, compute, "node long, values binary").dropDuplicates(["node"])
 
 
