@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from zipledger.operators.compare import compare_reports
 from zipledger.plans import audits, details, publish, quality, reconcile, reports
+from zipledger.sources.export import REPORT_SCHEMA, read_report_csv, write_report_csv
 from zipledger.sources.tables import TableSet
 
 from .conftest import as_bag, rows_of, sample
@@ -79,6 +80,16 @@ def test_export_reads_back_the_report_row_for_row(spark, root, scratch_dir):
     assert again == exported
 
 
+@pytest.mark.parametrize("codes", [["1234\n", " 0\r\n1", 'a"b', "", "x,y", "\r", "00501"], []])
+def test_export_survives_any_postal_code(spark, scratch_dir, codes):
+    # Postal codes made up for the test.
+    rows = [(code, 1, None, None, "Line\nbreak") for code in codes]
+    report = spark.createDataFrame(rows, REPORT_SCHEMA).repartition(2)
+    write_report_csv(report, scratch_dir)
+    assert as_bag(rows_of(read_report_csv(spark, scratch_dir))) == as_bag(rows)
+    assert ",".join(REPORT_SCHEMA.names) in [row[0] for row in spark.read.text(scratch_dir).collect()]
+
+
 def test_all_reports_tags_the_four_reports(spark, root, scratch_dir):
     together = rows_of(publish.all_reports(spark, root, scratch_dir))
     for name, build in publish.REPORTS.items():

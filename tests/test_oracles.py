@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from zipledger.plans import audits, breakdowns, details, lookups, publish, quality, reconcile, reports, upserts
+from zipledger.plans import audits, breakdowns, details, loading, lookups, publish, quality, reconcile, reports, upserts
 from zipledger.plans.sql import oracle_statements
 from zipledger.sources.tables import TableSet
 
@@ -71,6 +71,8 @@ JOBS = {
     "reconcile_reports": lambda spark, root: reconcile.reconcile_report_frames(
         reports.report_combined(spark, root), reports.report_oltp(spark, root)
     ),
+    "load_sales_facts": lambda spark, root: loading.load_sales_facts(spark, root, tempfile.mkdtemp()),
+    "repair_postal_codes": lambda spark, root: loading.repair_postal_codes(spark, root, tempfile.mkdtemp()),
     "upsert_order_lines": lambda spark, root: upserts.current_order_lines(
         spark.read.parquet(f"{root}/order_detail.parquet")
     ),

@@ -102,6 +102,14 @@ def test_sums_without_buyers_are_not_shuffled_by_buyer(spark, job):
     assert not any("buyer" in key.lower() for key in exchange_keys(job(spark, sample("sf0.01"))))
 
 
+@pytest.mark.parametrize(
+    "job", [breakdowns.zip_distinct_buyers, breakdowns.repeat_buyer_rate_by_zip, breakdowns.zip_average_order_value]
+)
+def test_buyers_and_orders_are_counted_without_categories(spark, job):
+    keys = exchange_keys(job(spark, sample("sf0.01")))
+    assert keys and not any("category" in key.lower() or "state" in key.lower() for key in keys)
+
+
 def test_order_totals_read_only_the_columns_they_use(spark):
     formatted = formatted_plan(spark, audits.order_total_check(spark, sample("sf0.01")))
     schemas = [line for line in formatted.splitlines() if "ReadSchema" in line and "line_total" in line]

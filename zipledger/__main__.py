@@ -23,6 +23,7 @@ def _jobs():
         breakdowns,
         details,
         identity,
+        loading,
         lookups,
         models,
         publish,
@@ -33,7 +34,7 @@ def _jobs():
     )
 
     found = {}
-    for module in (reports, details, breakdowns, lookups, reconcile, publish, upserts, audits, quality,
+    for module in (reports, details, breakdowns, lookups, reconcile, publish, upserts, loading, audits, quality,
                    approximate, identity, models):
         for name in dir(module):
             value = getattr(module, name)

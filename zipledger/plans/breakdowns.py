@@ -55,8 +55,8 @@ def zip_distinct_buyers(spark: SparkSession, source) -> DataFrame:
 
     Lines without a ZIP form their own (null) group here.
     """
-    cells = combined_cells(_tables(spark, source))
-    return cells.groupBy("ZipCode").agg(F.count_distinct("buyer").alias("NumberofBuyers"))
+    lines = combined_lines(_tables(spark, source))
+    return lines.groupBy("ZipCode").agg(F.count_distinct("BuyerAlternateKey").alias("NumberofBuyers"))
 
 
 def zip_category_units(spark: SparkSession, source) -> DataFrame:
@@ -372,15 +372,17 @@ def territory_channel_revenue(spark: SparkSession, source) -> DataFrame:
 
 
 def repeat_buyer_rate_by_zip(spark: SparkSession, source) -> DataFrame:
-    """Share of each ZIP's buyers who placed two or more distinct orders."""
-    cells = combined_cells(_tables(spark, source), extra=["sales_order_number"]).where(
-        F.col("ZipCode").isNotNull()
-    )
+    """Share of each ZIP's buyers who placed two or more distinct orders.
+
+    A buyer has several orders if the smallest and the largest order number differ.
+    """
+    lines = combined_lines(_tables(spark, source), ["sales_order_number"]).where(F.col("ZipCode").isNotNull())
     # Lines without a buyer form a group too, so that their ZIP stays in the result.
-    orders = cells.groupBy("ZipCode", "buyer").agg(F.count_distinct("sales_order_number").alias("orders"))
-    per_zip = orders.groupBy("ZipCode").agg(
-        F.count("buyer").alias("buyers"),
-        F.count(F.when(F.col("orders") >= 2, F.col("buyer"))).alias("repeat_buyers"),
+    buyers = lines.groupBy("ZipCode", F.col("BuyerAlternateKey").alias("buyer")).agg(
+        (F.min("sales_order_number") < F.max("sales_order_number")).alias("repeats")
+    )
+    per_zip = buyers.groupBy("ZipCode").agg(
+        F.count("buyer").alias("buyers"), F.count(F.when(F.col("repeats"), F.col("buyer"))).alias("repeat_buyers")
     )
     return per_zip.select(
         "ZipCode",
@@ -394,12 +396,10 @@ def repeat_buyer_rate_by_zip(spark: SparkSession, source) -> DataFrame:
 
 def zip_average_order_value(spark: SparkSession, source) -> DataFrame:
     """Average revenue per order (not per line) in each ZIP."""
-    cells = combined_cells(_tables(spark, source), extra=["sales_order_number"]).where(
-        F.col("ZipCode").isNotNull()
-    )
-    per_zip = cells.groupBy("ZipCode").agg(
-        F.count_distinct("sales_order_number").alias("orders"),
-        F.sum("revenue").alias("revenue"),
+    lines = combined_lines(_tables(spark, source), ["sales_order_number"]).where(F.col("ZipCode").isNotNull())
+    orders = lines.groupBy("ZipCode", "sales_order_number").agg(F.sum("Revenue").alias("revenue"))
+    per_zip = orders.groupBy("ZipCode").agg(
+        F.count("sales_order_number").alias("orders"), F.sum("revenue").alias("revenue")
     )
     return per_zip.select(
         "ZipCode",

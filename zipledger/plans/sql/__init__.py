@@ -161,6 +161,8 @@ _PLAIN = [
     "quarantine_fact_lines",
     "validate_warehouse",
     "validate_oltp",
+    "load_sales_facts",
+    "repair_postal_codes",
 ]
 
 

@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipledger.sources.schemas import SCHEMAS
+from zipledger.sources.kept_tables import KeptTable
 from zipledger.sources.storage import cut_lineage, folder_tag, table_location
 from zipledger.sources.tables import as_tables
-from zipledger.sources.versions import VersionedTable, bucket_of
 
 ORDER_DETAIL_COLUMNS = [f.name for f in SCHEMAS["order_detail"].fields]
-LINE_BUCKETS = 64
 
 
 def newest_per_key(df: DataFrame, key: str, version: str, columns: list[str]) -> DataFrame:
@@ -63,37 +62,29 @@ def current_line_values(order_detail: DataFrame, *values: str) -> DataFrame:
     )
 
 
-def merge_order_lines(current: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Fold a batch of line changes into a current-lines table.
-
-    A kept row is replaced only by a later ``modified_date``; applying the
-    same batch again, or the batches in any split or order, gives the same
-    table because the merge is a maximum per key.
-    """
-    changes = changes.select(*ORDER_DETAIL_COLUMNS)
-    combined = changes if current is None else current.select(*ORDER_DETAIL_COLUMNS).unionByName(changes)
-    return current_order_lines(combined)
-
-
 def upsert_into_table(spark: SparkSession, changes: DataFrame, path: str) -> DataFrame:
     """Merge ``changes`` into the kept current-lines table at ``path``.
 
-    Only parts of the table with lines that really changed are rewritten, and
-    the old copy stays until the new one is complete.
+    A kept row is replaced only by a later ``modified_date``, so applying the
+    same batch again, or the batches in any split or order, gives the same
+    table.  Nothing is written when no line is newer than its kept row.
     """
-    table = VersionedTable(spark, path, bucket_of("sales_order_detail_id", buckets=LINE_BUCKETS))
-    current = table.read()
-    merged = merge_order_lines(current, changes)
-    changed = cut_lineage(merged if current is None else merged.exceptAll(current.select(*merged.columns)))
-    table.upsert(changed, ["sales_order_detail_id"])
-    stored = table.read()
-    return changed if stored is None else stored
+    table = KeptTable(spark, path)
+    current, newest = table.read(), current_order_lines(changes)
+    if current is None:
+        return table.write(newest)
+    kept = current.select("sales_order_detail_id", F.col("modified_date").alias("kept_date"))
+    later = F.col("kept_date").isNull() | (F.col("modified_date") > F.col("kept_date"))
+    newer = cut_lineage(newest.join(kept, "sales_order_detail_id", "left").where(later).select(*newest.columns))
+    return current if newer.isEmpty() else table.upsert(newer, ["sales_order_detail_id"])
 
 
 def upsert_order_lines(spark: SparkSession, source, path: str | None = None) -> DataFrame:
     """Merge the whole order_detail extract into the current-lines table.
 
-    Each input folder has a table of its own unless ``path`` names one.
+    Each input folder has a table of its own unless ``path`` names one.  Lines
+    that a later extract no longer holds stay in it; to start afresh, name a
+    new ``path``.
     """
     tables = as_tables(spark, source)
     if path is None:

@@ -73,6 +73,9 @@ def write_report_csv(report: DataFrame, folder: str) -> None:
             yield batch
 
     lines.mapInPandas(with_header, "value string").write.mode("overwrite").text(folder)
+    spark = report.sparkSession
+    if spark.read.text(folder).isEmpty():  # no rows, so no file has begun with the header yet
+        spark.createDataFrame([(header,)], "value string").coalesce(1).write.mode("append").text(folder)
 
 
 def read_report_csv(spark: SparkSession, folder: str, schema: T.StructType = REPORT_SCHEMA) -> DataFrame:
@@ -87,6 +90,7 @@ def read_report_csv(spark: SparkSession, folder: str, schema: T.StructType = REP
         reader.option("nullValue", _NULL_MARKER)
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
+        .option("multiLine", "true")
         .csv(folder)
     )
 

@@ -24,9 +24,9 @@ from zipledger.plans.lines import FACTS, warehouse_lines
 from zipledger.plans.quality import QUARANTINE_COLUMNS, first_failing_reason, missing_buyers
 from zipledger.plans.upserts import ORDER_DETAIL_COLUMNS
 from zipledger.sources.schemas import SCHEMAS, WAREHOUSE_TABLES
-from zipledger.sources.storage import cut_lineage, join_path
+from zipledger.sources.kept_tables import KeptTable
+from zipledger.sources.storage import join_path
 from zipledger.sources.tables import as_tables
-from zipledger.sources.versions import VersionedTable, bucket_of
 from zipledger.streaming.sources import read_stream, stream_checkpoint, stream_output, stream_session
 
 DIMENSIONS = tuple(name for name in WAREHOUSE_TABLES if not name.startswith("fact_"))
@@ -54,8 +54,6 @@ def _streamed_lines(spark: SparkSession, source: str, extra=()) -> DataFrame:
     )
 
 
-ZIP_BUCKETS = 64
-LINE_BUCKETS = 64
 REPORT_SCHEMA = (
     "ZipCode string, DistinctBuyers long, AverageAmountofTransactions decimal(23,4), "
     "TotalRevenue decimal(29,4), MostPopularProductCategory string"
@@ -70,7 +68,6 @@ def combined_report_query(
     checkpoint: str | None = None,
     output: str | None = None,
     state_partitions: int | None = None,
-    zip_buckets: int = ZIP_BUCKETS,
 ):
     """Start the query that keeps the combined ZIP report current.
 
@@ -79,25 +76,21 @@ def combined_report_query(
     store.  No watermark: late and out-of-order rows are never dropped.
 
     Update mode: a micro-batch emits only the cells it changed, with their
-    running totals.  The sink replaces those cells in a kept cells table, in
-    parts by a hash bucket of the ZIP, and rebuilds the report rows of just
-    the touched parts, so the work per batch follows what changed.  Earlier
-    copies stay until the new ones are complete, and replaying a batch writes
-    the same values.
+    running totals.  The sink puts them in place of the stored cells and
+    sums up the report anew from those, never from sales lines.  Earlier copies
+    stay until the new ones are complete, and replaying a batch writes the same
+    values.
     """
     spark = stream_session(spark, state_partitions)
     output = output or stream_output(spark, job, source, "report")
-    cells_table = VersionedTable(spark, join_path(output, "cells"), bucket_of("ZipCode", buckets=zip_buckets))
-    report_table = report_store(spark, output, zip_buckets)
+    cells_table, report_table = KeptTable(spark, join_path(output, "cells")), report_store(spark, output)
     lines = _streamed_lines(spark, source).where(F.col("ZipCode").isNotNull())
     cells = cells_from_lines(lines, buyer="BuyerAlternateKey")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         changed = batch.persist()
-        touched = cells_table.upsert(changed, ["ZipCode", "buyer", "category"])
-        if touched:
-            report = cut_lineage(summarize(cells_table.read(touched)))
-            report_table.upsert(report, ["ZipCode"])
+        stored = cells_table.upsert(changed, ["ZipCode", "buyer", "category"], batch_id)
+        report_table.write(summarize(stored), batch_id)
         changed.unpersist()
 
     writer = (
@@ -108,8 +101,8 @@ def combined_report_query(
     return _run(writer, trigger), output
 
 
-def report_store(spark: SparkSession, output: str, zip_buckets: int = ZIP_BUCKETS) -> VersionedTable:
-    return VersionedTable(spark, join_path(output, "zips"), bucket_of("ZipCode", buckets=zip_buckets))
+def report_store(spark: SparkSession, output: str) -> KeptTable:
+    return KeptTable(spark, join_path(output, "zips"))
 
 
 def read_report(spark: SparkSession, output: str) -> DataFrame:
@@ -153,8 +146,7 @@ def zip_daily_revenue_query(
     """Start the query maintaining revenue, units and lines per (ZIP, order day).
 
     Update mode: each micro-batch emits only the (ZIP, day) groups it
-    changed; the sink puts them in place of the stored ones, in parts by
-    month, so late rows for an old day touch one month of output.
+    changed; the sink puts them in place of the stored ones.
     """
     spark = stream_session(spark, state_partitions)
     job = "stream_zip_daily_revenue"
@@ -178,7 +170,7 @@ def zip_daily_revenue_query(
             F.col("units").cast("bigint").alias("units"),
             "lines",
         ).persist()
-        table.upsert(changed, ["ZipCode", "order_day"])
+        table.upsert(changed, ["ZipCode", "order_day"], batch_id)
         changed.unpersist()
 
     writer = (
@@ -189,8 +181,8 @@ def zip_daily_revenue_query(
     return _run(writer, trigger), output
 
 
-def daily_store(spark: SparkSession, output: str) -> VersionedTable:
-    return VersionedTable(spark, output, F.date_format("order_day", "yyyy-MM"))
+def daily_store(spark: SparkSession, output: str) -> KeptTable:
+    return KeptTable(spark, output)
 
 
 def stream_zip_daily_revenue(spark: SparkSession, source: str) -> DataFrame:
@@ -236,7 +228,7 @@ def order_upsert_query(
             "sales_order_detail_id",
             *[F.col(f"_row.{c}").alias(c) for c in ["modified_date", *others]],
         ).select(*ORDER_DETAIL_COLUMNS).persist()
-        table.upsert(touched, ["sales_order_detail_id"])
+        table.upsert(touched, ["sales_order_detail_id"], batch_id)
         touched.unpersist()
 
     writer = (
@@ -247,8 +239,8 @@ def order_upsert_query(
     return _run(writer, trigger), output
 
 
-def lines_store(spark: SparkSession, output: str) -> VersionedTable:
-    return VersionedTable(spark, output, bucket_of("sales_order_detail_id", buckets=LINE_BUCKETS))
+def lines_store(spark: SparkSession, output: str) -> KeptTable:
+    return KeptTable(spark, output)
 
 
 def current_lines(spark: SparkSession, output: str) -> DataFrame:
@@ -291,18 +283,18 @@ def quarantine_query(
         F.count(F.lit(1)).alias("_copies")
     )
 
-    stores = {name: fact_store(spark, output, name, columns) for name in ("clean", "quarantined")}
+    stores = {name: fact_store(spark, output, name) for name in ("clean", "quarantined")}
 
     def record(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         missing = missing_buyers(tables, batch, channel)
         checked = first_failing_reason(tables, batch, channel, missing).select(*columns, "_copies", "reason").persist()
-        stores["clean"].upsert(checked.where("reason is null").select(*columns), columns)
+        stores["clean"].upsert(checked.where("reason is null").select(*columns), columns, batch_id)
         failed = checked.where("reason is not null").select(*columns, "reason")
         later = checked.where("_copies > 1").select(*columns, (F.col("_copies") - 1).alias("_later"))
         copies = repeat_rows(later, "_later").withColumn("reason", F.lit("duplicate"))
         rows = failed.unionByName(copies.select(*columns, "reason")).persist()
-        stores["quarantined"].upsert(rows, columns)
+        stores["quarantined"].upsert(rows, columns, batch_id)
         rows.unpersist()
         checked.unpersist()
         batch.unpersist()
@@ -315,14 +307,14 @@ def quarantine_query(
     return _run(writer, trigger), output
 
 
-def fact_store(spark: SparkSession, output: str, name: str, columns: list[str]) -> VersionedTable:
-    return VersionedTable(spark, join_path(output, name), bucket_of(*columns, buckets=LINE_BUCKETS))
+def fact_store(spark: SparkSession, output: str, name: str) -> KeptTable:
+    return KeptTable(spark, join_path(output, name))
 
 
 def stored_facts(spark: SparkSession, output: str, name: str, channel: str) -> DataFrame:
     """The ``clean`` or ``quarantined`` rows so far, in the fact table's columns (and ``reason``)."""
     schema = SCHEMAS[FACTS[channel][0]]
-    rows = fact_store(spark, output, name, schema.names).read()
+    rows = fact_store(spark, output, name).read()
     if rows is None:
         rows = spark.createDataFrame([], schema)
         return rows if name == "clean" else rows.withColumn("reason", F.lit(None).cast("string"))

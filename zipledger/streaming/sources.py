@@ -67,7 +67,7 @@ INHERITED_SETTINGS = (
 
 # Bumped whenever a streaming query's state or output layout changes, so a
 # new layout never picks up state written by an incompatible earlier one.
-STATE_LAYOUT = 3
+STATE_LAYOUT = 4
 
 
 def _job_folder(spark: SparkSession, job: str, root: str) -> str:
