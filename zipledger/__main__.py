@@ -28,6 +28,7 @@ def _jobs():
         models,
         publish,
         quality,
+        recommendations,
         reconcile,
         reports,
         upserts,
@@ -35,7 +36,7 @@ def _jobs():
 
     found = {}
     for module in (reports, details, breakdowns, lookups, reconcile, publish, upserts, loading, audits, quality,
-                   approximate, identity, models):
+                   approximate, identity, models, recommendations):
         for name in dir(module):
             value = getattr(module, name)
             if (
