@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zipledger.llm.batches import map_rows
+from zipledger.sources.storage import cut_lineage
 
 # A task passes its counts on and starts afresh when it holds this many words.
 MOST_HELD = 500_000
@@ -17,6 +18,9 @@ MOST_HELD = 500_000
 def frequent_words(docs: DataFrame, limit: int) -> list[str]:
     """At most ``limit`` words, the most frequent first, counted over all texts.
 
+    Words of equal count are all among them or none is, so only the words
+    returned reach the driver.
+
     Tasks pass on partial counts of all their words, which are then added up.
     Words of over 24 characters and the empty one are left out.
     """
@@ -32,5 +36,10 @@ def frequent_words(docs: DataFrame, limit: int) -> list[str]:
 
     texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     totals = map_rows(texts, count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = totals.where("word != '' and length(word) <= 24").orderBy(F.desc("n"), "word").limit(limit)
-    return [row["word"] for row in top.collect()]
+    words = cut_lineage(totals.where("word != '' and length(word) <= 24"))
+    # Many words share a count, so the table of counts stays small, however many words there are.
+    so_far = F.sum("words").over(Window.orderBy(F.desc("n")))
+    counts = words.groupBy("n").agg(F.count("*").alias("words")).withColumn("so_far", so_far)
+    least = counts.where(F.col("so_far") <= limit).agg(F.min("n")).first()[0]
+    top = words.where(F.col("n") >= least).collect() if least is not None else []
+    return [row["word"] for row in sorted(top, key=lambda row: (-row["n"], row["word"]))]
