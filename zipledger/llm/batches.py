@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterable, Iterator
 
@@ -59,10 +60,23 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
                 buffer = []
         if buffer:
             yield packed(buffer)
+        release_memory()
 
     return df.mapInArrow(run, parsed)
 
 
+def release_memory() -> None:
+    """Return what a finished task no longer uses to the system.
+
+    Spark keeps its Python processes for later tasks, and without this each of
+    them would go on holding as much as its largest task needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim is not None:
+        trim(0)
+
+
 def ship_file(spark: SparkSession, name: str, content: bytes) -> str:
     """Give every executor its own copy of a small file; returns its name.
 
