@@ -45,7 +45,7 @@ SKETCH_VALUES = 128
 BUCKETS = 1 << 20
 # Values of buckets with so many more uses than the average are indexed last.
 CROWDED_USES = 5000
-LEAST_CHANCE = 1e-6
+LEAST_CHANCE = 1e-9
 
 
 def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:

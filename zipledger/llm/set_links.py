@@ -73,13 +73,18 @@ def in_parts(members: DataFrame, group: str) -> DataFrame:
     """The members of groups of two or more, with the ``part`` and ``partner`` they are compared in.
 
     Every two members of a group meet at least once.  A group of bounded size
-    is one part; a larger one is split, and its parts meet pair by pair.
+    is one part; a larger one is split, and its parts meet pair by pair.  Of
+    groups with the same members, one stands for all.
     ``members`` has ``node`` and ``held``, the number of values it brings.
     """
     needed = F.greatest(F.ceil(F.count("*") / MOST_SETS), F.ceil(F.sum("held") / MOST_VALUES))
-    totals = members.groupBy(group).agg(F.count("*").alias("members"), needed.alias("parts"))
+    # Two independent hashes tell which groups have the same members.
+    alike = [F.bit_xor(F.xxhash64("node")).alias("one"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("other")]
+    totals = members.groupBy(group).agg(F.count("*").alias("members"), needed.alias("parts"), *alike)
+    first = F.min(F.struct(group, "parts")).alias("first")
+    distinct = totals.where("members > 1").groupBy("members", "one", "other").agg(first)
     # Written out, so that Spark can split the join at groups that hold many members.
-    parts = cut_lineage(totals.where("members > 1").select(group, "parts"))
+    parts = cut_lineage(distinct.select("first.*"))
     own = F.pmod(F.xxhash64("node"), F.col("parts"))
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda part: part != F.col("own"))
     return (
