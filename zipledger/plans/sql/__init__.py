@@ -3,7 +3,7 @@
 The statements read the tables as views under their own names.  Tests run
 them with DuckDB and compare the results with the Spark jobs; they are a
 second, independent statement of each job's rules, written the plain
-relational way (line-grain joins, joins back, distinct counts).
+relational way (line-grain joins and distinct counts).
 """
 
 from __future__ import annotations
