@@ -14,7 +14,7 @@ from zipledger.llm.labelled_sample import held_out
 from zipledger.llm.quality_classifier import accepted_documents as classified
 from zipledger.llm.quality_classifier import quality_scores
 from zipledger.llm.quality_rules import accepted_documents as ruled
-from zipledger.llm.quality_rules import quality_verdicts, text_counts
+from zipledger.llm.quality_rules import quality_verdicts, text_counts, train_rules
 
 
 def labels_of(spark, folder):
@@ -41,6 +41,20 @@ def test_rules_reject_bad_and_keep_clean_documents(spark, folder):
     assert kept[1] > 0.97 and kept[0] < 0.2
 
 
+def test_only_sampled_documents_are_counted_for_training(spark, folder, monkeypatch):
+    plans = []
+
+    def collected(table):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return []
+
+    monkeypatch.setattr(type(spark.range(1)), "collect", collected)
+    train_rules(spark.read.parquet(f"{folder}/documents.parquet"), labels_of(spark, folder))
+    (plan,) = plans
+    assert plan.count("ArrowEvalPython") == 1
+    assert plan.index("ArrowEvalPython") < plan.index("Join")
+
+
 def brute_repeats(words: list[bytes], size: int = 8) -> int:
     windows = [tuple(words[at : at + size]) for at in range(len(words) - size + 1)]
     inside = {at + step for at, window in enumerate(windows) if windows.count(window) > 1 for step in range(size)}

@@ -33,17 +33,9 @@ from zipledger.llm.text_statistics import (
 
 FEWEST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
-COUNTS = (
-    "n_words",
-    "word_chars",
-    "n_symbols",
-    "n_dup_lines",
-    "n_repeat_words",
-    "n_distinct_words",
-    "n_capitals",
-    "n_exclamations",
-    "n_bars",
-)
+BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+FURTHER_COUNTS = ("n_distinct_words", "n_capitals", "n_exclamations", "n_bars")
+COUNTS = BASE_COUNTS + FURTHER_COUNTS
 
 
 def text_counts(text: bytes) -> tuple[int, ...]:
@@ -100,9 +92,10 @@ def base_failed() -> Column:
 
 def train_rules(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> list[Rule]:
     """Learn from at most ``rows`` labelled documents that pass the fixed rules."""
-    counted = counted_documents(labelled_sample(docs, labels, "quality", rows)).where(~base_failed())
-    chosen = counted.select("document.doc_id", "document.label", F.array(*shares()))
-    learnt = sorted(tuple(row) for row in chosen.collect())
+    counted = counted_documents(labelled_sample(docs, labels, "quality", rows))
+    # A filter on the counts would move below the join and count every document.
+    chosen = counted.select("document.doc_id", "document.label", F.array(*shares()), base_failed())
+    learnt = sorted(tuple(row[:3]) for row in chosen.collect() if not row[3])
     features = np.array([row[2] for row in learnt]).reshape(-1, len(shares()))
     return learn_rules(features, np.array([row[1] == 0 for row in learnt], bool))
 
@@ -122,5 +115,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder)
     rules = train_rules(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return counted_documents(docs.select("doc_id", "text")).select(
-        "document.doc_id", "counts.*", base_failed().alias("base_failed"), keeps(rules).alias("kept")
+        "document.doc_id",
+        *(f"counts.{name}" for name in BASE_COUNTS),
+        base_failed().alias("base_failed"),
+        keeps(rules).alias("kept"),
+        *(f"counts.{name}" for name in FURTHER_COUNTS),
     )
