@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, invented_texts, plain
 from zipledger.llm.gray_index import GrayIndex, gray_rank
-from zipledger.llm.simhash_dedup import close_fingerprints, fingerprint, near_duplicate_components, one_of_each
+from zipledger.llm.simhash_dedup import (
+    close_fingerprints,
+    fingerprint,
+    near_duplicate_components,
+    one_of_each,
+    whole_groups,
+)
 
 
 def components(values: list[int], limit: int = 3) -> list[int]:
@@ -56,6 +63,16 @@ def test_links_join_what_is_close_however_they_are_dealt(spark, most_together):
     assert labels == components(values)
 
 
+@pytest.mark.parametrize("rows", [1, 7, 1000])
+def test_groups_are_searched_whole(rows):
+    keys = np.repeat(np.arange(9), [1, 2, 30, 1, 5, 1, 1, 12, 2])
+    table = pa.table({"value": np.arange(len(keys)), "key": keys})
+    parts = list(whole_groups(iter(table.to_batches(max_chunksize=4)), rows))
+    assert np.concatenate([part[0] for part in parts]).tolist() == list(range(len(keys)))
+    assert sum(len(set(part[1].tolist())) for part in parts) == 9
+    assert list(whole_groups(iter([]), rows)) == []
+
+
 def test_index_finds_every_close_pair():
     values = np.array(sorted(set(clustered_prints(600))), np.uint64)
     values = values[np.argsort(gray_rank(values))]

@@ -36,6 +36,8 @@ HASH_SEED = 42
 SHINGLES_AT_ONCE = 100_000
 # Fingerprints with one block value that a single task compares.
 MOST_TOGETHER = 200_000
+# Fingerprints that a task gathers before it searches the groups complete so far.
+ROWS_AT_ONCE = 200_000
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -67,6 +69,31 @@ def document_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     return map_rows(text_rows(docs), compute, "doc_id long, simhash long")
 
 
+def starts_group(keys: list[np.ndarray]) -> np.ndarray:
+    """Whether each row differs from the one before it in any key."""
+    return np.append(True, np.logical_or.reduce([key[1:] != key[:-1] for key in keys]))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[list[np.ndarray]]:
+    """The columns of sorted batches in parts of about ``rows``, cut only where a key after the first column changes."""
+    held: list[pa.RecordBatch] = []
+    count = 0
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count < rows:
+            continue
+        columns = [column.to_numpy() for column in pa.Table.from_batches(held).columns]
+        last = int(np.flatnonzero(starts_group(columns[1:]))[-1])
+        if last:
+            yield [column[:last] for column in columns]
+        held = [pa.RecordBatch.from_arrays([pa.array(column[last:]) for column in columns], batch.schema.names)]
+        count = 0
+    columns = [column.to_numpy() for column in pa.Table.from_batches(held).columns] if held else []
+    if columns and len(columns[0]):
+        yield columns
+
+
 def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, most_together: int = MOST_TOGETHER) -> DataFrame:
     """Links ``src, dst`` that join all distinct ``simhash`` values within ``max_bits``, directly or in steps."""
     blocks = max_bits + 1
@@ -96,22 +123,19 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, most_togethe
     )
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [batch for batch in batches if batch.num_rows]
-        if not held:
-            return
-        simhash, *keys = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
-        simhash = simhash.view(np.uint64)
-        order = np.lexsort([gray_rank(simhash), *keys[::-1]])
-        simhash, keys = simhash[order], [key[order] for key in keys]
-        changes = np.append(False, np.logical_or.reduce([key[1:] != key[:-1] for key in keys]))
-        parents = np.arange(len(simhash))
-        for left, right in GrayIndex(simhash, np.cumsum(changes)).close_pairs(max_bits):
-            parents = join_sets(parents, left, right)
-        linked = np.flatnonzero(parents != np.arange(len(parents)))
-        ends = simhash.view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(ends[linked]), pa.array(ends[parents[linked]])], ["src", "dst"])
-
-    keyed = paired.repartition("block", "value", "part", "partner")
+        for simhash, *keys in whole_groups(batches):
+            simhash = simhash.view(np.uint64)
+            order = np.lexsort([gray_rank(simhash), *keys[::-1]])
+            simhash, keys = simhash[order], [key[order] for key in keys]
+            parents = np.arange(len(simhash))
+            for left, right in GrayIndex(simhash, np.cumsum(starts_group(keys))).close_pairs(max_bits):
+                parents = join_sets(parents, left, right)
+            linked = np.flatnonzero(parents != np.arange(len(parents)))
+            ends = simhash.view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(ends[linked]), pa.array(ends[parents[linked]])], ["src", "dst"])
+
+    group = ["block", "value", "part", "partner"]
+    keyed = paired.repartition(*group).sortWithinPartitions(*group)
     return keyed.mapInArrow(link, "src long, dst long").distinct()
 
 
