@@ -20,11 +20,11 @@ def vector_rows(count: int) -> list[tuple]:
     return rows + [(count + at, vector) for at, vector in enumerate(odd)] + [(None, [1.0] * 16), (7, [1.0] * 16)]
 
 
-@pytest.mark.parametrize("block_rows", [50_000, 150])
-def test_nearest_vectors_equal_a_full_search(spark, block_rows):
+@pytest.mark.parametrize("block_values", [3_200_000, 2400])
+def test_nearest_vectors_equal_a_full_search(spark, block_values):
     rows = vector_rows(600)
     table = usable_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id", "embedding")
-    found = nearest_vectors(table, table.where("id % 100 = 0 or id > 600"), 5, block_rows).collect()
+    found = nearest_vectors(table, table.where("id % 100 = 0 or id > 600"), 5, block_values).collect()
     candidates = [(at, np.array(v, np.float32).astype(float)) for at, v in rows[:600] + [rows[-1]]]
     for query in range(0, 600, 100):
         distances = sorted(
@@ -39,6 +39,18 @@ def test_nearest_vectors_equal_a_full_search(spark, block_rows):
     assert short == {(605, 606, 1.0), (606, 605, 1.0)}
 
 
+def test_long_vectors_go_in_smaller_blocks(spark):
+    vectors = np.random.default_rng(8).normal(size=(500, 768)).astype(np.float32)
+    rows = [(at, vector.tolist()) for at, vector in enumerate(vectors)]
+    table = usable_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id", "embedding")
+    assert table.schema["vector"].dataType.simpleString() == "array<float>"
+    found = nearest_vectors(table, table.where("id < 5"), 3, 100 * 768).orderBy("query_id", "rank").collect()
+    for query in range(5):
+        distances = np.sqrt(((vectors.astype(float) - vectors[query]) ** 2).sum(axis=1))
+        nearest = [at for at in np.argsort(distances).tolist() if at != query][:3]
+        assert [row["vec_id"] for row in found if row["query_id"] == query] == nearest
+
+
 def test_no_vectors(spark):
     table = usable_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"), "vec_id", "embedding")
     assert nearest_vectors(table, table).count() == 0

@@ -25,12 +25,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from zipledger.llm.batches import map_rows
 
 NEAREST = 10
 QUERY_EVERY = 100
-BLOCK_ROWS = 50_000
+# Components in one block: 50,000 vectors of 64 numbers.
+BLOCK_VALUES = 3_200_000
 TILE_ROWS = 4096
 TILE_QUERIES = 512
 # Products of 8-bit values up to this length add up exactly in single precision.
@@ -40,8 +42,9 @@ ROUNDING = 1e-5
 
 
 def usable_vectors(table: DataFrame, vector_id: str, vector: str) -> DataFrame:
-    """``id, vector, size`` of the rows that take part."""
-    values = F.col(vector).cast("array<double>")
+    """``id, vector, size`` of the rows that take part; single precision stays as it is."""
+    stored = table.schema[vector].dataType.elementType
+    values = F.col(vector) if isinstance(stored, FloatType) else F.col(vector).cast("array<double>")
 
     def unusable(value: Column) -> Column:
         return value.isNull() | F.isnan(value) | (F.abs(value) == float("inf"))
@@ -108,16 +111,20 @@ def nearest_in_block(
 
 
 def nearest_vectors(
-    vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, block_rows: int = BLOCK_ROWS
+    vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, block_values: int = BLOCK_VALUES
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the nearest vectors of each query, by Euclidean distance.
 
     Both tables have the columns of :func:`usable_vectors`.  Equal distances
-    rank by the smaller id.
+    rank by the smaller id.  A block holds about ``block_values`` components,
+    so longer vectors make blocks of fewer rows.
     """
     queries = queries.dropDuplicates(["id"])
-    row_blocks = max(1, math.ceil(vectors.count() / block_rows))
-    query_blocks = max(1, math.ceil(queries.count() / block_rows))
+
+    def blocks_of(table: DataFrame) -> int:
+        return max(1, math.ceil((table.agg(F.sum("size")).first()[0] or 0) / block_values))
+
+    row_blocks, query_blocks = blocks_of(vectors), blocks_of(queries)
 
     def everywhere(blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
@@ -134,9 +141,9 @@ def nearest_vectors(
         if len(asked) and len(block):
             found = nearest_in_block(
                 asked["id"].to_numpy(),
-                np.stack(asked["vector"].to_list()),
+                np.stack(asked["vector"].to_list()).astype(float),
                 block["id"].to_numpy(),
-                np.stack(block["vector"].to_list()),
+                np.stack(block["vector"].to_list()).astype(float),
                 nearest,
             )
         return pd.DataFrame(list(found), columns=["query_id", "vec_id", "score"]).astype(
