@@ -4,10 +4,18 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import sample
 from zipledger.llm.nearest_vectors import nearest_vectors, usable_vectors
-from zipledger.llm.url_filter import UrlRule, judge_urls, url_verdicts, with_host_and_path, with_rule
+from zipledger.llm.url_filter import (
+    UrlRule,
+    accuracy_on_unseen_rules,
+    judge_urls,
+    url_verdicts,
+    with_host_and_path,
+    with_rule,
+)
 
 
 def vector_rows(count: int) -> list[tuple]:
@@ -87,15 +95,33 @@ def test_unmatched_addresses_are_judged_like_similar_ones(spark):
 
 
 def test_suffixes_outside_the_training_sample_are_known(spark):
-    # Invented suffixes of the same letters, so that only their statistics tell them apart.
-    rules = (UrlRule("a.abcd", "/", "allow"), UrlRule("a.dcba", "/", "block"), UrlRule("a.bdac", "/", "block"))
-    hosts = ["a.abcd"] * 2000 + ["a.dcba"] * 1000 + ["a.bdac"] * 30 + ["b.bdac", "b.abcd"]
+    # Invented suffixes of the same letters, so that only other rules' verdicts on them tell them apart.
+    verdicts = {"abcd": "allow", "dcba": "block", "bdac": "block"}
+    rules = tuple(UrlRule(f"{site}.{suffix}", "/", verdicts[suffix]) for suffix in verdicts for site in "xyz")
+    copies = {"abcd": 700, "dcba": 350, "bdac": 10}
+    hosts = [rule.host for rule in rules for _ in range(copies[rule.host[2:]])] + ["b.bdac", "b.abcd"]
     pages = [(at, f"http://{host}/{at % 1000:04}") for at, host in enumerate(hosts)]
     judged = judge_urls(spark.createDataFrame(pages, "page_id long, url string"), rules, 30)
     found = {row["host"]: row["verdict"] for row in judged.where("rule is null").collect()}
     assert found == {"b.bdac": "block", "b.abcd": "allow"}
 
 
+def test_one_rule_does_not_decide_for_its_whole_suffix(spark):
+    judged = url_verdicts(spark, sample("sf0.1")).where("rule is null")
+    suffix = F.substring_index("host", ".", -1)
+    kinds = judged.groupBy(suffix.alias("suffix")).agg(F.count_distinct("verdict").alias("verdicts")).collect()
+    assert {row["suffix"]: row["verdicts"] for row in kinds} == {"com": 2, "org": 2}
+
+
+def test_trees_carry_over_to_rules_they_have_not_seen(spark):
+    # Invented addresses: what is blocked has long hosts with hyphens under every suffix.
+    rules = [UrlRule(f"{site}.{suffix}", "/", "allow") for suffix in ("aa", "bb") for site in ("news", "shop")]
+    rules += [UrlRule(f"win-free-{site}.{suffix}", "/", "block") for suffix in ("aa", "bb") for site in ("bets", "cash")]
+    pages = [(at, f"http://{rules[at % 8].host}/{at}") for at in range(800)]
+    shares = accuracy_on_unseen_rules(spark.createDataFrame(pages, "page_id long, url string"), tuple(rules))
+    assert min(shares.values()) > 0.9
+
+
 def test_addresses_without_both_verdicts(spark):
     pages = spark.createDataFrame([(1, "http://a.net/"), (2, "http://b.de/"), (3, None)], "page_id long, url string")
     assert {row["page_id"]: row["verdict"] for row in judge_urls(pages).collect()} == dict.fromkeys((1, 2, 3), "block")

@@ -17,6 +17,18 @@ def held_out(doc_id: Column | str) -> Column:
     return F.crc32(digits) % FOLDS == 0
 
 
+def lowest_hashes(table: DataFrame, keys: list[str], rows: int, total: int) -> DataFrame:
+    """The ``rows`` of a table of ``total`` rows whose keys have the smallest hashes.
+
+    Rows that are almost surely not among them are left out first, so that
+    tasks sort and pass on little more than ``rows`` together.
+    """
+    hashed = F.xxhash64(*keys)
+    share = (1.2 * rows + 1000) / max(total, 1)
+    near = table if share >= 1 else table.where(hashed < int(share * 2**64) - 2**63)
+    return near.orderBy(hashed, *keys).limit(rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int = SAMPLE_ROWS) -> DataFrame:
     """``doc_id, text, label`` of at most ``rows`` labelled documents outside the held-out fifth.
 
@@ -27,8 +39,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int =
     agreed = known.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.min(label).cast("int").alias("label"), F.max(label).cast("int").alias("highest")
     )
-    chosen = (
-        agreed.where("label = highest").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("doc_id", "label")
-    )
+    usable = agreed.where("label = highest").select("doc_id", "label")
+    chosen = lowest_hashes(usable, ["doc_id"], rows, usable.count())
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.join(F.broadcast(chosen), "doc_id")

@@ -1,9 +1,10 @@
-"""Removing passages of words that the corpus repeats, by doubling lengths.
+"""Removing passages of words that the corpus repeats, found by hashing windows.
 
-Strings of 9 words are compared first.  Only where one occurs again is the
-comparison extended to twice the length, and again, up to passages of 35
-words; most of the corpus drops out at the first length.  :mod:`repeats` has
-the steps.
+Every window of 35 words is marked by the smallest hash of the strings of 9
+words in it, and whole stretches of windows with one mark are compared first.
+Only where those leave it open are strings compared at 9, 18 and then 35
+words, each length only where the shorter one occurs again.  :mod:`repeats`
+has the steps.
 
 Words are what ASCII white space separates, compared unchanged.  A null text
 has none.  Texts shorter than a passage are kept whole.  Further columns are

@@ -2,11 +2,16 @@
 
 A list of rules decides for the hosts it names.  Addresses without a rule are
 judged by gradient-boosted trees on lexical features: length, depth, shares
-of digits and hyphens, character entropy, number of parameters, and how often
-addresses with the same host suffix are blocked.  The trees are trained on
-addresses that the rules label.  Everything runs as built-in functions and
+of digits and hyphens, character entropy, number of parameters, how common
+the host suffix is, and how often other rules block it.  The trees are trained
+on addresses that the rules label.  Everything runs as built-in functions and
 Spark ML on the executors.
 
+A rule often names a suffix, so a share of blocked addresses that counted it
+would only repeat the rule, and every other address of that suffix would get
+its verdict.  So an address is never described by its own rule, and a suffix
+counts as often blocked or allowed only where several rules say so.
+
 A null or malformed address has an empty host and path, matches no rule and
 is judged by the trees.  Repeated rows are each judged, further columns are
 ignored, an empty table gives an empty result.  If the labelled addresses do
@@ -24,14 +29,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipledger.functions.sizing import SMALL_DIMENSION_ROWS, broadcast_if
+from zipledger.llm.labelled_sample import lowest_hashes
 from zipledger.sources.storage import cut_lineage
 
 BLOCK, ALLOW = "block", "allow"
 TRAINING_ROWS = 20_000
 TREES = 12
 TREE_DEPTH = 4
-# Labelled addresses' weight against the overall share of blocked ones.
-SUFFIX_PRIOR = 10
+# Rules that must have labelled a suffix before their verdicts describe it.
+FEWEST_RULES = 2
 
 
 @dataclass(frozen=True)
@@ -68,7 +74,7 @@ FEATURES = (
     "has_fragment",
     "is_secure",
     "suffix_blocked",
-    "suffix_seen",
+    "suffix_rarity",
 )
 
 
@@ -120,37 +126,72 @@ def with_lexical_features(pages: DataFrame) -> DataFrame:
     )
 
 
-def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """``page_id, host, path, rule, verdict`` of every page.
-
-    How often a suffix is blocked is counted on all pages that a rule labels.
-    The trees are fitted on at most ``training_rows`` of them, picked by a
-    hash of the address.
-    """
-    described = with_lexical_features(with_rule(with_host_and_path(pages.select("page_id", "url")), rules))
-    labelled = described.where("rule is not null").withColumn("label", (F.col("rule_verdict") == BLOCK).cast("double"))
-    counts = cut_lineage(labelled.groupBy("suffix").agg(F.sum("label").alias("blocked"), F.count("*").alias("pages")))
-    share = counts.agg(F.sum("blocked") / F.sum("pages")).first()[0]
-    if share in (None, 0, 1):
-        unmatched = F.lit(BLOCK if share == 1 else ALLOW)
-        return described.select("page_id", "host", "path", "rule", F.coalesce("rule_verdict", unmatched).alias("verdict"))
-
-    sample = cut_lineage(labelled.orderBy(F.xxhash64("url"), "page_id").limit(training_rows).drop("url", "path"))
-    statistics = counts.select(
+def described_pages(pages: DataFrame, rules: tuple[UrlRule, ...]) -> DataFrame:
+    """Pages with host, path, matching ``rule`` (empty without one), its ``label`` (1: block) and all features."""
+    described = with_lexical_features(with_rule(with_host_and_path(pages), rules)).withColumns(
+        {"rule": F.coalesce("rule", F.lit("")), "label": (F.col("rule_verdict") == BLOCK).cast("double")}
+    )
+    by_rule = described.groupBy("suffix", "rule").agg(F.count("*").alias("pages"), F.sum("label").alias("blocked"))
+    counts = cut_lineage(by_rule)
+    ruled = F.col("rule") != ""
+    suffixes = counts.groupBy("suffix").agg(
+        F.sum("pages").alias("all_pages"),
+        F.coalesce(F.sum(F.when(ruled, F.col("pages"))), F.lit(0)).alias("ruled_pages"),
+        F.coalesce(F.sum("blocked"), F.lit(0)).alias("ruled_blocked"),
+        F.count_if(ruled).alias("rules"),
+    )
+    total = counts.agg(F.sum("pages")).first()[0] or 0
+    own = ruled.cast("int")
+    others_blocked = (F.col("ruled_blocked") - F.coalesce("blocked", F.lit(0))) / (
+        F.col("ruled_pages") - own * F.col("pages")
+    )
+    statistics = counts.join(suffixes, "suffix").select(
         "suffix",
-        ((F.col("blocked") + SUFFIX_PRIOR * share) / (F.col("pages") + SUFFIX_PRIOR)).alias("suffix_blocked"),
-        F.log1p("pages").alias("suffix_seen"),
+        "rule",
+        F.when(F.col("rules") - own >= FEWEST_RULES, others_blocked).otherwise(0.5).alias("suffix_blocked"),
+        F.floor(F.log10(F.lit(total) / F.col("all_pages"))).cast("double").alias("suffix_rarity"),
     )
-    suffixes = broadcast_if(statistics, counts.count() <= SMALL_DIMENSION_ROWS)
+    return described.join(broadcast_if(statistics, counts.count() <= SMALL_DIMENSION_ROWS), ["suffix", "rule"])
+
 
-    def assembled(rows: DataFrame) -> DataFrame:
-        known = rows.join(suffixes, "suffix", "left").fillna({"suffix_blocked": share, "suffix_seen": 0.0})
-        return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known)
+def assembled(described: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(described)
 
+
+def with_learned_verdict(described: DataFrame, labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """Add the ``learned`` verdict of trees fitted on at most ``training_rows`` of the labelled pages."""
+    blocked, known = labelled.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
+    if blocked in (0, known):
+        return described.withColumn("learned", F.lit(BLOCK if blocked else ALLOW))
+    examples = labelled.select("url", "page_id", "label", *FEATURES)
+    sample = cut_lineage(lowest_hashes(examples, ["url", "page_id"], training_rows, known))
     trees = GBTClassifier(maxIter=TREES, maxDepth=TREE_DEPTH, seed=7).fit(assembled(sample))
-    judged = trees.transform(assembled(described))
-    learned = F.when(F.col("prediction") == 1, BLOCK).otherwise(ALLOW)
-    return judged.select("page_id", "host", "path", "rule", F.coalesce("rule_verdict", learned).alias("verdict"))
+    return trees.transform(assembled(described)).withColumn(
+        "learned", F.when(F.col("prediction") == 1, BLOCK).otherwise(ALLOW)
+    )
+
+
+def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """``page_id, host, path, rule, verdict`` of every page.
+
+    Suffixes are counted on all pages.  The trees are fitted on at most
+    ``training_rows`` pages that a rule labels, picked by a hash of the address.
+    """
+    described = described_pages(pages.select("page_id", "url"), rules)
+    judged = with_learned_verdict(described, described.where("rule <> ''"), training_rows)
+    rule, verdict = F.nullif("rule", F.lit("")), F.coalesce("rule_verdict", "learned")
+    return judged.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"))
+
+
+def accuracy_on_unseen_rules(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> dict[str, float]:
+    """For each rule, the share of its pages that trees trained on all other rules' pages judge as it does."""
+    described = described_pages(pages.select("page_id", "url"), rules)
+    shares = {}
+    for rule in rules:
+        own, others = described.where(F.col("rule") == rule.name), described.where(~F.col("rule").isin("", rule.name))
+        agreed = (F.col("learned") == F.col("rule_verdict")).cast("double")
+        shares[rule.name] = with_learned_verdict(own, others).agg(F.avg(agreed)).first()[0]
+    return shares
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
