@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from zipledger.plans import audits, breakdowns, details, loading, lookups, publish, quality, reconcile, reports, upserts
+from zipledger.plans import audits, breakdowns, details, loading, lookups, prices, publish, quality, reconcile, reports, upserts
 from zipledger.plans.sql import oracle_statements
 from zipledger.sources.tables import TableSet
 
@@ -41,6 +41,7 @@ JOBS = {
     "bill_to_vs_home_zip": lookups.bill_to_vs_home_zip,
     "current_products": upserts.current_products,
     "price_check": audits.price_check,
+    "price_in_force": prices.price_in_force,
     "reconcile_order_lines": audits.reconcile_order_lines,
     "country_filter_audit": audits.country_filter_audit,
     "category_pair_support": breakdowns.category_pair_support,

@@ -20,12 +20,14 @@ def _jobs():
     from zipledger.plans import (
         approximate,
         audits,
+        baskets,
         breakdowns,
         details,
         identity,
         loading,
         lookups,
         models,
+        prices,
         publish,
         quality,
         recommendations,
@@ -36,7 +38,7 @@ def _jobs():
 
     found = {}
     for module in (reports, details, breakdowns, lookups, reconcile, publish, upserts, loading, audits, quality,
-                   approximate, identity, models, recommendations):
+                   approximate, identity, models, recommendations, baskets, prices):
         for name in dir(module):
             value = getattr(module, name)
             if (
@@ -69,7 +71,8 @@ def main(argv: list[str] | None = None) -> int:
 
     stream = commands.add_parser("stream", help="keep a streaming job running")
     stream.add_argument(
-        "job", choices=["stream_combined_report", "stream_zip_daily_revenue", "stream_order_upsert"]
+        "job",
+        choices=["stream_combined_report", "stream_zip_daily_revenue", "stream_order_upsert", "late_shipment_alerts"],
     )
     stream.add_argument("--tables", required=True)
     stream.add_argument("--every", default="1 minute", help="micro-batch interval")
@@ -104,11 +107,13 @@ def main(argv: list[str] | None = None) -> int:
         print(f"tables written to database {args.database}")
     else:
         from zipledger.streaming import jobs as streams
+        from zipledger.streaming.shipments import late_shipment_query
 
         start = {
             "stream_combined_report": streams.combined_report_query,
             "stream_zip_daily_revenue": streams.zip_daily_revenue_query,
             "stream_order_upsert": streams.order_upsert_query,
+            "late_shipment_alerts": late_shipment_query,
         }[args.job]
         query, output = start(spark, args.tables, trigger={"processingTime": args.every})
         print(f"{args.job} running; output in {output}")

@@ -163,6 +163,8 @@ _PLAIN = [
     "validate_oltp",
     "load_sales_facts",
     "repair_postal_codes",
+    "price_in_force",
+    "late_shipment_alerts",
 ]
 
 

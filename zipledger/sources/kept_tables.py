@@ -69,3 +69,14 @@ class KeptTable:
             same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"new_{key}")) for key in keys))
             rows = existing.join(new, same, "left_anti").select(*changed.columns).unionByName(changed)
         return self.write(rows, batch)
+
+
+class KeptLog(KeptTable):
+    """A table to which batches only add.  Each has its own rows; a repeated batch replaces them."""
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        newest = {batch_of(name): name for name in self.complete() if before is None or batch_of(name) < before}
+        return self.spark.read.parquet(*(join_path(self.path, name) for name in newest.values())) if newest else None
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        rows.write.parquet(join_path(self.path, f"{batch:012}-{time.time_ns():020}"))

@@ -33,7 +33,7 @@ DIMENSIONS = tuple(name for name in WAREHOUSE_TABLES if not name.startswith("fac
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _run(writer, trigger: dict | None):
+def run_query(writer, trigger: dict | None):
     query = writer.trigger(**(trigger or AVAILABLE_NOW)).start()
     if (trigger or AVAILABLE_NOW).get("availableNow") or (trigger or {}).get("once"):
         query.awaitTermination()
@@ -98,7 +98,7 @@ def combined_report_query(
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint or stream_checkpoint(spark, job, source))
     )
-    return _run(writer, trigger), output
+    return run_query(writer, trigger), output
 
 
 def report_store(spark: SparkSession, output: str) -> KeptTable:
@@ -178,7 +178,7 @@ def zip_daily_revenue_query(
         .foreachBatch(merge)
         .option("checkpointLocation", checkpoint or stream_checkpoint(spark, job, source))
     )
-    return _run(writer, trigger), output
+    return run_query(writer, trigger), output
 
 
 def daily_store(spark: SparkSession, output: str) -> KeptTable:
@@ -236,7 +236,7 @@ def order_upsert_query(
         .foreachBatch(record)
         .option("checkpointLocation", checkpoint or stream_checkpoint(spark, job, source))
     )
-    return _run(writer, trigger), output
+    return run_query(writer, trigger), output
 
 
 def lines_store(spark: SparkSession, output: str) -> KeptTable:
@@ -304,7 +304,7 @@ def quarantine_query(
         .foreachBatch(record)
         .option("checkpointLocation", checkpoint or stream_checkpoint(spark, job, source))
     )
-    return _run(writer, trigger), output
+    return run_query(writer, trigger), output
 
 
 def fact_store(spark: SparkSession, output: str, name: str) -> KeptTable:
