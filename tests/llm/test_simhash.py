@@ -63,6 +63,15 @@ def test_links_join_what_is_close_however_they_are_dealt(spark, most_together):
     assert labels == components(values)
 
 
+def test_groups_are_gathered_over_batches_without_nulls():
+    schema = pa.schema([pa.field("value", pa.int64()), pa.field("key", pa.int32(), nullable=False)])
+    table = pa.table([range(40), [at // 5 for at in range(40)]], schema=schema)
+    parts = list(whole_groups(iter(table.to_batches(max_chunksize=4)), 7))
+    assert len(parts) > 1
+    assert np.concatenate([part[0] for part in parts]).tolist() == list(range(40))
+    assert sum(len(set(part[1].tolist())) for part in parts) == 8
+
+
 @pytest.mark.parametrize("rows", [1, 7, 1000])
 def test_groups_are_searched_whole(rows):
     keys = np.repeat(np.arange(9), [1, 2, 30, 1, 5, 1, 1, 12, 2])

@@ -87,7 +87,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) ->
         last = int(np.flatnonzero(starts_group(columns[1:]))[-1])
         if last:
             yield [column[:last] for column in columns]
-        held = [pa.RecordBatch.from_arrays([pa.array(column[last:]) for column in columns], batch.schema.names)]
+        held = [pa.RecordBatch.from_arrays([pa.array(column[last:]) for column in columns], schema=batch.schema)]
         count = 0
     columns = [column.to_numpy() for column in pa.Table.from_batches(held).columns] if held else []
     if columns and len(columns[0]):
