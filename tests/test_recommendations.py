@@ -11,7 +11,11 @@ from zipledger.plans.recommendations import (
     DEFAULT_CUTOFF,
     RECOMMENDATION_TABLES,
     buyers_reached,
+    companion_lists,
     companions,
+    dealt_by,
+    known_to_buyers,
+    popular_products,
     product_recommendations,
     purchases,
     recommend,
@@ -53,10 +57,11 @@ def made_up_sales(spark):
     return spark.createDataFrame(rows, "buyer string, product string, sales_order_number string, order_date timestamp")
 
 
-def test_companions_lead_and_every_new_product_follows(spark):
+@pytest.mark.parametrize("dealing", [{}, {"purchases_at_once": 2}, {"purchases_at_once": 2, "most_broadcast": 0}])
+def test_companions_lead_and_every_new_product_follows(spark, dealing):
     sales = made_up_sales(spark)
     assert ("a", "b", pytest.approx(2 / 3)) in rows_of(companions(sales))
-    lists, most_bought = recommend(sales, 10)
+    lists, most_bought = recommend(sales, 10, **dealing)
     given: dict[str, str] = {}
     for buyer, _, product in sorted(rows_of(lists)):
         given[buyer] = given.get(buyer, "") + product
@@ -64,6 +69,24 @@ def test_companions_lead_and_every_new_product_follows(spark):
     assert sorted(rows_of(most_bought)) == sorted(rows_of(lists))
 
 
+def test_a_product_that_everyone_has_is_spread_over_tasks(spark):
+    # Buyers made up for the test: all have c, every other one also has d.
+    bought = spark.range(2000).selectExpr("string(id) AS buyer", "explode(IF(id % 2 = 0, array('c', 'd'), array('c'))) AS product")
+    near = spark.createDataFrame([("c", "d", 0.5), ("d", "c", 1.0)], "product string, companion string, chance double")
+    lists = companion_lists(bought, known_to_buyers(near, popular_products(bought)), 10, 16, True)
+    tasks = rows_of(lists.groupBy(F.spark_partition_id()).count())
+    assert sum(rows for _, rows in tasks) == 1000
+    assert len(tasks) == 16 and max(rows for _, rows in tasks) < 200
+
+
+def test_tasks_grow_in_number_not_in_size(spark):
+    for rows in (100, 1000):
+        dealt = dealt_by(spark.range(rows).selectExpr("id % 500 AS buyer"), "buyer", 50)
+        assert dealt.rdd.getNumPartitions() == rows // 50 + 1
+        places = dealt.withColumn("task", F.spark_partition_id()).distinct()
+        assert places.count() == places.select("buyer").distinct().count()
+
+
 def test_reach_counts_buyers_once(spark):
     lists = spark.createDataFrame([("x", 1, "d"), ("x", 2, "e"), ("y", 1, "d")], "buyer string, rank int, product_alternate_key string")
     later = spark.createDataFrame([("x", "d"), ("x", "e"), ("y", "e"), ("q", "d")], "buyer string, product string")
