@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -13,6 +14,7 @@ from zipledger.plans import audits, details, publish, quality, reconcile, report
 from zipledger.sources.export import REPORT_SCHEMA, read_report_csv, write_report_csv
 from zipledger.sources.tables import TableSet
 
+from .builders import table, table_set
 from .conftest import as_bag, rows_of, sample
 
 
@@ -44,6 +46,32 @@ def test_quarantine_and_clean_rows_add_up_to_the_input(spark, root, scratch_dir)
         assert clean.count() == clean.distinct().count()
 
 
+@pytest.mark.parametrize("few_products", [True, False])
+def test_first_failing_reason_with_null_missing_and_repeated_keys(spark, monkeypatch, few_products):
+    monkeypatch.setattr(quality, "product_sizes", lambda _: {"hierarchy": few_products})
+    products = [(1, 10), (1, 10), (2, None), (3, 99), (4, 11)]
+    tables = table_set(spark, {
+        "dim_product": [{"product_key": key, "product_subcategory_key": sub} for key, sub in products],
+        "dim_product_subcategory": [
+            {"product_subcategory_key": 10, "product_category_key": 5}, {"product_subcategory_key": 11}
+        ],
+        "dim_product_category": [{"product_category_key": 5}],
+        "dim_customer": [{"customer_key": 7}, {"customer_key": 7}],
+        "dim_sales_territory": [{"sales_territory_key": 3}],
+    })
+    expected = {
+        (1, 7, 3): None, (None, 7, 3): "orphan_product", (8, None, None): "orphan_product", (2, 7, 3): "no_category",
+        (3, 7, 3): "no_category", (4, 8, 3): "no_category", (1, None, 3): "orphan_buyer", (1, 8, None): "orphan_buyer",
+        (1, 7, None): "orphan_territory", (1, 7, 4): "orphan_territory",
+    }
+    names = ("product_key", "customer_key", "sales_territory_key")
+    rows = table(spark, "fact_internet_sales", [
+        {**dict(zip(names, keys)), "order_quantity": 1, "sales_amount": Decimal(1)} for keys in expected
+    ])
+    checked = quality.first_failing_reason(tables, rows, "internet", quality.missing_buyers(tables, rows, "internet"))
+    assert as_bag(rows_of(checked.select(*names, "reason"))) == as_bag([(*keys, why) for keys, why in expected.items()])
+
+
 def test_swapping_report_sides_swaps_columns_and_negates_deltas(spark, root):
     left = reports.report_internet(spark, root)
     right = reports.report_reseller(spark, root)

@@ -7,7 +7,8 @@ import re
 import pytest
 
 from zipledger.operators import dimensions
-from zipledger.plans import approximate, audits, breakdowns, lookups, reconcile, reports, upserts
+from zipledger.plans import approximate, audits, breakdowns, lookups, quality, reconcile, reports, upserts
+from zipledger.sources.tables import TableSet
 
 from .conftest import sample
 
@@ -114,3 +115,11 @@ def test_order_totals_read_only_the_columns_they_use(spark):
     formatted = formatted_plan(spark, audits.order_total_check(spark, sample("sf0.01")))
     schemas = [line for line in formatted.splitlines() if "ReadSchema" in line and "line_total" in line]
     assert schemas and not any("unit_price" in line or "product_id" in line for line in schemas)
+
+
+@pytest.mark.parametrize("channel, fact", [("internet", "fact_internet_sales"), ("reseller", "fact_reseller_sales")])
+def test_checked_fact_rows_are_not_shuffled_to_their_products(spark, channel, fact):
+    tables = TableSet(spark, sample("sf0.01"))
+    missing = quality.missing_buyers(tables, tables[fact], channel)
+    checked = quality.first_failing_reason(tables, tables[fact], channel, missing)
+    assert "SortMergeJoin" not in plan_text(checked)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zipledger.functions.sizing import SMALL_DIMENSION_ROWS, bounded_frames, broadcast_if
-from zipledger.operators.dimensions import BUYER_SOURCES, product_hierarchy
+from zipledger.operators.dimensions import BUYER_SOURCES, product_hierarchy, product_sizes
 from zipledger.operators.repeat import repeat_rows
 from zipledger.plans.lines import FACTS
 from zipledger.plans.upserts import current_line_values
@@ -285,15 +285,14 @@ def first_failing_reason(tables, rows: DataFrame, channel: str, missing: DataFra
 
     Order: null_quantity, null_amount, orphan_product, no_category,
     orphan_buyer, orphan_territory.  ``missing`` comes from :func:`missing_buyers`.
+    Complete products are broadcast while proven few: joins make Spark's own
+    estimate of their size too large, and it would shuffle all rows instead.
     """
     _, buyer_fk = FACTS[channel]
-    complete = product_hierarchy(tables).select(F.col("product_key").alias("_complete_key"))
+    complete = product_hierarchy(tables).select(F.col("product_key").alias("_complete_key")).distinct()
+    complete = broadcast_if(complete.withColumn("_complete", F.lit(True)), product_sizes(tables)["hierarchy"])
     flagged = _flag_keys(rows, "product_key", tables["dim_product"], "product_key", "_orphan_product")
-    flagged = flagged.join(
-        complete.distinct().withColumn("_complete", F.lit(True)),
-        flagged["product_key"] == F.col("_complete_key"),
-        "left",
-    ).drop("_complete_key")
+    flagged = flagged.join(complete, flagged["product_key"] == F.col("_complete_key"), "left").drop("_complete_key")
     flagged = flagged.join(missing, flagged[buyer_fk] == missing["missing_buyer"], "left")
     flagged = _flag_keys(
         flagged, "sales_territory_key", tables["dim_sales_territory"], "sales_territory_key", "_orphan_territory"
