@@ -175,12 +175,13 @@ def test_repeat_rows_expands_hot_rows_in_chunks(spark):
     assert counts == {"hot": 2500, "cold": 1, None: 3}
 
 
-def test_positions_within_a_hot_group_are_one_to_n(spark):
+@pytest.mark.parametrize("large_group", [1, 1000, 100_000])
+def test_positions_within_a_hot_group_are_one_to_n(spark, large_group):
     from zipledger.operators.ranking import position_within
 
-    rows = [(1, i) for i in range(5000)] + [(2, 7), (2, 3), (None, 1), (3, 10)]
+    rows = [(1, i) for i in range(5000)] + [(2, 7), (2, 3), (None, 1), (None, 5), (3, 10)]
     df = spark.createDataFrame(rows, "g long, k long").repartition(7)
-    got = position_within(df, "g", "k").collect()
+    got = position_within(df, "g", "k", large_group=large_group).collect()
     by_group: dict = {}
     for g, k, p in got:
         by_group.setdefault(g, []).append((k, p))

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from zipledger.operators import dimensions
-from zipledger.plans import approximate, audits, breakdowns, lookups, quality, reconcile, reports, upserts
+from zipledger.plans import approximate, audits, breakdowns, loading, lookups, quality, reconcile, reports, upserts
 from zipledger.sources.tables import TableSet
 
 from .conftest import sample
@@ -123,3 +123,13 @@ def test_checked_fact_rows_are_not_shuffled_to_their_products(spark, channel, fa
     missing = quality.missing_buyers(tables, tables[fact], channel)
     checked = quality.first_failing_reason(tables, tables[fact], channel, missing)
     assert "SortMergeJoin" not in plan_text(checked)
+
+
+def test_order_lines_are_shuffled_once_to_be_numbered_and_meet_their_headers(spark):
+    tables = TableSet(spark, sample("sf0.01"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        by = exchange_keys(loading.sales_facts(tables["order_detail"], tables["order_header"]))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [key.split("#")[0] for key in by] == ["sales_order_id"] * 2  # the lines and the headers

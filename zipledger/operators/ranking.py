load_sales_facts: number an order's lines in one shuffle

Symptom: Loading the facts wrote and read nine times as much shuffle data as the tables hold.
Evidence: Over 0.08 GB of tables it was 741 MB. To number an order's lines, all lines were dealt out by range, then by range and order for the window and again for the join with the offsets, and at last by order to meet their headers. This spares one task from sorting a huge order, but every order paid for it.
Fix: Orders are counted first, by their ids alone. Those of up to 100,000 lines are dealt out whole and numbered by a window, and the join with the headers needs no further shuffle of the lines. Only the lines of larger orders still go the old way. reconcile_order_lines numbers lines with the same function; it gives the same rows and was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1242 -> 1040 s, shuffle 7.77 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.58 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 371 -> 336 MB; at 6 GB of input CPU 6315 -> 3844 s, shuffle 47.99 -> 14.75 GB, spill 0.00 -> 0.00 GB, read 13.74 -> 15.70 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1362 -> 1095 s, shuffle 7.67 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 3.78 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 707 -> 707 MB.

@@ -1,13 +1,15 @@
-"""Position of each row within its group, without gathering a group in one task.
-
-A window partitioned by the group sorts each group in a single task, which
-fails when one group holds a large share of all rows.  Here rows are range
-partitioned by (group, order) so a large group spans many partitions; each
-partition numbers its rows per group, and a group's offset in a partition is
-the number of its rows in earlier partitions (a small window over at most
-one row per partition).  Range bounds come from sampling, so the
-partitioned rows are checkpointed with their partition id once and both
-branches read that copy; the ids cannot disagree.
+"""Position of each row within its group, without gathering a large group in one task.
+
+Groups are dealt out whole, each is sorted and numbered by one task, and a
+join by the group can follow without another shuffle.  That would fail when
+one group holds a large share of all rows, so the groups are counted first.
+
+Rows of large groups are range partitioned by (group, order), so that a group
+spans many partitions; each partition numbers its rows per group, and a
+group's offset in a partition is the number of its rows in earlier partitions
+(a small window over at most one row per partition).  Range bounds come from
+sampling, so the partitioned rows are checkpointed with their partition id
+once and both branches read that copy; the ids cannot disagree.
 """
 
 from __future__ import annotations
@@ -15,15 +17,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zipledger.functions.sizing import SMALL_DIMENSION_ROWS, bounded_frames, broadcast_if
 from zipledger.sources.storage import cut_lineage
 
+# More rows than that are not sorted by one task.
+LARGE_GROUP = 100_000
+
 
-def position_within(df: DataFrame, group: str, order: str, name: str = "position") -> DataFrame:
+def position_within(
+    df: DataFrame, group: str, order: str, name: str = "position", large_group: int = LARGE_GROUP
+) -> DataFrame:
     """Add ``name``: 1-based position of the row in its ``group`` by ``order``.
 
     ``order`` must be unique within a group for positions to be unique; a
     null group is a group of its own.
     """
+    counts = df.groupBy(F.col(group).alias("_large")).agg(F.count(F.lit(1)).alias("_rows"))
+    large = cut_lineage(counts.where(F.col("_rows") > large_group).select("_large"))
+    position = F.row_number().over(Window.partitionBy(group).orderBy(order))
+    if large.isEmpty():
+        return df.withColumn(name, position)
+    large = broadcast_if(large, bounded_frames({"large": large}, SMALL_DIMENSION_ROWS)["large"])
+    in_large = F.col(group).eqNullSafe(F.col("_large"))
+    others = df.join(large, in_large, "left_anti").withColumn(name, position)
+    return others.unionByName(_position_across_tasks(df.join(large, in_large, "left_semi"), group, order, name))
+
+
+def _position_across_tasks(df: DataFrame, group: str, order: str, name: str) -> DataFrame:
     ranged = cut_lineage(df.repartitionByRange(group, order).withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", group).orderBy(order))
