@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
 
 from zipledger.operators import dimensions
 from zipledger.plans import approximate, audits, breakdowns, loading, lookups, quality, reconcile, reports, upserts
+from zipledger.sources.kept_tables import KeptTable
 from zipledger.sources.tables import TableSet
 
 from .conftest import sample
@@ -133,3 +135,16 @@ def test_order_lines_are_shuffled_once_to_be_numbered_and_meet_their_headers(spa
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert [key.split("#")[0] for key in by] == ["sales_order_id"] * 2  # the lines and the headers
+
+
+def test_both_fact_tables_are_written_from_facts_computed_once(spark, scratch_dir, monkeypatch):
+    written, write = {}, KeptTable.write
+
+    def noted(table, rows, batch=None):
+        written[os.path.basename(table.path)] = "InMemoryTableScan" in plan_text(rows)
+        return write(table, rows, batch)
+
+    monkeypatch.setattr(KeptTable, "write", noted)
+    facts = loading.load_sales_facts(spark, sample("sf0.001"), scratch_dir)
+    assert written == {"current_order_lines": False, "fact_internet_sales": True, "fact_reseller_sales": True}
+    assert "InMemoryTableScan" not in plan_text(facts)

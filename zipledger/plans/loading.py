refresh_zip_mart: compute the loaded facts once for both tables

Symptom: The nightly run numbered all order lines and joined them with their headers twice, once for each fact table that it writes.
Evidence: Over 0.08 GB of tables it wrote 337 MB of shuffle data, and 87 MB of that was the second shuffle of the same lines. It was 782 MB before orders were numbered in one shuffle.
Fix: The joined facts are kept on the executors' disks until both tables are written, then released. This happens in load_sales_facts, which the run calls. They take no room in memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1414 -> 996 s, shuffle 8.28 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.46 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 371 -> 336 MB; at 6 GB of input CPU 5924 -> 4280 s, shuffle 51.54 -> 18.31 GB, spill 0.00 -> 0.00 GB, read 12.77 -> 14.63 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 721 -> 705 MB; with hot keys, at 1 GB of input CPU 1568 -> 1249 s, shuffle 8.09 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 3.65 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 707 -> 707 MB.

@@ -6,6 +6,7 @@ leaves the last complete one in place.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,16 +74,18 @@ def load_sales_facts(spark: SparkSession, source, folder: str | None = None) ->
     """Load both sales fact tables from order entry; returns their rows.
 
     The change extract is first merged into the folder's current order lines,
-    so deliveries in any split or order end in the same facts.
+    so deliveries in any split or order end in the same facts.  The facts are
+    kept on the executors' disks until both tables are written from them.
     """
     tables = as_tables(spark, source, ("order_detail", "order_header"))
     target = target_folder(spark, tables, "sales_facts", folder)
     lines = upsert_into_table(spark, tables["order_detail"], join_path(target, "current_order_lines"))
-    facts = sales_facts(lines, tables["order_header"])
+    facts = sales_facts(lines, tables["order_header"]).persist(StorageLevel.DISK_ONLY)
     stored = [
         KeptTable(spark, join_path(target, table)).write(facts.where(F.col("channel") == channel))
         for channel, (table, _) in FACTS.items()
     ]
+    facts.unpersist()
     return stored[0].unionByName(stored[1])
 
 
